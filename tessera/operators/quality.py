@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 def _as_text(c: Column, dtype: T.DataType) -> Column:
     """Render a value as text: plain integers, ISO dates and times."""
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS").substr(1, 19) + \
-            F.regexp_replace(F.date_format(c, ".SSSSSS"), r"\.?0+$", "")
+        return F.concat(F.date_format(c, "yyyy-MM-dd HH:mm:ss"),
+                        F.regexp_replace(F.date_format(c, ".SSSSSS"), r"\.?0+$", ""))
     return c.cast("string")
 
 
