@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +56,11 @@ def _match_form(value: str | None) -> str | None:
     return unicodedata.normalize("NFKC", value).strip().lower()
 
 
+# Ship this module's code with the tasks that run its UDF, so executors need
+# only pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def match_form(s: pd.Series) -> pd.Series:
     """Compatibility-normalised (NFKC), trimmed, lower-cased text.

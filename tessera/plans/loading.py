@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def load_one(spark: SparkSession, root: str, name: str, out_dir: str) -> DataFra
 
 
 def load_typed_tables(spark: SparkSession, root: str,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, parallel: int = 4) -> DataFrame:
     """Load all twelve sources; one row of counts per table.
 
     Tables go to ``<out_dir>/tables/<name>``, rejected rows (with table
@@ -55,7 +57,10 @@ def load_typed_tables(spark: SparkSession, root: str,
     each run writes new versions, so running twice gives the same tables.
     """
     out_dir = out_dir or new_run_dir(spark, "load_typed_tables")
-    counts = [load_one(spark, root, name, out_dir) for name in SCHEMAS]
+    # The sources are independent; submitting their jobs from a few driver
+    # threads lets the cluster work on several tables at once.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        counts = list(pool.map(lambda n: load_one(spark, root, n, out_dir), SCHEMAS))
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
