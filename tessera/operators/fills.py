@@ -1,0 +1,44 @@
+"""Filling nulls that mean "as before" in ordered series."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _so_far(keys: Sequence[str], order: str):
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, 0)
+
+
+def latest_so_far(keys: Sequence[str], order: str, value: str) -> Column:
+    """The latest non-null ``value`` up to and including this row."""
+    return F.last(value, ignorenulls=True).over(_so_far(keys, order))
+
+
+def first_so_far(keys: Sequence[str], order: str, value: str) -> Column:
+    """The earliest non-null ``value`` up to and including this row."""
+    return F.first(value, ignorenulls=True).over(_so_far(keys, order))
+
+
+def fill_forward(df: DataFrame, keys: Sequence[str], order: str,
+                 value: str) -> DataFrame:
+    """Replace a null with the latest earlier non-null value of its group."""
+    return df.withColumn(value, latest_so_far(keys, order, value))
+
+
+def fill_from_first(df: DataFrame, keys: Sequence[str], order: str,
+                    value: str) -> DataFrame:
+    """Replace a null with the group's first non-null value so far."""
+    return df.withColumn(value, F.coalesce(F.col(value),
+                                           first_so_far(keys, order, value)))
+
+
+def blank_repeats(df: DataFrame, keys: Sequence[str], order: str,
+                  value: str) -> DataFrame:
+    """Null out a value equal to the previous row's value (pre-update)."""
+    w = Window.partitionBy(*keys).orderBy(order)
+    same = F.col(value) == F.lag(value).over(w)
+    return df.withColumn(value, F.when(same, F.lit(None)).otherwise(F.col(value)))

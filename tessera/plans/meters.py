@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators import fills
 from tessera.operators.aggregates import collapse_typed_rows
 from tessera.sources.tables import load, load_distinct
 
@@ -17,22 +18,18 @@ def _by_seq():
     return Window.partitionBy("meter_id").orderBy("seq")
 
 
-def _so_far():
-    return _by_seq().rowsBetween(Window.unboundedPreceding, 0)
-
-
 def _readings(spark: SparkSession, root: str) -> DataFrame:
     return load_distinct(spark, root, "meter_readings")
 
 
 def filled_forward(value: str) -> Column:
     """The latest non-null value up to this reading (``last ... ignore nulls``)."""
-    return F.last(value, ignorenulls=True).over(_so_far())
+    return fills.latest_so_far(["meter_id"], "seq", value)
 
 
 def first_so_far(value: str) -> Column:
     """The earliest non-null value up to this reading."""
-    return F.first(value, ignorenulls=True).over(_so_far())
+    return fills.first_so_far(["meter_id"], "seq", value)
 
 
 def meter_typed_collapse(spark: SparkSession, root: str) -> DataFrame:
@@ -97,14 +94,6 @@ FROM (SELECT DISTINCT * FROM meter_readings)
 """
 
 
-def blank_repeats(df: DataFrame, keys: list[str], order: str, value: str
-                  ) -> DataFrame:
-    """Null out a value equal to the previous row's (pre-update) value."""
-    w = Window.partitionBy(*keys).orderBy(order)
-    same = F.col(value) == F.lag(value).over(w)
-    return df.withColumn(value, F.when(same, F.lit(None)).otherwise(F.col(value)))
-
-
 def meter_blank_repeats(spark: SparkSession, root: str) -> DataFrame:
     """The filled series compressed: values equal to the previous one blanked.
 
@@ -112,7 +101,7 @@ def meter_blank_repeats(spark: SparkSession, root: str) -> DataFrame:
     """
     filled = _readings(spark, root).select(
         "meter_id", "seq", filled_forward("val").alias("val"))
-    return blank_repeats(filled, ["meter_id"], "seq", "val")
+    return fills.blank_repeats(filled, ["meter_id"], "seq", "val")
 
 
 METER_BLANK_REPEATS_SQL = """

@@ -13,7 +13,7 @@ import pkgutil
 import pytest
 
 import tessera.plans
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, duck_for
 
 
 def _pairs():
@@ -32,3 +32,14 @@ def _pairs():
 @pytest.mark.parametrize("job,sql", _pairs())
 def test_job_matches_reference_sql(spark, duck_small, job, sql):
     assert_same_rows(job(spark, data_dir("sf0.01")), duck_small, sql)
+
+
+@pytest.fixture(scope="module")
+def duck_odd():
+    return duck_for(data_dir("odd"))
+
+
+@pytest.mark.parametrize("job,sql", _pairs())
+def test_job_on_odd_rows(spark, duck_odd, job, sql):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    assert_same_rows(job(spark, data_dir("odd")), duck_odd, sql)
