@@ -95,7 +95,7 @@ def receipt_point_lookup(spark: SparkSession, root: str, cust_id: int = 2104,
     """Receipts of one customer and sequence number; both filters reach the scan."""
     hits = _receipts(spark, root).where(
         (F.col("cust_id") == F.lit(cust_id)) & (F.col("seq") == F.lit(seq)))
-    return hits.dropDuplicates(["receipt_id"])
+    return hits.distinct()
 
 
 RECEIPT_POINT_LOOKUP_SQL = """
@@ -123,7 +123,7 @@ def receipts_in_period(spark: SparkSession, root: str,
         """,
         args={"start_date": start_date, "end_date": end_date,
               "min_price": min_price})
-    return rows.dropDuplicates(["receipt_id"])
+    return rows.distinct()
 
 
 RECEIPTS_IN_PERIOD_SQL = """
@@ -138,7 +138,7 @@ def lowest_receipt_per_customer(spark: SparkSession, root: str) -> DataFrame:
     cols = ["receipt_id", "cust_id", "seq", "price"]
     lowest = rows_at_min(_receipts(spark, root).select(*cols), ["cust_id"], "price")
     # Repeats tie with their original; dropping them here touches few rows.
-    return lowest.dropDuplicates(["receipt_id"])
+    return lowest.distinct()
 
 
 LOWEST_RECEIPT_PER_CUSTOMER_SQL = """
@@ -348,7 +348,7 @@ def receipts_keyset_page(spark: SparkSession, root: str,
     w = F.dense_rank().over(Window.orderBy(F.col("issued_at").desc(),
                                            F.col("receipt_id").desc()))
     page = before.withColumn("pos", w).where(F.col("pos") <= page_size)
-    return page.dropDuplicates(["receipt_id"]).withColumn(
+    return page.distinct().withColumn(
         "pos", F.col("pos").cast("int"))
 
 
@@ -367,7 +367,9 @@ def write_clustered(df: DataFrame, table_dir: str, by: str) -> str:
     """Write ``df`` range-partitioned and sorted by ``by``; return the path.
 
     Each file then covers a narrow range of ``by``, and Parquet min/max
-    statistics let a range read skip every other file and row group.
+    statistics let a range read skip every other file and row group. The
+    number of ranges is left to adaptive execution, which sizes them by the
+    advisory partition size, so files stay near that size at any scale.
     """
     laid_out = df.repartitionByRange(F.col(by)).sortWithinPartitions(by)
     return write_version(laid_out, table_dir)
@@ -408,7 +410,7 @@ def receipt_shop_company(spark: SparkSession, root: str) -> DataFrame:
     """Each receipt with its shop and the shop's owning company."""
     receipts = (_receipts(spark, root)
                 .select("receipt_id", "cust_id", "price", "shop_id")
-                .dropDuplicates(["receipt_id"]))
+                .distinct())
     shops = load(spark, root, "shops").select("shop_id", "co_cd")
     companies = load(spark, root, "companies").select("co_cd", "co_name", "district")
     return (receipts.join(shops, "shop_id").join(companies, "co_cd")

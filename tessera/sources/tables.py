@@ -70,8 +70,8 @@ REQUIRED: dict[str, list[str]] = {
 }
 
 # Columns that identify a row up to exact copies: two rows equal in these
-# columns are equal in all columns. Dropping repeats on these columns hashes
-# a few narrow values instead of whole rows.
+# columns are equal in all columns. Operators that already sort by them can
+# drop copies in passing (see ``sequence_window``).
 COPY_KEYS: dict[str, list[str]] = {
     "reservations": ["reserve_id", "loaded_at"],
     "receipts": ["receipt_id"],
@@ -94,9 +94,14 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def drop_copies(df: DataFrame, name: str) -> DataFrame:
-    """Keep one row of each group of exact copies of source ``name``."""
-    keys = COPY_KEYS.get(name)
-    return df.dropDuplicates(keys) if keys else df.distinct()
+    """Keep one row of each group of exact copies of source ``name``.
+
+    Grouping on all columns is a hash aggregation with partial (map-side)
+    de-duplication; dropping duplicates on a key column instead would need
+    ``first()`` of every other column, which Spark runs as a sort-based
+    aggregation.
+    """
+    return df.distinct()
 
 
 def load_distinct(spark: SparkSession, root: str, name: str) -> DataFrame:
