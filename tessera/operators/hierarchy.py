@@ -3,7 +3,9 @@
 A row links to its parent when its ``link`` column equals the parent's
 ``node`` column within the same entity; roots have a null ``link``. The walk
 is a frontier loop of joins on (entity, node): each level joins only the rows
-reached last time, never the whole result so far. The per-level frontier is
+reached last time, never the whole result so far. The linked rows are hash
+partitioned on the join key once and checkpointed with that partitioning, so
+each level shuffles only its frontier. The per-level frontier is
 checkpointed to the configured checkpoint folder, so the lineage stays one
 level long and a lost executor only recomputes the current level.
 """
@@ -40,7 +42,7 @@ def chain_levels(df: DataFrame, entity: str, node: str, link: str,
     """
     rows = _distinct_rows(df, entity, node, link)
     children = _cut(rows.select(entity, F.col(link).alias("_parent"), node,
-                                link, _ID))
+                                link, _ID).repartition(entity, "_parent"))
     frontier = _cut(children.where(F.col(link).isNull())
                             .select(entity, node, link, _ID,
                                     F.lit(1).alias(level)))
@@ -75,7 +77,7 @@ def chain_paths(df: DataFrame, entity: str, node: str, link: str,
     """
     rows = _distinct_rows(df, entity, node, link)
     children = _cut(rows.select(entity, F.col(link).alias("_parent"), node,
-                                link, _ID))
+                                link, _ID).repartition(entity, "_parent"))
     frontier = _cut(children.where(F.col(link).isNull())
                             .select(entity, node, link, _ID,
                                     F.array(F.col(_ID)).alias("_path")))

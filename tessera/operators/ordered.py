@@ -178,13 +178,18 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
                             or [F.lit(0).alias("_unused")])
     last_struct = F.struct(*[F.col(s).alias(o) for o, s in previous.items()]
                            or [F.lit(0).alias("_unused")])
-    edges = (local.where(F.col(_HOT) & ((F.col("_rn") == 1)
-                                        | (F.col("_rn") == F.col("_cnt"))))
+    # The hot-group test comes after the aggregation: a filter on it below
+    # would let the optimizer turn the slicing join into an inner join, and
+    # this branch could then no longer reuse the main branch's shuffle. Only
+    # slice edges (at most two rows per slice) are aggregated here.
+    edges = (local.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_cnt")))
                   .groupBy(*part)
-                  .agg(F.max("_cnt").alias("_scnt"),
+                  .agg(F.max(_HOT).alias("_is_hot"),
+                       F.max("_cnt").alias("_scnt"),
                        F.max(F.when(F.col("_rn") == 1, first_struct)).alias("_first"),
                        F.max(F.when(F.col("_rn") == F.col("_cnt"), last_struct))
-                        .alias("_last")))
+                        .alias("_last"))
+                  .where(F.col("_is_hot")))
     sw = Window.partitionBy(*keys).orderBy(_SLICE)
     summary = edges.select(
         *part,
@@ -195,7 +200,16 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
         F.lag("_last").over(sw).alias("_prev_last"),
         F.lead("_first").over(sw).alias("_next_first"))
 
-    out = local.join(F.broadcast(summary), on=part, how="left")
+    # A null-safe condition: a plain equi-join would make the optimizer push
+    # "key is not null" into the summary branch, and that branch could then no
+    # longer reuse the main branch's shuffle of the rows.
+    summary = summary.withColumnsRenamed({c: f"_sum_{c}" for c in part})
+    cond = None
+    for c in part:
+        eq = local[c].eqNullSafe(summary[f"_sum_{c}"])
+        cond = eq if cond is None else cond & eq
+    out = (local.join(F.broadcast(summary), on=cond, how="left")
+                .drop(*[f"_sum_{c}" for c in part]))
     rn = F.col("_rn") + F.coalesce(F.col("_offset"), F.lit(0))
     size = F.coalesce(F.col("_total"), F.col("_cnt"))
     cols: dict[str, Column] = {}
