@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import fills
 from tessera.operators.aggregates import collapse_typed_rows
+from tessera.operators.sequences import find_gaps
 from tessera.sources.tables import load, load_distinct
 
 
@@ -140,3 +141,22 @@ SELECT meter_id, seq, filled_val,
        coalesce(seq - lag(seq) OVER w - 1, 0) AS missing_before
 FROM f WINDOW w AS (PARTITION BY meter_id ORDER BY seq)
 """
+
+
+def meter_missing_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of sequence numbers missing between a meter's recorded readings.
+
+    A reading that was never delivered leaves a hole in a meter's 1, 2, 3 ...
+    numbering; each hole is reported as an inclusive range of seq numbers.
+    """
+    return find_gaps(load(spark, root, "meter_readings"), ["meter_id"], "seq",
+                     start="first_missing", end="last_missing")
+
+
+METER_MISSING_READINGS_SQL = """
+SELECT meter_id, first_missing, last_missing FROM (
+  SELECT meter_id, seq + 1 AS first_missing,
+         lead(seq) OVER (PARTITION BY meter_id ORDER BY seq) - 1 AS last_missing
+  FROM (SELECT DISTINCT meter_id, seq FROM meter_readings))
+WHERE last_missing >= first_missing
+"""

@@ -27,6 +27,22 @@ def oldest_address(spark: SparkSession, root: str) -> DataFrame:
                     F.col("depth").cast("int")))
 
 
+OLDEST_ADDRESS_SQL = """
+WITH RECURSIVE rows AS (SELECT DISTINCT resident_id, pcode, new_pcode FROM address_moves),
+walk(resident_id, pcode, new_pcode, depth, path) AS (
+  SELECT resident_id, pcode, new_pcode, 1, [pcode || '>']
+  FROM rows WHERE new_pcode IS NULL
+  UNION ALL
+  SELECT c.resident_id, c.pcode, c.new_pcode, w.depth + 1,
+         list_append(w.path, c.pcode || '>' || c.new_pcode)
+  FROM walk w JOIN rows c ON c.resident_id = w.resident_id AND c.new_pcode = w.pcode
+  WHERE NOT list_contains(w.path, c.pcode || '>' || c.new_pcode)),
+d AS (SELECT DISTINCT resident_id, pcode, new_pcode, depth FROM walk)
+SELECT resident_id, pcode, new_pcode, CAST(depth AS INTEGER) AS depth FROM d
+WHERE depth = (SELECT max(depth) FROM d d2 WHERE d2.resident_id = d.resident_id)
+"""
+
+
 def address_levels(spark: SparkSession, root: str) -> DataFrame:
     """Every row reachable from a current row, at its smallest level."""
     levels = chain_levels(_moves(spark, root), "resident_id", "pcode", "new_pcode")

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.aggregates import exact_median
+from tessera.functions.text import normalized_status
+from tessera.operators.aggregates import exact_median, pivot_sum
 from tessera.operators.ordered import sequence_window
 from tessera.operators.rows import first_row, rows_at_min
 from tessera.session import new_run_dir
@@ -479,3 +480,34 @@ SELECT shop_id, month,
        CAST(s AS BIGINT) AS monthly
 FROM m
 """
+
+
+# Payment methods as reported, compared case-blind and without outer spaces.
+PAYMENT_METHODS = ("cash", "card", "qr")
+
+
+def shop_payment_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct receipts per shop by payment method, one column per method.
+
+    Methods are matched case-blind after trimming ('CARD' counts as card);
+    receipts without a method, or with another one, are counted as unknown.
+    """
+    paid = load_distinct(spark, root, "receipts").withColumn(
+        "_method", F.coalesce(normalized_status("payment"), F.lit("")))
+    out = pivot_sum(paid, ["shop_id"], "_method", {m: m for m in PAYMENT_METHODS})
+    total = paid.groupBy("shop_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (out.join(total, "shop_id")
+            .withColumn("unknown", F.col("_n") - sum(F.col(m) for m in PAYMENT_METHODS))
+            .drop("_n"))
+
+
+SHOP_PAYMENT_PIVOT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM receipts)
+SELECT shop_id,
+       count(*) FILTER (WHERE lower(trim(payment)) = 'cash') AS cash,
+       count(*) FILTER (WHERE lower(trim(payment)) = 'card') AS card,
+       count(*) FILTER (WHERE lower(trim(payment)) = 'qr') AS qr,
+       count(*) FILTER (WHERE payment IS NULL
+                        OR lower(trim(payment)) NOT IN ('cash', 'card', 'qr')) AS unknown
+FROM r GROUP BY shop_id
+"""
