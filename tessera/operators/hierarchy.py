@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import materialize
 
 _ID = "_row_id"
 
@@ -28,52 +28,17 @@ def _distinct_rows(df: DataFrame, entity: str, node: str, link: str) -> DataFram
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise one level in the checkpoint folder and drop its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
-def chain_levels(df: DataFrame, entity: str, node: str, link: str,
-                 level: str = "level", max_depth: int = 10_000) -> DataFrame:
-    """Every row reachable from a root, with the smallest level reaching it.
+def _walk(df: DataFrame, entity: str, node: str, link: str, depth: str,
+          max_depth: int, all_paths: bool) -> DataFrame:
+    """(row, depth) pairs on simple paths from the roots, level by level.
 
-    Roots (null ``link``) are level 1. Rows that no root reaches, loops
-    included, do not appear. Each row enters the frontier once, at its
-    smallest level, so loops end.
-    """
-    rows = _distinct_rows(df, entity, node, link)
-    children = _cut(rows.select(entity, F.col(link).alias("_parent"), node,
-                                link, _ID).repartition(entity, "_parent"))
-    frontier = _cut(children.where(F.col(link).isNull())
-                            .select(entity, node, link, _ID,
-                                    F.lit(1).alias(level)))
-    reached = frontier
-    depth = 1
-    while True:
-        nxt = (frontier.select(entity, F.col(node).alias("_parent"))
-                       .distinct()
-                       .join(children, on=[entity, "_parent"])
-                       .join(reached.select(entity, _ID), on=[entity, _ID],
-                             how="left_anti")
-                       .select(entity, node, link, _ID,
-                               F.lit(depth + 1).alias(level))
-                       .distinct())
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
-            break
-        depth += 1
-        if depth > max_depth:
-            raise RuntimeError(f"chain deeper than max_depth={max_depth}")
-        reached = reached.unionByName(nxt)
-        frontier = nxt
-    return reached.drop(_ID)
-
-
-def chain_paths(df: DataFrame, entity: str, node: str, link: str,
-                depth: str = "depth", max_depth: int = 10_000) -> DataFrame:
-    """Every (row, depth) pair on a simple path starting at a root.
-
-    A path never revisits a row already on it, so loops end. A row reached
-    by paths of different lengths appears once per distinct length.
+    With ``all_paths`` every simple path is followed. Without it, only one
+    path per row and level is kept: enough for smallest levels, because a
+    row that another path would have continued to is already on the kept
+    path, hence reached at a smaller level.
     """
     rows = _distinct_rows(df, entity, node, link)
     children = _cut(rows.select(entity, F.col(link).alias("_parent"), node,
@@ -89,6 +54,9 @@ def chain_paths(df: DataFrame, entity: str, node: str, link: str,
                        .where(~F.array_contains("_path", F.col(_ID)))
                        .select(entity, node, link, _ID,
                                F.array_append("_path", F.col(_ID)).alias("_path")))
+        if not all_paths:
+            nxt = nxt.groupBy(entity, node, link, _ID).agg(
+                F.min("_path").alias("_path"))
         nxt = _cut(nxt)
         if nxt.isEmpty():
             break
@@ -98,4 +66,26 @@ def chain_paths(df: DataFrame, entity: str, node: str, link: str,
         found = found.unionByName(
             nxt.select(entity, node, link, F.lit(level).alias(depth)).distinct())
         frontier = nxt
-    return found.distinct()
+    return found
+
+
+def chain_levels(df: DataFrame, entity: str, node: str, link: str,
+                 level: str = "level", max_depth: int = 10_000) -> DataFrame:
+    """Every row reachable from a root, with the smallest level reaching it.
+
+    Roots (null ``link``) are level 1. Rows that no root reaches, loops
+    included, do not appear.
+    """
+    walked = _walk(df, entity, node, link, level, max_depth, all_paths=False)
+    return walked.groupBy(entity, node, link).agg(F.min(level).alias(level))
+
+
+def chain_paths(df: DataFrame, entity: str, node: str, link: str,
+                depth: str = "depth", max_depth: int = 10_000) -> DataFrame:
+    """Every (row, depth) pair on a simple path starting at a root.
+
+    A path never revisits a row already on it, so loops end. A row reached
+    by paths of different lengths appears once per distinct length.
+    """
+    return _walk(df, entity, node, link, depth, max_depth,
+                 all_paths=True).distinct()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import materialize
 
 # A side this small (in rows) is shipped to every executor instead of
 # shuffling the large side of the join.
@@ -22,8 +22,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     when it has at most ``max_rows`` rows. Beyond that it joins by shuffle,
     with adaptive execution splitting skewed partitions.
     """
-    checkpoint_root(df.sparkSession)
-    saved = df.checkpoint(eager=True)
+    saved = materialize(df)
     return F.broadcast(saved) if saved.count() <= max_rows else saved
 
 

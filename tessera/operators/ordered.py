@@ -89,6 +89,17 @@ def sequence_window(
         keys = [_ALL]
 
     copies = list(drop_copies_by or [])
+    if split_on is not None and keys == [_ALL]:
+        # The whole table is one group: three numbers decide whether it needs
+        # slicing at all; if it fits one task the plain window is used.
+        stats = base.select(_as_number(base, split_on).alias("_pos")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("_pos").alias("lo"),
+            F.max("_pos").alias("hi")).first()
+        if stats["n"] <= rows_per_slice:
+            split_on = None
+        else:
+            base = _slice_whole_table(base, _as_number(base, split_on), stats,
+                                      rows_per_slice, max_slices)
     if split_on is None:
         out = _plain(base, keys, order_cols, number, number_from_end,
                      group_size, previous, following, copies)
@@ -130,16 +141,13 @@ def _plain(df, keys, order_cols, number, number_from_end, group_size,
     return out.drop(*[c for c in ("_seq_rn", "_seq_n") if c in out.columns])
 
 
-def _sliced(df, keys, order_cols, number, number_from_end, group_size,
-            previous, following, split_on, descending, rows_per_slice,
-            max_hot_keys, max_slices, copies) -> DataFrame:
-    pos = _as_number(df, split_on)
-    if descending:
-        pos = -pos
+def _slice_hot_groups(df, keys, pos, rows_per_slice, max_hot_keys, max_slices):
+    """Slice numbers for the rows of groups too large for one task.
 
-    # Groups too large for one task: exact count and range of the slicing
-    # column, the largest ``max_hot_keys`` of them (a deterministic choice).
-    # Groups left out are still windowed exactly, just not split.
+    Exact count and range of the slicing column per group; the largest
+    ``max_hot_keys`` groups (a deterministic choice) are split into equal
+    ranges. Groups left out are still windowed exactly, just not split.
+    """
     stats = (df.select(*keys, pos.alias("_pos"))
                .groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("_n"),
@@ -153,16 +161,48 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
     hot = stats.select(*keys, "_lo", "_hi",
                        F.ceil(F.col("_n") / per_slice).cast("int").alias("_k"),
                        F.lit(True).alias(_HOT))
+    return (df.join(F.broadcast(hot), on=keys, how="left")
+              .withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False)))
+              .withColumn(_SLICE, F.when(F.col(_HOT), _slice_of(pos))
+                          .otherwise(F.lit(0)))
+              .drop("_lo", "_hi", "_k"))
+
+
+def _slice_whole_table(df, pos, stats, rows_per_slice, max_slices):
+    """Slice numbers when the whole table is one group too large for a task.
+
+    ``stats`` holds the exact row count and range of the slicing column,
+    computed by one aggregation; as literals they need no join and give the
+    same slices in every branch of the plan.
+    """
+    n = F.lit(stats["n"])
+    per_slice = F.greatest(F.lit(float(rows_per_slice)), n / F.lit(float(max_slices)))
+    return (df.withColumns({"_lo": F.lit(stats["lo"]).cast("double"),
+                            "_hi": F.lit(stats["hi"]).cast("double"),
+                            "_k": F.ceil(n / per_slice).cast("int"),
+                            _HOT: F.lit(True)})
+              .withColumn(_SLICE, _slice_of(pos))
+              .drop("_lo", "_hi", "_k"))
 
-    sliced = (df.join(F.broadcast(hot), on=keys, how="left")
-                .withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False)))
-                .withColumn(_SLICE, F.when(
-                    F.col(_HOT),
-                    F.least(F.floor((pos - F.col("_lo")) * F.col("_k")
-                                    / (F.col("_hi") - F.col("_lo") + 1.0)),
-                            F.col("_k") - 1).cast("int"))
-                    .otherwise(F.lit(0)))
-                .drop("_lo", "_hi", "_k"))
+
+def _slice_of(pos: Column) -> Column:
+    return F.least(F.floor((pos - F.col("_lo")) * F.col("_k")
+                           / (F.col("_hi") - F.col("_lo") + 1.0)),
+                   F.col("_k") - 1).cast("int")
+
+
+def _sliced(df, keys, order_cols, number, number_from_end, group_size,
+            previous, following, split_on, descending, rows_per_slice,
+            max_hot_keys, max_slices, copies) -> DataFrame:
+    pos = _as_number(df, split_on)
+    if descending:
+        pos = -pos
+
+    if keys == [_ALL]:
+        sliced = df  # slice numbers are already attached
+    else:
+        sliced = _slice_hot_groups(df, keys, pos, rows_per_slice, max_hot_keys,
+                                   max_slices)
 
     part = [*keys, _SLICE]
     w = Window.partitionBy(*part).orderBy(*order_cols)

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root, new_run_dir
+from tessera.session import materialize, new_run_dir
 from tessera.sources.tables import REQUIRED, SCHEMAS, check_schema, load
 from tessera.sources.versions import write_version
 
@@ -26,10 +26,8 @@ def load_one(spark: SparkSession, root: str, name: str, out_dir: str) -> DataFra
     cols = raw.columns
     missing = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in REQUIRED[name]]
     reason = F.coalesce(*missing) if missing else F.lit(None).cast("string")
-    checkpoint_root(spark)
-    groups = (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-              .withColumn("_reason", reason)
-              .checkpoint(eager=True))
+    groups = materialize(raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+                         .withColumn("_reason", reason))
     good = F.col("_reason").isNull()
     write_version(groups.where(good).select(*cols), f"{out_dir}/tables/{name}")
     rejected = (groups.where(~good | (F.col("_copies") > 1))

@@ -50,14 +50,12 @@ def nearest_postal_codes(spark: SparkSession, root: str,
                          target: str = TARGET_CODE) -> DataFrame:
     """All codes tied for the best prefix rank against ``target``.
 
-    The best rank is a one-row aggregate, broadcast back to the codes.
+    The best rank is a scalar subquery, computed once.
     """
     ranked = load(spark, root, "postal_codes").select(
         "pcode", "district_name", prefix_rank("pcode", target).alias("prefix_rank"))
-    best = ranked.agg(F.min("prefix_rank").alias("_best"))
-    return (ranked.crossJoin(F.broadcast(best))
-            .where(F.col("prefix_rank") == F.col("_best"))
-            .select("pcode", "district_name", "prefix_rank"))
+    best = ranked.agg(F.min("prefix_rank")).scalar()
+    return ranked.where(F.col("prefix_rank") == best)
 
 
 NEAREST_POSTAL_CODES_SQL = "WITH r AS (SELECT pcode, district_name, CAST(CASE " + \

@@ -69,13 +69,12 @@ def cheapest_items_in_year(spark: SparkSession, root: str, year: int = 2020
                            ) -> DataFrame:
     """Items whose price in ``year`` equals that year's lowest price; ties kept.
 
-    The year filter reaches the scan; the minimum is a single row, so it is
-    broadcast to the year's rows.
+    The year filter reaches the scan; the minimum is a scalar subquery,
+    computed once and compared on every row of the year.
     """
     in_year = _prices(spark, root).where(F.col("year") == year)
-    low = in_year.agg(F.min("price_tax_ex").alias("_m"))
-    return (in_year.crossJoin(F.broadcast(low))
-            .where(F.col("price_tax_ex") == F.col("_m"))
+    low = in_year.agg(F.min("price_tax_ex")).scalar()
+    return (in_year.where(F.col("price_tax_ex") == low)
             .select("item_id", "item_name", "price_tax_ex"))
 
 

@@ -219,16 +219,15 @@ def area_resident_count(spark: SparkSession, root: str) -> DataFrame:
     """Each resident with the size of their area and of the whole table.
 
     Area sizes come from one aggregation joined back (nulls matching nulls);
-    the table size is a single row.
+    the table size is a scalar subquery over those sizes.
     """
     residents = load(spark, root, "residents").select("resident_id", "address")
     areas = broadcast_if_small(residents.groupBy("address")
                                .agg(F.count(F.lit(1)).alias("area_count")))
-    total = areas.agg(F.sum("area_count").alias("total_count"))
+    total = areas.agg(F.sum("area_count").cast("bigint")).scalar()
     return (residents.join(areas, residents["address"].eqNullSafe(areas["address"]))
             .select(residents["resident_id"], residents["address"],
-                    "area_count")
-            .crossJoin(F.broadcast(total)))
+                    "area_count", total.alias("total_count")))
 
 
 AREA_RESIDENT_COUNT_SQL = """

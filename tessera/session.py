@@ -57,3 +57,16 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder for one run of a writing job."""
     return f"{work_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and cut its lineage.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    once rather than once for the eager count and again for the write.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
