@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import normalized_status
@@ -377,9 +377,10 @@ def write_clustered(df: DataFrame, table_dir: str, by: str) -> str:
 
 
 def read_range(spark: SparkSession, path: str, column: str, lo, hi) -> DataFrame:
-    """Rows of a clustered copy with ``lo <= column < hi``."""
-    return spark.read.parquet(path).where(
-        (F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi)))
+    """Rows of a clustered copy with ``lo <= column < hi`` (values or columns)."""
+    lo = lo if isinstance(lo, Column) else F.lit(lo)
+    hi = hi if isinstance(hi, Column) else F.lit(hi)
+    return spark.read.parquet(path).where((F.col(column) >= lo) & (F.col(column) < hi))
 
 
 def receipts_clustered_copy(spark: SparkSession, root: str,
@@ -394,11 +395,12 @@ def receipts_clustered_copy(spark: SparkSession, root: str,
     receipts = load_distinct(spark, root, "receipts")
     out_dir = out_dir or new_run_dir(spark, "receipts_clustered_copy")
     path = write_clustered(receipts, f"{out_dir}/receipts_by_time", "issued_at")
-    lo = dt.datetime.fromisoformat(check_from)
-    hi = dt.datetime.fromisoformat(check_to)
+    lo = F.lit(dt.datetime.fromisoformat(check_from).isoformat(sep=" ")) \
+        .cast("timestamp_ntz")
+    hi = F.lit(dt.datetime.fromisoformat(check_to).isoformat(sep=" ")) \
+        .cast("timestamp_ntz")
     copy = read_range(spark, path, "issued_at", lo, hi)
-    source = receipts.where((F.col("issued_at") >= F.lit(lo))
-                            & (F.col("issued_at") < F.lit(hi)))
+    source = receipts.where((F.col("issued_at") >= lo) & (F.col("issued_at") < hi))
     if copy.count() != source.count() or copy.subtract(source).limit(1).count():
         raise RuntimeError("clustered copy differs from the source range")
     return spark.read.parquet(path)

@@ -33,3 +33,18 @@ def current_state(spark: SparkSession, table_dir: str, keys: Sequence[str],
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     return (log.withColumn("_rn", F.row_number().over(w))
                .where(F.col("_rn") == 1).drop("_rn", BATCH))
+
+
+def wall_clock_instant(c: str, time_zone: str):
+    """A zoned timestamp whose UTC reading is the wall-clock value of ``c``.
+
+    Watermarks and windows need zoned timestamps. Reading a wall-clock
+    (zone-less) value this way makes day and hour windows line up with the
+    calendar of the data whatever the session's time zone is.
+    """
+    return F.from_utc_timestamp(F.col(c).cast("timestamp"), time_zone)
+
+
+def wall_clock_value(ts, time_zone: str):
+    """The zone-less wall-clock value of an instant from ``wall_clock_instant``."""
+    return F.to_utc_timestamp(ts, time_zone).cast("timestamp_ntz")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.sources.tables import SCHEMAS
-from tessera.streaming.changelog import append_batch, current_state
+from tessera.streaming.changelog import (append_batch, current_state,
+                                         wall_clock_instant, wall_clock_value)
 
 # Longest delay between issue and arrival, plus a day of margin.
 MAX_DELAY = "31 days"
@@ -36,9 +37,8 @@ def distinct_receipts(stream: DataFrame) -> DataFrame:
     Repeats are identical rows, so they share ``issued_at``; state for an id
     is dropped once the watermark has passed its issue time plus the delay.
     """
-    # Watermarks need a zoned timestamp; the session clock is UTC, so the
-    # cast keeps the wall-clock value.
-    return (stream.withColumn(EVENT, F.col("issued_at").cast("timestamp"))
+    tz = stream.sparkSession.conf.get("spark.sql.session.timeZone")
+    return (stream.withColumn(EVENT, wall_clock_instant("issued_at", tz))
                   .withWatermark(EVENT, MAX_DELAY)
                   .dropDuplicatesWithinWatermark(["receipt_id"]))
 
@@ -66,12 +66,13 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def daily_shop_totals(stream: DataFrame) -> DataFrame:
     """Running receipts and amount per shop and issue day of distinct receipts."""
+    tz = stream.sparkSession.conf.get("spark.sql.session.timeZone")
     return (distinct_receipts(stream)
             .groupBy("shop_id", F.window(EVENT, "1 day").alias("_day"))
             .agg(F.count(F.lit(1)).alias("receipts"),
                  F.sum("price").cast("bigint").alias("total_price"))
             .select("shop_id",
-                    F.to_date(F.col("_day.start").cast("timestamp_ntz")).alias("day"),
+                    F.to_date(wall_clock_value(F.col("_day.start"), tz)).alias("day"),
                     "receipts", "total_price"))
 
 

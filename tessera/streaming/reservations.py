@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.sources.tables import SCHEMAS
-from tessera.streaming.changelog import append_batch, current_state
+from tessera.streaming.changelog import (append_batch, current_state,
+                                         wall_clock_instant, wall_clock_value)
 
 ON_TIME = "24 hours"
 WATERMARK = "25 hours"
@@ -33,17 +34,18 @@ def is_late() -> Column:
 
 def hourly_bookings(stream: DataFrame) -> DataFrame:
     """Running distinct reservations per shop and booking hour, on-time rows."""
+    tz = stream.sparkSession.conf.get("spark.sql.session.timeZone")
     on_time = (stream.where(~is_late())
-               .withColumn("hour_start", F.date_trunc("hour", "booked_at")
-                           .cast("timestamp_ntz"))
-               .withColumn("_booked_event", F.col("booked_at").cast("timestamp"))
+               .withColumn("_booked_event", wall_clock_instant("booked_at", tz))
+               .withColumn("hour_start", wall_clock_value(
+                   F.date_trunc("hour", "_booked_event"), tz))
                .withWatermark("_booked_event", WATERMARK)
                .dropDuplicatesWithinWatermark(["shop_id", "hour_start",
                                                "reserve_id"]))
     return (on_time.groupBy("shop_id", F.window("_booked_event", "1 hour").alias("_h"))
             .agg(F.count(F.lit(1)).alias("reservations"))
             .select("shop_id",
-                    F.col("_h.start").cast("timestamp_ntz").alias("hour_start"),
+                    wall_clock_value(F.col("_h.start"), tz).alias("hour_start"),
                     "reservations"))
 
 

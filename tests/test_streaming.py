@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tessera.session import new_run_dir
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming import receipts as sr
@@ -45,7 +47,7 @@ def _run_receipts(spark, landing, out_dir):
                          f"{out_dir}/totals", f"{out_dir}/_ck_totals").awaitTermination()
 
 
-def test_receipt_streams_survive_restart(spark):
+def test_receipt_streams_survive_restart(spark, session_zone):
     schema = SCHEMAS["receipts"]
     files = _receipt_files()
     base = new_run_dir(spark, "stream-test")
@@ -75,7 +77,17 @@ def _booking(rid, shop, booked_h, loaded_h, status="booked"):
             T0 + dt.timedelta(hours=booked_h), T0 + dt.timedelta(hours=loaded_h))
 
 
-def test_reservation_counts_drop_late_rows_and_survive_restart(spark):
+@pytest.fixture(params=["UTC", "Asia/Tokyo", "America/St_Johns"])
+def session_zone(spark, request):
+    """Run under several session time zones; results must not change."""
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    spark.conf.set(key, request.param)
+    yield request.param
+    spark.conf.set(key, before)
+
+
+def test_reservation_counts_drop_late_rows_and_survive_restart(spark, session_zone):
     schema = SCHEMAS["reservations"]
     files = [
         [_booking(1, "s1", 0.2, 1), _booking(2, "s1", 0.5, 2)],
