@@ -39,6 +39,9 @@ def _walk(df: DataFrame, entity: str, node: str, link: str, depth: str,
     path per row and level is kept: enough for smallest levels, because a
     row that another path would have continued to is already on the kept
     path, hence reached at a smaller level.
+
+    Every level is checkpointed: its plan then starts from saved rows, so
+    neither planning time nor recomputation grows with the depth.
     """
     rows = _distinct_rows(df, entity, node, link)
     children = _cut(rows.select(entity, F.col(link).alias("_parent"), node,
@@ -46,7 +49,7 @@ def _walk(df: DataFrame, entity: str, node: str, link: str, depth: str,
     frontier = _cut(children.where(F.col(link).isNull())
                             .select(entity, node, link, _ID,
                                     F.array(F.col(_ID)).alias("_path")))
-    found = frontier.select(entity, node, link, F.lit(1).alias(depth))
+    found = [frontier.select(entity, node, link, F.lit(1).alias(depth))]
     level = 1
     while True:
         nxt = (frontier.select(entity, F.col(node).alias("_parent"), "_path")
@@ -63,12 +66,12 @@ def _walk(df: DataFrame, entity: str, node: str, link: str, depth: str,
         level += 1
         if level > max_depth:
             raise RuntimeError(f"chain deeper than max_depth={max_depth}")
-        found = found.unionByName(
-            nxt.select(entity, node, link, F.lit(level).alias(depth)).distinct())
+        found.append(nxt.select(entity, node, link, F.lit(level).alias(depth)))
         frontier = nxt
-    return found
-
-
+    result = found[0]
+    for part in found[1:]:
+        result = result.unionByName(part)
+    return result.distinct()
 def chain_levels(df: DataFrame, entity: str, node: str, link: str,
                  level: str = "level", max_depth: int = 10_000) -> DataFrame:
     """Every row reachable from a root, with the smallest level reaching it.
@@ -87,5 +90,4 @@ def chain_paths(df: DataFrame, entity: str, node: str, link: str,
     A path never revisits a row already on it, so loops end. A row reached
     by paths of different lengths appears once per distinct length.
     """
-    return _walk(df, entity, node, link, depth, max_depth,
-                 all_paths=True).distinct()
+    return _walk(df, entity, node, link, depth, max_depth, all_paths=True)
