@@ -31,7 +31,8 @@ def _receipts(spark: SparkSession, root: str) -> DataFrame:
 
 def receipt_totals(spark: SparkSession, root: str) -> DataFrame:
     """One row for the whole table: receipts, total amount, first and last time."""
-    return load_distinct(spark, root, "receipts").agg(
+    return load_distinct(spark, root, "receipts",
+                         ["receipt_id", "price", "issued_at"]).agg(
         F.count(F.lit(1)).alias("receipts"),
         F.sum("price").cast("bigint").alias("total_price"),
         F.min("issued_at").alias("first_issued"),
@@ -48,7 +49,8 @@ FROM r
 
 def shop_receipt_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per shop: receipts, sum, min, max and mean amount, paid-with count, times."""
-    return load_distinct(spark, root, "receipts").groupBy("shop_id").agg(
+    cols = ["receipt_id", "shop_id", "price", "payment", "issued_at"]
+    return load_distinct(spark, root, "receipts", cols).groupBy("shop_id").agg(
         F.count(F.lit(1)).alias("receipts"),
         F.sum("price").cast("bigint").alias("total_price"),
         F.min("price").alias("min_price"),
@@ -79,7 +81,8 @@ def customer_totals(receipts: DataFrame) -> DataFrame:
 def derived_table_filter(spark: SparkSession, root: str,
                          min_receipts: int = 20) -> DataFrame:
     """Customers with at least ``min_receipts`` receipts, from per-customer totals."""
-    totals = customer_totals(load_distinct(spark, root, "receipts")).alias("t")
+    totals = customer_totals(load_distinct(
+        spark, root, "receipts", ["receipt_id", "cust_id", "price"])).alias("t")
     return totals.where(F.col("t.receipts") >= min_receipts)
 
 
@@ -288,7 +291,8 @@ FROM (SELECT DISTINCT receipt_id, issued_at FROM receipts)
 
 def receipt_price_median(spark: SparkSession, root: str) -> DataFrame:
     """Exact median amount per shop, plus one row (shop null) over all receipts."""
-    receipts = load_distinct(spark, root, "receipts").select("shop_id", "price")
+    receipts = load_distinct(spark, root, "receipts",
+                             ["receipt_id", "shop_id", "price"])
     per_shop = exact_median(receipts, ["shop_id"], "price",
                             out="median_price", count_out="receipts")
     overall = (exact_median(receipts, [], "price", out="median_price",
@@ -325,7 +329,8 @@ def receipt_price_quantiles_approx(spark: SparkSession, root: str,
     ``accuracy`` 10,000 bounds the rank error at 0.01% of each shop's count.
     """
     q = F.percentile_approx("price", [0.5, 0.9, 0.99], accuracy)
-    return (load_distinct(spark, root, "receipts").groupBy("shop_id")
+    return (load_distinct(spark, root, "receipts", ["receipt_id", "shop_id", "price"])
+            .groupBy("shop_id")
             .agg(F.count(F.lit(1)).alias("receipts"), q.alias("_q"))
             .select("shop_id", "receipts",
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
@@ -469,7 +474,8 @@ def decumulate(df: DataFrame, keys: list[str], order: str, value: str,
 
 def decumulate_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly amounts per shop recovered from running monthly totals."""
-    running = monthly_running_totals(load_distinct(spark, root, "receipts"))
+    running = monthly_running_totals(load_distinct(
+        spark, root, "receipts", ["receipt_id", "shop_id", "price", "issued_at"]))
     return decumulate(running, ["shop_id"], "month", "cumulative", "monthly")
 
 
@@ -494,7 +500,8 @@ def shop_payment_pivot(spark: SparkSession, root: str) -> DataFrame:
     Methods are matched case-blind after trimming ('CARD' counts as card);
     receipts without a method, or with another one, are counted as unknown.
     """
-    paid = load_distinct(spark, root, "receipts").withColumn(
+    paid = load_distinct(spark, root, "receipts",
+                         ["receipt_id", "shop_id", "payment"]).withColumn(
         "_method", F.coalesce(normalized_status("payment"), F.lit("")))
     out = pivot_sum(paid, ["shop_id"], "_method", {m: m for m in PAYMENT_METHODS})
     total = paid.groupBy("shop_id").agg(F.count(F.lit(1)).alias("_n"))

@@ -104,9 +104,21 @@ def drop_copies(df: DataFrame, name: str) -> DataFrame:
     return df.distinct()
 
 
-def load_distinct(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read source ``name`` with exact repeated rows counted once."""
-    return drop_copies(load(spark, root, name), name)
+def load_distinct(spark: SparkSession, root: str, name: str,
+                  columns: list[str] | None = None) -> DataFrame:
+    """Read source ``name`` with exact repeated rows counted once.
+
+    With ``columns``, only those are read and de-duplicated: a narrower scan
+    and shuffle. They must include the table's copy key, so that distinct
+    rows of the source stay distinct.
+    """
+    df = load(spark, root, name)
+    if columns:
+        missing = set(COPY_KEYS.get(name, df.columns)) - set(columns)
+        if missing:
+            raise ValueError(f"columns of {name} must include {sorted(missing)}")
+        df = df.select(*columns)
+    return drop_copies(df, name)
 
 
 def check_schema(spark: SparkSession, root: str, name: str) -> None:
