@@ -198,18 +198,23 @@ FROM f GROUP BY cust_id
 """
 
 
+# A customer with more receipts than this is split across several tasks.
+ROWS_PER_TASK = 4_000_000
+
+
 def _customer_sequence(spark: SparkSession, root: str, cols: list[str],
-                       **kw) -> DataFrame:
+                       rows_per_slice: int, **kw) -> DataFrame:
     receipts = _receipts(spark, root).select(*cols)
     return sequence_window(receipts, ["cust_id"], ISSUE_ORDER,
                            split_on="issued_at", drop_copies_by=["receipt_id"],
-                           **kw)
+                           rows_per_slice=rows_per_slice, **kw)
 
 
-def previous_receipt_price(spark: SparkSession, root: str) -> DataFrame:
+def previous_receipt_price(spark: SparkSession, root: str,
+                           rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """Each receipt with the amount of the customer's previous receipt."""
     return _customer_sequence(
-        spark, root, ["receipt_id", "cust_id", "issued_at", "price"],
+        spark, root, ["receipt_id", "cust_id", "issued_at", "price"], rows_per_slice,
         previous={"prev_price": "price"})
 
 
@@ -220,10 +225,11 @@ FROM (SELECT DISTINCT * FROM receipts)
 """
 
 
-def next_receipt_time(spark: SparkSession, root: str) -> DataFrame:
+def next_receipt_time(spark: SparkSession, root: str,
+                      rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """Each receipt with the issue time of the customer's next receipt."""
     return _customer_sequence(
-        spark, root, ["receipt_id", "cust_id", "issued_at"],
+        spark, root, ["receipt_id", "cust_id", "issued_at"], rows_per_slice,
         following={"next_issued_at": "issued_at"})
 
 
@@ -235,10 +241,11 @@ FROM (SELECT DISTINCT * FROM receipts)
 """
 
 
-def receipt_renumber(spark: SparkSession, root: str) -> DataFrame:
+def receipt_renumber(spark: SparkSession, root: str,
+                     rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """Each customer's receipts renumbered 1, 2, 3 in issue order."""
     out = _customer_sequence(
-        spark, root, ["receipt_id", "cust_id", "seq", "issued_at"],
+        spark, root, ["receipt_id", "cust_id", "seq", "issued_at"], rows_per_slice,
         number="new_seq")
     return out.select("receipt_id", "cust_id", F.col("seq").alias("old_seq"),
                       F.col("new_seq").cast("bigint"))
@@ -251,10 +258,11 @@ FROM (SELECT DISTINCT * FROM receipts)
 """
 
 
-def receipt_both_ends(spark: SparkSession, root: str) -> DataFrame:
+def receipt_both_ends(spark: SparkSession, root: str,
+                      rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """Each receipt's position from the customer's first and last receipt."""
     out = _customer_sequence(
-        spark, root, ["receipt_id", "cust_id", "issued_at"],
+        spark, root, ["receipt_id", "cust_id", "issued_at"], rows_per_slice,
         number="pos_from_first", number_from_end="pos_from_last")
     return out.select("receipt_id", "cust_id",
                       F.col("pos_from_first").cast("bigint"),
@@ -270,7 +278,8 @@ FROM (SELECT DISTINCT * FROM receipts)
 """
 
 
-def receipt_global_number(spark: SparkSession, root: str) -> DataFrame:
+def receipt_global_number(spark: SparkSession, root: str,
+                          rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """Every receipt numbered over the whole table by issue time.
 
     A window without a partition would run on one task; the whole table is
@@ -278,7 +287,8 @@ def receipt_global_number(spark: SparkSession, root: str) -> DataFrame:
     """
     receipts = _receipts(spark, root).select("receipt_id", "issued_at")
     out = sequence_window(receipts, [], ISSUE_ORDER, number="row_nbr",
-                          split_on="issued_at", drop_copies_by=["receipt_id"])
+                          split_on="issued_at", drop_copies_by=["receipt_id"],
+                          rows_per_slice=rows_per_slice)
     return out.select("receipt_id", "issued_at", F.col("row_nbr").cast("bigint"))
 
 

@@ -43,3 +43,16 @@ def duck_odd():
 def test_job_on_odd_rows(spark, duck_odd, job, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
     assert_same_rows(job(spark, data_dir("odd")), duck_odd, sql)
+
+
+@pytest.mark.parametrize("name", ["previous_receipt_price", "next_receipt_time",
+                                  "receipt_renumber", "receipt_both_ends",
+                                  "receipt_global_number"])
+def test_sequences_split_hot_customers(spark, duck_small, name):
+    """With small slices the large customer (and the whole table) is split."""
+    from tessera.plans import receipts
+
+    job = getattr(receipts, name)
+    sql = getattr(receipts, f"{name.upper()}_SQL")
+    assert_same_rows(job(spark, data_dir("sf0.01"), rows_per_slice=300),
+                     duck_small, sql)
