@@ -1,5 +1,6 @@
 """Operators on small tables built here, checked against brute force or the
-hand-derived results of the classic examples."""
+hand-derived results of the classic examples. All rows (names, codes,
+prices, scores) are made up for the tests."""
 
 from __future__ import annotations
 
