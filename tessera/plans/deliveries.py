@@ -222,28 +222,24 @@ def delivery_sla_report(spark: SparkSession, root: str, days: int = 3
                         ) -> DataFrame:
     """Per shop: orders, undelivered, late lines, worst delay, unreadable dates.
 
-    Receipts are reduced to one row per order before the join with orders,
-    so the join and the final aggregation see one row per order.
+    Receipts are reduced to one row per order (any receipt, late lines,
+    worst delay) in the aggregation right after the join, so the final
+    aggregation per shop sees one row per order.
     """
     orders = _orders(spark, root).select(
         "order_id", "order_shop", parse_order_date("order_date").alias("_ordered"))
     receipts = _receipts(spark, root).select(
-        "order_id", parse_slash_date("delivery_date").alias("_delivered"))
-    # Per order: any receipt at all, and the receipt dates needed below.
+        "order_id", parse_slash_date("delivery_date").alias("_delivered"),
+        F.lit(True).alias("_receipt"))
     per_order = (orders.join(receipts, "order_id", "left")
                  .withColumn("_diff", F.datediff("_delivered", "_ordered"))
                  .groupBy("order_id", "order_shop", "_ordered")
-                 .agg(F.count("_delivered").alias("_dated"),
-                      F.count(F.lit(1)).alias("_rows"),
-                      F.max(F.col("order_id").isNotNull()).alias("_has"),
+                 .agg(F.count("_receipt").alias("_receipts"),
                       F.count_if(F.col("_diff") >= days).alias("_late"),
                       F.max("_diff").alias("_max")))
-    has_receipt = _receipts(spark, root).select("order_id").distinct() \
-        .withColumn("_received", F.lit(True))
-    return (per_order.join(has_receipt, "order_id", "left")
-            .groupBy("order_shop")
+    return (per_order.groupBy("order_shop")
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.count_if(F.col("_received").isNull()).alias("undelivered"),
+                 F.count_if(F.col("_receipts") == 0).alias("undelivered"),
                  F.sum("_late").cast("bigint").alias("late_lines"),
                  F.max("_max").cast("int").alias("max_diff_days"),
                  F.count_if(F.col("_ordered").isNull()).alias("bad_dates")))

@@ -168,8 +168,9 @@ def resident_rules():
 
 def residents_violations(residents: DataFrame) -> DataFrame:
     """Every key, required-field, check and length violation of residents."""
-    return violations(residents, "resident_id", resident_rules()).unionByName(
-        duplicate_key_rows(residents, "resident_id"))
+    # Rows repeating a resident id would repeat its findings; keep each once.
+    return (violations(residents, "resident_id", resident_rules()).distinct()
+            .unionByName(duplicate_key_rows(residents, "resident_id")))
 
 
 def constraint_violations(spark: SparkSession, root: str,
