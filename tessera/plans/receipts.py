@@ -17,6 +17,7 @@ from tessera.functions.text import normalized_status
 from tessera.operators.aggregates import exact_median, pivot_sum
 from tessera.operators.ordered import sequence_window
 from tessera.operators.rows import first_row, rows_at_min
+from tessera.operators.sequences import find_islands
 from tessera.session import new_run_dir
 from tessera.sources.tables import load, load_distinct
 from tessera.sources.versions import write_version
@@ -530,3 +531,25 @@ SELECT shop_id,
                         OR lower(trim(payment)) NOT IN ('cash', 'card', 'qr')) AS unknown
 FROM r GROUP BY shop_id
 """
+
+
+def customer_visit_islands(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, maximal runs of consecutive days with at least one receipt.
+
+    Receipts are first reduced to distinct (customer, day) pairs, so even the
+    largest customer contributes at most one row per calendar day.
+    """
+    days = (_receipts(spark, root)
+            .select("cust_id", F.to_date("issued_at").alias("day")).distinct())
+    return find_islands(days, ["cust_id"], "day")
+
+
+CUSTOMER_VISIT_ISLANDS_SQL = """
+WITH d AS (SELECT DISTINCT cust_id, CAST(issued_at AS DATE) AS day FROM receipts),
+g AS (SELECT cust_id, day,
+        day - CAST(row_number() OVER (PARTITION BY cust_id ORDER BY day) AS INTEGER)
+          AS grp FROM d)
+SELECT cust_id, min(day) AS run_start, max(day) AS run_end,
+       CAST(count(*) AS INTEGER) AS days
+FROM g GROUP BY cust_id, grp
+"""

@@ -296,3 +296,28 @@ RESERVATIONS_UPSERT_SQL = _CURRENT + """
 SELECT reserve_id, shop_id, reserve_name, party_size, reserve_date,
        lower(trim(status)) AS status, note, booked_at, loaded_at FROM cur
 """
+
+
+def shop_rating_rank_in_area(spark: SparkSession, root: str) -> DataFrame:
+    """Shops ranked by rating (best first, ties shared) within their area.
+
+    The area is compared after trimming ASCII and ideographic spaces, so
+    padded spellings of one area rank together; unrated shops get no rank.
+    """
+    shops = load(spark, root, "shops").select(
+        "shop_id", strip_spaces("area").alias("area"), "rating")
+    rated = value_ranks(shops.where(F.col("rating").isNotNull()), ["area"],
+                        "rating", descending=True, rank="area_rank")
+    unrated = (shops.where(F.col("rating").isNull())
+               .withColumn("area_rank", F.lit(None).cast("int")))
+    return rated.unionByName(unrated)
+
+
+SHOP_RATING_RANK_IN_AREA_SQL = """
+WITH s AS (SELECT shop_id, trim(area, ' 　') AS area, rating FROM shops)
+SELECT shop_id, area, rating,
+       CAST(CASE WHEN rating IS NOT NULL THEN
+         rank() OVER (PARTITION BY area, rating IS NULL ORDER BY rating DESC) END
+         AS INTEGER) AS area_rank
+FROM s
+"""
