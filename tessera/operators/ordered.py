@@ -54,6 +54,8 @@ def sequence_window(
     group_size: str | None = None,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
+    latest_non_null: Mapping[str, str] | None = None,
+    first_non_null: Mapping[str, str] | None = None,
     split_on: str | None = None,
     descending: bool = False,
     drop_copies_by: Sequence[str] | None = None,
@@ -68,7 +70,10 @@ def sequence_window(
     ``number_from_end`` the position counted from the last row,
     ``group_size`` the number of rows in the group, ``previous`` maps output
     names to columns taken from the row before (``lag``), ``following`` to
-    columns from the row after (``lead``).
+    columns from the row after (``lead``). ``latest_non_null`` and
+    ``first_non_null`` map output names to the latest, and the earliest,
+    non-null value of a column up to and including the row (fill-forward
+    and fill-from-first); across slices they are carried by the summary.
 
     ``split_on`` names the first ordering column (numeric, date or timestamp);
     when given, large groups are sliced on it as described above. Set
@@ -81,6 +86,7 @@ def sequence_window(
     """
     previous = dict(previous or {})
     following = dict(following or {})
+    fills = {"last": dict(latest_non_null or {}), "first": dict(first_non_null or {})}
     order_cols = _order_cols(order)
     keys = list(keys)
     base = df
@@ -102,11 +108,12 @@ def sequence_window(
                                       rows_per_slice, max_slices)
     if split_on is None:
         out = _plain(base, keys, order_cols, number, number_from_end,
-                     group_size, previous, following, copies)
+                     group_size, previous, following, fills, copies)
     else:
         out = _sliced(base, keys, order_cols, number, number_from_end,
-                      group_size, previous, following, split_on, descending,
-                      rows_per_slice, max_hot_keys, max_slices, copies)
+                      group_size, previous, following, fills, split_on,
+                      descending, rows_per_slice, max_hot_keys, max_slices,
+                      copies)
     return out.drop(_ALL) if _ALL in out.columns else out
 
 
@@ -120,11 +127,16 @@ def _without_copies(df: DataFrame, w, copies: list[str]) -> DataFrame:
 
 
 def _plain(df, keys, order_cols, number, number_from_end, group_size,
-           previous, following, copies) -> DataFrame:
+           previous, following, fills, copies) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     df = _without_copies(df, w, copies)
     whole = Window.partitionBy(*keys)
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
     cols: dict[str, Column] = {}
+    for out, src in fills["last"].items():
+        cols[out] = F.last(src, ignorenulls=True).over(so_far)
+    for out, src in fills["first"].items():
+        cols[out] = F.first(src, ignorenulls=True).over(so_far)
     for out, src in previous.items():
         cols[out] = F.lag(src).over(w)
     for out, src in following.items():
@@ -192,7 +204,7 @@ def _slice_of(pos: Column) -> Column:
 
 
 def _sliced(df, keys, order_cols, number, number_from_end, group_size,
-            previous, following, split_on, descending, rows_per_slice,
+            previous, following, fills, split_on, descending, rows_per_slice,
             max_hot_keys, max_slices, copies) -> DataFrame:
     pos = _as_number(df, split_on)
     if descending:
@@ -206,11 +218,16 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
 
     part = [*keys, _SLICE]
     w = Window.partitionBy(*part).orderBy(*order_cols)
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
     local = _without_copies(sliced, w, copies).withColumns({
         "_rn": F.row_number().over(w),
         "_cnt": F.count(F.lit(1)).over(Window.partitionBy(*part)),
         **{f"_lag_{o}": F.lag(s).over(w) for o, s in previous.items()},
         **{f"_lead_{o}": F.lead(s).over(w) for o, s in following.items()},
+        **{f"_fl_{o}": F.last(s, ignorenulls=True).over(so_far)
+           for o, s in fills["last"].items()},
+        **{f"_ff_{o}": F.first(s, ignorenulls=True).over(so_far)
+           for o, s in fills["first"].items()},
     })
 
     # One row per slice of a hot group: its size, first and last row.
@@ -218,6 +235,11 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
                             or [F.lit(0).alias("_unused")])
     last_struct = F.struct(*[F.col(s).alias(o) for o, s in previous.items()]
                            or [F.lit(0).alias("_unused")])
+    # At a slice's last row the running fills hold the slice's latest and
+    # earliest non-null values.
+    tail_struct = F.struct(*[F.col(f"_fl_{o}").alias(f"l_{o}") for o in fills["last"]],
+                           *[F.col(f"_ff_{o}").alias(f"f_{o}") for o in fills["first"]],
+                           F.lit(0).alias("_unused"))
     # The hot-group test comes after the aggregation: a filter on it below
     # would let the optimizer turn the slicing join into an inner join, and
     # this branch could then no longer reuse the main branch's shuffle. Only
@@ -228,7 +250,9 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
                        F.max("_cnt").alias("_scnt"),
                        F.max(F.when(F.col("_rn") == 1, first_struct)).alias("_first"),
                        F.max(F.when(F.col("_rn") == F.col("_cnt"), last_struct))
-                        .alias("_last"))
+                        .alias("_last"),
+                       F.max(F.when(F.col("_rn") == F.col("_cnt"), tail_struct))
+                        .alias("_tail"))
                   .where(F.col("_is_hot")))
     sw = Window.partitionBy(*keys).orderBy(_SLICE)
     summary = edges.select(
@@ -238,7 +262,13 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
          .alias("_offset"),
         F.sum("_scnt").over(Window.partitionBy(*keys)).alias("_total"),
         F.lag("_last").over(sw).alias("_prev_last"),
-        F.lead("_first").over(sw).alias("_next_first"))
+        F.lead("_first").over(sw).alias("_next_first"),
+        *[F.last(F.col("_tail").getField(f"l_{o}"), ignorenulls=True)
+          .over(sw.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_cl_{o}")
+          for o in fills["last"]],
+        *[F.first(F.col("_tail").getField(f"f_{o}"), ignorenulls=True)
+          .over(sw.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_cf_{o}")
+          for o in fills["first"]])
 
     # A null-safe condition: a plain equi-join would make the optimizer push
     # "key is not null" into the summary branch, and that branch could then no
@@ -267,8 +297,14 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
         cols[o] = F.when(F.col(_HOT) & (F.col("_rn") == F.col("_cnt")),
                          F.col("_next_first").getField(o)) \
                    .otherwise(F.col(f"_lead_{o}"))
+    for o in fills["last"]:
+        cols[o] = F.coalesce(F.col(f"_fl_{o}"), F.col(f"_cl_{o}"))
+    for o in fills["first"]:
+        cols[o] = F.coalesce(F.col(f"_cf_{o}"), F.col(f"_ff_{o}"))
     helper = ["_rn", "_cnt", "_offset", "_total", "_prev_last", "_next_first",
               _HOT, _SLICE,
-              *[f"_lag_{o}" for o in previous], *[f"_lead_{o}" for o in following]]
+              *[f"_lag_{o}" for o in previous], *[f"_lead_{o}" for o in following],
+              *[f"_{p}_{o}" for o in fills["last"] for p in ("fl", "cl")],
+              *[f"_{p}_{o}" for o in fills["first"] for p in ("ff", "cf")]]
     return out.withColumns(cols).drop(*helper).select(
-        *[c for c in df.columns if c not in helper], *cols)
+        *[c for c in df.columns if c not in helper and c not in cols], *cols)

@@ -1,36 +1,37 @@
 """Meter reading jobs: fills of "unchanged" nulls, typed folding, deltas.
 
-A null reading means "unchanged since the previous reading". Every job here
-is one window per meter ordered by seq, so each runs in a single shuffle.
+A null reading means "unchanged since the previous reading". A meter's
+readings are not bounded by the calendar (one meter may hold a large share
+of all rows), so every per-meter sequence goes through ``sequence_window``,
+which splits large meters into slices of their seq range and drops repeated
+rows inside the shuffle it needs anyway.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import fills
 from tessera.operators.aggregates import collapse_typed_rows
+from tessera.operators.ordered import sequence_window
 from tessera.operators.sequences import find_gaps
-from tessera.sources.tables import load, load_distinct
+from tessera.sources.tables import load
 
+# A meter with more readings than this is split across several tasks.
+ROWS_PER_TASK = 4_000_000
+_KEY = ["meter_id", "seq"]
 
-def _by_seq():
-    return Window.partitionBy("meter_id").orderBy("seq")
 
+def meter_sequence(readings: DataFrame, rows_per_slice: int = ROWS_PER_TASK,
+                   **columns) -> DataFrame:
+    """``sequence_window`` per meter in seq order, repeats dropped."""
+    return sequence_window(readings, ["meter_id"], ["seq"], split_on="seq",
+                           drop_copies_by=_KEY, rows_per_slice=rows_per_slice,
+                           **columns)
 
-def _readings(spark: SparkSession, root: str) -> DataFrame:
-    return load_distinct(spark, root, "meter_readings")
 
-
-def filled_forward(value: str) -> Column:
-    """The latest non-null value up to this reading (``last ... ignore nulls``)."""
-    return fills.latest_so_far(["meter_id"], "seq", value)
-
-
-def first_so_far(value: str) -> Column:
-    """The earliest non-null value up to this reading."""
-    return fills.first_so_far(["meter_id"], "seq", value)
+def _readings(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    return load(spark, root, "meter_readings").select(*_KEY, *cols)
 
 
 def meter_typed_collapse(spark: SparkSession, root: str) -> DataFrame:
@@ -53,10 +54,12 @@ FROM meter_readings GROUP BY meter_id
 """
 
 
-def meter_fill_forward(spark: SparkSession, root: str) -> DataFrame:
+def meter_fill_forward(spark: SparkSession, root: str,
+                       rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """Missing values filled with the latest earlier value of the meter."""
-    return _readings(spark, root).select(
-        "meter_id", "seq", "read_at", filled_forward("val").alias("val"))
+    filled = meter_sequence(_readings(spark, root, "read_at", "val"), rows_per_slice,
+                            latest_non_null={"_filled": "val"})
+    return filled.select("meter_id", "seq", "read_at", F.col("_filled").alias("val"))
 
 
 METER_FILL_FORWARD_SQL = """
@@ -67,10 +70,12 @@ FROM (SELECT DISTINCT * FROM meter_readings)
 """
 
 
-def meter_fill_from_first(spark: SparkSession, root: str) -> DataFrame:
+def meter_fill_from_first(spark: SparkSession, root: str,
+                          rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """Missing values filled with the meter's first value so far."""
-    return _readings(spark, root).select(
-        "meter_id", "seq", F.coalesce("val", first_so_far("val")).alias("val"))
+    out = meter_sequence(_readings(spark, root, "val"), rows_per_slice,
+                         first_non_null={"_first": "val"})
+    return out.select("meter_id", "seq", F.coalesce("val", "_first").alias("val"))
 
 
 METER_FILL_FROM_FIRST_SQL = """
@@ -81,10 +86,12 @@ FROM (SELECT DISTINCT * FROM meter_readings)
 """
 
 
-def meter_first_non_null(spark: SparkSession, root: str) -> DataFrame:
+def meter_first_non_null(spark: SparkSession, root: str,
+                         rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """Each reading with the earliest non-null value recorded so far."""
-    return _readings(spark, root).select(
-        "meter_id", "seq", "val", first_so_far("val").alias("first_val"))
+    out = meter_sequence(_readings(spark, root, "val"), rows_per_slice,
+                         first_non_null={"first_val": "val"})
+    return out.select("meter_id", "seq", "val", "first_val")
 
 
 METER_FIRST_NON_NULL_SQL = """
@@ -95,14 +102,20 @@ FROM (SELECT DISTINCT * FROM meter_readings)
 """
 
 
-def meter_blank_repeats(spark: SparkSession, root: str) -> DataFrame:
+def meter_blank_repeats(spark: SparkSession, root: str,
+                        rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """The filled series compressed: values equal to the previous one blanked.
 
-    Filling and blanking use the same window, so they share one sort.
+    Two passes: the fill, then the comparison with the previous filled value.
     """
-    filled = _readings(spark, root).select(
-        "meter_id", "seq", filled_forward("val").alias("val"))
-    return fills.blank_repeats(filled, ["meter_id"], "seq", "val")
+    filled = meter_sequence(_readings(spark, root, "val"), rows_per_slice,
+                            latest_non_null={"_filled": "val"}).select(
+        "meter_id", "seq", F.col("_filled").alias("val"))
+    compared = meter_sequence(filled, rows_per_slice, previous={"_prev": "val"})
+    return compared.select(
+        "meter_id", "seq",
+        F.when(F.col("val") == F.col("_prev"), F.lit(None))
+        .otherwise(F.col("val")).alias("val"))
 
 
 METER_BLANK_REPEATS_SQL = """
@@ -118,16 +131,19 @@ FROM f
 """
 
 
-def meter_clean_series(spark: SparkSession, root: str) -> DataFrame:
+def meter_clean_series(spark: SparkSession, root: str,
+                       rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """Filled values with the change and the skipped seq numbers since the last."""
-    filled = _readings(spark, root).select(
-        "meter_id", "seq", filled_forward("val").alias("filled_val"))
-    prev_val = F.lag("filled_val").over(_by_seq())
-    prev_seq = F.lag("seq").over(_by_seq())
-    return filled.select(
+    filled = meter_sequence(_readings(spark, root, "val"), rows_per_slice,
+                            latest_non_null={"filled_val": "val"}).select(
+        "meter_id", "seq", "filled_val")
+    out = meter_sequence(filled, rows_per_slice,
+                         previous={"_prev_val": "filled_val", "_prev_seq": "seq"})
+    return out.select(
         "meter_id", "seq", "filled_val",
-        (F.col("filled_val") - prev_val).alias("delta"),
-        F.coalesce(F.col("seq") - prev_seq - 1, F.lit(0)).alias("missing_before"))
+        (F.col("filled_val") - F.col("_prev_val")).alias("delta"),
+        F.coalesce(F.col("seq") - F.col("_prev_seq") - 1, F.lit(0))
+        .alias("missing_before"))
 
 
 METER_CLEAN_SERIES_SQL = """
@@ -143,14 +159,16 @@ FROM f WINDOW w AS (PARTITION BY meter_id ORDER BY seq)
 """
 
 
-def meter_missing_readings(spark: SparkSession, root: str) -> DataFrame:
+def meter_missing_readings(spark: SparkSession, root: str,
+                           rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """Runs of sequence numbers missing between a meter's recorded readings.
 
     A reading that was never delivered leaves a hole in a meter's 1, 2, 3 ...
     numbering; each hole is reported as an inclusive range of seq numbers.
     """
     return find_gaps(load(spark, root, "meter_readings"), ["meter_id"], "seq",
-                     start="first_missing", end="last_missing")
+                     start="first_missing", end="last_missing",
+                     rows_per_slice=rows_per_slice)
 
 
 METER_MISSING_READINGS_SQL = """

@@ -298,3 +298,32 @@ def test_merge_update_flags_changes(spark):
     out = _rows(merge_update(target, source, "k", {"v": "v"}, changed="changed"),
                 "k", "v", "changed")
     assert out == [(1, "a", False), (2, "b", True), (3, "c", False)]
+
+
+@pytest.mark.parametrize("rows_per_slice", [7, 1_000_000])
+def test_sequence_window_fills_match_brute_force(spark, rows_per_slice):
+    rnd = random.Random(5)
+    rows = []
+    for key, n in [("hot", 120), ("a", 9), ("b", 1), ("c", 4)]:
+        for seq in range(1, n + 1):
+            val = None if rnd.random() < 0.5 else rnd.randint(0, 9)
+            rows.append((key, seq, val))
+    rows += rows[:10]  # exact repeats
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "k string, seq int, val int")
+    out = sequence_window(df, ["k"], ["seq"], latest_non_null={"fwd": "val"},
+                          first_non_null={"first": "val"}, previous={"pv": "val"},
+                          split_on="seq", drop_copies_by=["k", "seq"],
+                          rows_per_slice=rows_per_slice)
+    got = {(r["k"], r["seq"]): (r["fwd"], r["first"], r["pv"]) for r in out.collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        series = sorted({r for r in rows if r[0] == key}, key=lambda r: r[1])
+        last = first = prev = None
+        for _, seq, val in series:
+            if val is not None:
+                last = val
+                first = val if first is None else first
+            want[(key, seq)] = (last, first, prev)
+            prev = val
+    assert got == want

@@ -45,14 +45,17 @@ def test_job_on_odd_rows(spark, duck_odd, job, sql):
     assert_same_rows(job(spark, data_dir("odd")), duck_odd, sql)
 
 
-@pytest.mark.parametrize("name", ["previous_receipt_price", "next_receipt_time",
-                                  "receipt_renumber", "receipt_both_ends",
-                                  "receipt_global_number"])
-def test_sequences_split_hot_customers(spark, duck_small, name):
-    """With small slices the large customer (and the whole table) is split."""
-    from tessera.plans import receipts
-
-    job = getattr(receipts, name)
-    sql = getattr(receipts, f"{name.upper()}_SQL")
-    assert_same_rows(job(spark, data_dir("sf0.01"), rows_per_slice=300),
+@pytest.mark.parametrize("module,name", [
+    ("receipts", "previous_receipt_price"), ("receipts", "next_receipt_time"),
+    ("receipts", "receipt_renumber"), ("receipts", "receipt_both_ends"),
+    ("receipts", "receipt_global_number"), ("meters", "meter_fill_forward"),
+    ("meters", "meter_fill_from_first"), ("meters", "meter_first_non_null"),
+    ("meters", "meter_blank_repeats"), ("meters", "meter_clean_series"),
+    ("meters", "meter_missing_readings")])
+def test_sequences_split_large_groups(spark, duck_small, module, name):
+    """With small slices large customers and meters (and whole tables) split."""
+    mod = importlib.import_module(f"tessera.plans.{module}")
+    job = getattr(mod, name)
+    sql = getattr(mod, f"{name.upper()}_SQL")
+    assert_same_rows(job(spark, data_dir("sf0.01"), rows_per_slice=12),
                      duck_small, sql)
