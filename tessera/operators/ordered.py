@@ -9,7 +9,9 @@ of its first ordering column; each slice is windowed on its own task, and a
 small per-slice summary (row count, first and last row) fixes up positions
 and neighbours across slice borders. The summary is bounded by construction
 (at most ``max_hot_keys`` groups and about ``max_slices`` slices), so it is
-broadcast; everything else stays partitioned.
+broadcast; everything else stays partitioned. Finding the large groups is
+one aggregation whose bounded result comes to the driver; when no group is
+too large, the plan is a plain window.
 """
 
 from __future__ import annotations
@@ -95,26 +97,38 @@ def sequence_window(
         keys = [_ALL]
 
     copies = list(drop_copies_by or [])
-    if split_on is not None and keys == [_ALL]:
+    if split_on is not None:
+        pos = _as_number(base, split_on)
+        if descending:
+            pos = -pos
+    if split_on is not None and keys != [_ALL]:
+        # One aggregation finds the groups too large for one task; when there
+        # are none, the plain window is the whole plan.
+        sliced = _slice_hot_groups(base, keys, pos, rows_per_slice,
+                                   max_hot_keys, max_slices)
+        if sliced is None:
+            split_on = None
+        else:
+            base = sliced
+    elif split_on is not None:
         # The whole table is one group: three numbers decide whether it needs
         # slicing at all; if it fits one task the plain window is used.
-        stats = base.select(_as_number(base, split_on).alias("_pos")).agg(
+        stats = base.select(pos.alias("_pos")).agg(
             F.count(F.lit(1)).alias("n"), F.min("_pos").alias("lo"),
             F.max("_pos").alias("hi")).first()
         if stats["n"] <= rows_per_slice:
             split_on = None
         else:
-            base = _slice_whole_table(base, _as_number(base, split_on), stats,
-                                      rows_per_slice, max_slices)
+            base = _slice_whole_table(base, pos, stats, rows_per_slice, max_slices)
     if split_on is None:
         out = _plain(base, keys, order_cols, number, number_from_end,
                      group_size, previous, following, fills, copies)
     else:
         out = _sliced(base, keys, order_cols, number, number_from_end,
-                      group_size, previous, following, fills, split_on,
-                      descending, rows_per_slice, max_hot_keys, max_slices,
-                      copies)
-    return out.drop(_ALL) if _ALL in out.columns else out
+                      group_size, previous, following, fills, copies)
+    produced = [c for c in (number, number_from_end, group_size) if c]
+    produced += [*previous, *following, *fills["last"], *fills["first"]]
+    return out.select(*[c for c in df.columns if c not in produced], *produced)
 
 
 def _without_copies(df: DataFrame, w, copies: list[str]) -> DataFrame:
@@ -156,9 +170,11 @@ def _plain(df, keys, order_cols, number, number_from_end, group_size,
 def _slice_hot_groups(df, keys, pos, rows_per_slice, max_hot_keys, max_slices):
     """Slice numbers for the rows of groups too large for one task.
 
-    Exact count and range of the slicing column per group; the largest
-    ``max_hot_keys`` groups (a deterministic choice) are split into equal
-    ranges. Groups left out are still windowed exactly, just not split.
+    One aggregation gives each group's exact count and range of the slicing
+    column; the largest ``max_hot_keys`` groups above ``rows_per_slice``
+    (a deterministic choice) are brought to the driver, a bounded list, and
+    each is split into equal ranges. Groups left out are still windowed
+    exactly, just not split. Returns None when no group needs splitting.
     """
     stats = (df.select(*keys, pos.alias("_pos"))
                .groupBy(*keys)
@@ -167,12 +183,19 @@ def _slice_hot_groups(df, keys, pos, rows_per_slice, max_hot_keys, max_slices):
                .where(F.col("_n") > rows_per_slice)
                .orderBy(F.col("_n").desc(), *[F.col(k).asc() for k in keys])
                .limit(max_hot_keys))
-    total_hot = F.sum("_n").over(Window.partitionBy())
-    per_slice = F.greatest(F.lit(float(rows_per_slice)),
-                           total_hot / F.lit(float(max_slices)))
-    hot = stats.select(*keys, "_lo", "_hi",
-                       F.ceil(F.col("_n") / per_slice).cast("int").alias("_k"),
-                       F.lit(True).alias(_HOT))
+    rows = stats.collect()
+    if not rows:
+        return None
+    per_slice = max(float(rows_per_slice), sum(r["_n"] for r in rows) / max_slices)
+    key_fields = [df.schema[k] for k in keys]
+    schema = T.StructType([*key_fields,
+                           T.StructField("_lo", T.DoubleType()),
+                           T.StructField("_hi", T.DoubleType()),
+                           T.StructField("_k", T.IntegerType()),
+                           T.StructField(_HOT, T.BooleanType())])
+    hot = df.sparkSession.createDataFrame(
+        [(*[r[k] for k in keys], float(r["_lo"]), float(r["_hi"]),
+          int(-(-r["_n"] // per_slice)), True) for r in rows], schema)
     return (df.join(F.broadcast(hot), on=keys, how="left")
               .withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False)))
               .withColumn(_SLICE, F.when(F.col(_HOT), _slice_of(pos))
@@ -204,17 +227,9 @@ def _slice_of(pos: Column) -> Column:
 
 
 def _sliced(df, keys, order_cols, number, number_from_end, group_size,
-            previous, following, fills, split_on, descending, rows_per_slice,
-            max_hot_keys, max_slices, copies) -> DataFrame:
-    pos = _as_number(df, split_on)
-    if descending:
-        pos = -pos
-
-    if keys == [_ALL]:
-        sliced = df  # slice numbers are already attached
-    else:
-        sliced = _slice_hot_groups(df, keys, pos, rows_per_slice, max_hot_keys,
-                                   max_slices)
+            previous, following, fills, copies) -> DataFrame:
+    """Windows per slice, fixed up across slices by a per-slice summary."""
+    sliced = df  # slice numbers are already attached
 
     part = [*keys, _SLICE]
     w = Window.partitionBy(*part).orderBy(*order_cols)
@@ -306,5 +321,4 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
               *[f"_lag_{o}" for o in previous], *[f"_lead_{o}" for o in following],
               *[f"_{p}_{o}" for o in fills["last"] for p in ("fl", "cl")],
               *[f"_{p}_{o}" for o in fills["first"] for p in ("ff", "cf")]]
-    return out.withColumns(cols).drop(*helper).select(
-        *[c for c in df.columns if c not in helper and c not in cols], *cols)
+    return out.withColumns(cols).drop(*helper)
