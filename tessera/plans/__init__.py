@@ -1,3 +1,3 @@
 """The retail and residents jobs. Each job is a function of (spark, root)
 that reads the source tables under ``root`` and returns a DataFrame; a job
-that has reference SQL keeps it beside its code as ``<JOB>_SQL``."""
+whose result SQL can state keeps that SQL beside its code as ``<JOB>_SQL``."""

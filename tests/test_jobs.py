@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked by brute force, error bounds and laws."""
+"""Jobs without a SQL statement of their result, checked by brute force, error bounds and laws."""
 
 from __future__ import annotations
 

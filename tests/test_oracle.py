@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it must return exactly its rows.
+"""Every job with a SQL statement of its result must return exactly its rows.
 
 Jobs and their SQL are found by name: ``job`` in a ``tessera.plans`` module
 is checked against ``JOB_SQL`` in the same module, run by DuckDB over the
@@ -30,7 +30,7 @@ def _pairs():
 
 
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_reference_sql(spark, duck_small, job, sql):
+def test_job_matches_its_sql(spark, duck_small, job, sql):
     assert_same_rows(job(spark, data_dir("sf0.01")), duck_small, sql)
 
 
