@@ -225,3 +225,12 @@ def test_residents_without_phone_is_null_only(spark, tmp_path):
         f"{root}/residents.parquet")
     got = residents.residents_without_phone(spark, root).collect()
     assert [r["resident_id"] for r in got] == [1]
+
+
+def test_load_fails_on_schema_mismatch(spark, tmp_path):
+    # Made-up companies table whose code column is a number, not text.
+    root = str(tmp_path)
+    spark.createDataFrame([(1, "a", "A")], "co_cd int, co_name string, district string") \
+        .write.parquet(f"{root}/companies.parquet")
+    with pytest.raises(ValueError, match="schema mismatch"):
+        loading.load_one(spark, root, "companies", f"{root}/out")
