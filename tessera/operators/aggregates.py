@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.ordered import sequence_window
+
 
 def pivot_sum(df: DataFrame, keys: Sequence[str], category: Column | str,
               values: Mapping[str, object], measure: Column | str | None = None,
@@ -60,29 +62,29 @@ def collapse_typed_rows(df: DataFrame, key: str, type_col: Column | str,
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str,
-                 out: str = "median", count_out: str = "n") -> DataFrame:
+                 out: str = "median", count_out: str = "n",
+                 rows_per_slice: int = 4_000_000) -> DataFrame:
     """Exact median of ``value`` per group, ignoring nulls, as a double.
 
-    The mean of the two middle values for an even count. Works on counts of
-    distinct values: rows are first reduced to (group, value, count) with a
-    partial aggregation, so a group holding a third of the rows costs only
-    its number of distinct values; the middle positions are then found by a
-    running count over the values of each group.
+    The mean of the two middle values for an even count. Rows are first
+    reduced to (group, value, count) by a partial aggregation, so a group
+    holding a third of the rows costs only its number of distinct values.
+    The middle positions are then found by running counts over those values
+    with ``sequence_window``, which also splits a group (or, with no keys,
+    the whole table) whose distinct values would not fit one task.
     """
     v = F.col(value)
     counts = (df.where(v.isNotNull())
                 .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    part = Window.partitionBy(*keys)
-    run = part.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(
-        *keys, value,
-        (F.sum("_c").over(run) - F.col("_c")).alias("_before"),
-        F.sum("_c").over(run).alias("_upto"),
-        F.sum("_c").over(part).alias("_total"))
+    ranked = sequence_window(counts, keys, [value], running_sum={"_upto": "_c"},
+                             group_sum={"_total": "_c"}, split_on=value,
+                             rows_per_slice=rows_per_slice)
+    before = F.col("_upto") - F.col("_c")
     lo = F.floor((F.col("_total") + 1) / 2)
     hi = F.ceil((F.col("_total") + 1) / 2)
-    covers = lambda p: (F.col("_before") < p) & (p <= F.col("_upto"))
-    grouped = ranked.groupBy(*keys) if keys else ranked
+    covers = lambda p: (before < p) & (p <= F.col("_upto"))
+    middle = ranked.where(covers(lo) | covers(hi))
+    grouped = middle.groupBy(*keys) if keys else middle
     return grouped.agg(
         F.max("_total").alias(count_out),
         ((F.max(F.when(covers(lo), v)) + F.max(F.when(covers(hi), v))) / 2.0)

@@ -58,6 +58,8 @@ def sequence_window(
     following: Mapping[str, str] | None = None,
     latest_non_null: Mapping[str, str] | None = None,
     first_non_null: Mapping[str, str] | None = None,
+    running_sum: Mapping[str, str] | None = None,
+    group_sum: Mapping[str, str] | None = None,
     split_on: str | None = None,
     descending: bool = False,
     drop_copies_by: Sequence[str] | None = None,
@@ -75,7 +77,9 @@ def sequence_window(
     columns from the row after (``lead``). ``latest_non_null`` and
     ``first_non_null`` map output names to the latest, and the earliest,
     non-null value of a column up to and including the row (fill-forward
-    and fill-from-first); across slices they are carried by the summary.
+    and fill-from-first); ``running_sum`` maps output names to the sum of a
+    column over the rows up to and including this one, ``group_sum`` to its
+    sum over the whole group. Across slices they are carried by the summary.
 
     ``split_on`` names the first ordering column (numeric, date or timestamp);
     when given, large groups are sliced on it as described above. Set
@@ -88,7 +92,8 @@ def sequence_window(
     """
     previous = dict(previous or {})
     following = dict(following or {})
-    fills = {"last": dict(latest_non_null or {}), "first": dict(first_non_null or {})}
+    fills = {"last": dict(latest_non_null or {}), "first": dict(first_non_null or {}),
+             "sum": dict(running_sum or {}), "total": dict(group_sum or {})}
     order_cols = _order_cols(order)
     keys = list(keys)
     base = df
@@ -127,7 +132,8 @@ def sequence_window(
         out = _sliced(base, keys, order_cols, number, number_from_end,
                       group_size, previous, following, fills, copies)
     produced = [c for c in (number, number_from_end, group_size) if c]
-    produced += [*previous, *following, *fills["last"], *fills["first"]]
+    produced += [*previous, *following, *fills["last"], *fills["first"],
+                 *fills["sum"], *fills["total"]]
     return out.select(*[c for c in df.columns if c not in produced], *produced)
 
 
@@ -151,6 +157,10 @@ def _plain(df, keys, order_cols, number, number_from_end, group_size,
         cols[out] = F.last(src, ignorenulls=True).over(so_far)
     for out, src in fills["first"].items():
         cols[out] = F.first(src, ignorenulls=True).over(so_far)
+    for out, src in fills["sum"].items():
+        cols[out] = F.sum(src).over(so_far)
+    for out, src in fills["total"].items():
+        cols[out] = F.sum(src).over(whole)
     for out, src in previous.items():
         cols[out] = F.lag(src).over(w)
     for out, src in following.items():
@@ -243,6 +253,9 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
            for o, s in fills["last"].items()},
         **{f"_ff_{o}": F.first(s, ignorenulls=True).over(so_far)
            for o, s in fills["first"].items()},
+        **{f"_fs_{o}": F.sum(s).over(so_far) for o, s in fills["sum"].items()},
+        **{f"_gs_{o}": F.sum(s).over(Window.partitionBy(*part))
+           for o, s in fills["total"].items()},
     })
 
     # One row per slice of a hot group: its size, first and last row.
@@ -254,6 +267,8 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
     # earliest non-null values.
     tail_struct = F.struct(*[F.col(f"_fl_{o}").alias(f"l_{o}") for o in fills["last"]],
                            *[F.col(f"_ff_{o}").alias(f"f_{o}") for o in fills["first"]],
+                           *[F.col(f"_fs_{o}").alias(f"s_{o}") for o in fills["sum"]],
+                           *[F.col(f"_gs_{o}").alias(f"g_{o}") for o in fills["total"]],
                            F.lit(0).alias("_unused"))
     # The hot-group test comes after the aggregation: a filter on it below
     # would let the optimizer turn the slicing join into an inner join, and
@@ -274,8 +289,8 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
         *part,
         F.coalesce(F.sum("_scnt").over(
             sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-         .alias("_offset"),
-        F.sum("_scnt").over(Window.partitionBy(*keys)).alias("_total"),
+         .alias("_sq_offset"),
+        F.sum("_scnt").over(Window.partitionBy(*keys)).alias("_sq_total"),
         F.lag("_last").over(sw).alias("_prev_last"),
         F.lead("_first").over(sw).alias("_next_first"),
         *[F.last(F.col("_tail").getField(f"l_{o}"), ignorenulls=True)
@@ -283,7 +298,13 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
           for o in fills["last"]],
         *[F.first(F.col("_tail").getField(f"f_{o}"), ignorenulls=True)
           .over(sw.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_cf_{o}")
-          for o in fills["first"]])
+          for o in fills["first"]],
+        *[F.sum(F.col("_tail").getField(f"s_{o}"))
+          .over(sw.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_cs_{o}")
+          for o in fills["sum"]],
+        *[F.sum(F.col("_tail").getField(f"g_{o}"))
+          .over(Window.partitionBy(*keys)).alias(f"_ct_{o}")
+          for o in fills["total"]])
 
     # A null-safe condition: a plain equi-join would make the optimizer push
     # "key is not null" into the summary branch, and that branch could then no
@@ -295,8 +316,8 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
         cond = eq if cond is None else cond & eq
     out = (local.join(F.broadcast(summary), on=cond, how="left")
                 .drop(*[f"_sum_{c}" for c in part]))
-    rn = F.col("_rn") + F.coalesce(F.col("_offset"), F.lit(0))
-    size = F.coalesce(F.col("_total"), F.col("_cnt"))
+    rn = F.col("_rn") + F.coalesce(F.col("_sq_offset"), F.lit(0))
+    size = F.coalesce(F.col("_sq_total"), F.col("_cnt"))
     cols: dict[str, Column] = {}
     if number:
         cols[number] = rn
@@ -316,9 +337,18 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
         cols[o] = F.coalesce(F.col(f"_fl_{o}"), F.col(f"_cl_{o}"))
     for o in fills["first"]:
         cols[o] = F.coalesce(F.col(f"_cf_{o}"), F.col(f"_ff_{o}"))
-    helper = ["_rn", "_cnt", "_offset", "_total", "_prev_last", "_next_first",
+    for o in fills["sum"]:
+        carried = F.col(f"_cs_{o}")
+        local_sum = F.col(f"_fs_{o}")
+        cols[o] = F.when(carried.isNull(), local_sum).when(
+            local_sum.isNull(), carried).otherwise(local_sum + carried)
+    for o in fills["total"]:
+        cols[o] = F.coalesce(F.col(f"_ct_{o}"), F.col(f"_gs_{o}"))
+    helper = ["_rn", "_cnt", "_sq_offset", "_sq_total", "_prev_last", "_next_first",
               _HOT, _SLICE,
               *[f"_lag_{o}" for o in previous], *[f"_lead_{o}" for o in following],
               *[f"_{p}_{o}" for o in fills["last"] for p in ("fl", "cl")],
-              *[f"_{p}_{o}" for o in fills["first"] for p in ("ff", "cf")]]
+              *[f"_{p}_{o}" for o in fills["first"] for p in ("ff", "cf")],
+              *[f"_{p}_{o}" for o in fills["sum"] for p in ("fs", "cs")],
+              *[f"_{p}_{o}" for o in fills["total"] for p in ("gs", "ct")]]
     return out.withColumns(cols).drop(*helper)

@@ -80,18 +80,19 @@ def test_sequence_window_plain_path(spark):
     assert got == _expected_sequence(rows)
 
 
-def test_exact_median_odd_even_and_nulls(spark):
+@pytest.mark.parametrize("rows_per_slice", [3, 4_000_000])
+def test_exact_median_odd_even_and_nulls(spark, rows_per_slice):
     rnd = random.Random(3)
     rows = [(g, rnd.choice([None, *range(-3, 40)])) for g in "abcde"
             for _ in range(rnd.randint(1, 60))]
     rows += [("z", None)]
     df = spark.createDataFrame(rows, "g string, x int")
     got = {r["g"]: (r["n"], r["median"]) for r in
-           exact_median(df, ["g"], "x").collect()}
+           exact_median(df, ["g"], "x", rows_per_slice=rows_per_slice).collect()}
     for g in "abcde":
         values = [x for k, x in rows if k == g and x is not None]
         assert got[g] == (len(values), float(statistics.median(values)))
-    overall = exact_median(df, [], "x").first()
+    overall = exact_median(df, [], "x", rows_per_slice=rows_per_slice).first()
     values = [x for _, x in rows if x is not None]
     assert overall["median"] == float(statistics.median(values))
 
@@ -187,12 +188,13 @@ def test_fills_and_blanking(spark):
         _rows(fwd, "k", "seq", "val")
 
 
-def test_ranks_match_sql_semantics(spark):
+@pytest.mark.parametrize("rows_per_slice", [2, 4_000_000])
+def test_ranks_match_sql_semantics(spark, rows_per_slice):
     ages = [30, 21, 45, 45, 70, 19, 30, 30, 88, None]
     df = spark.createDataFrame([(i, a) for i, a in enumerate(ages)], "id int, age int")
     got = {r["id"]: (r["rk"], r["dr"]) for r in
            value_ranks(df, [], "age", descending=True, rank="rk",
-                       dense_rank="dr").collect()}
+                       dense_rank="dr", rows_per_slice=rows_per_slice).collect()}
     present = [a for a in ages if a is not None]
     for i, a in enumerate(ages):
         if a is None:
