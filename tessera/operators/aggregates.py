@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ordered import sequence_window
+from tessera.session import materialize
 
 
 def pivot_sum(df: DataFrame, keys: Sequence[str], category: Column | str,
@@ -61,25 +62,31 @@ def collapse_typed_rows(df: DataFrame, key: str, type_col: Column | str,
         for out, (kind, src) in spec.items()])
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str,
-                 out: str = "median", count_out: str = "n",
-                 rows_per_slice: int = 4_000_000) -> DataFrame:
-    """Exact median of ``value`` per group, ignoring nulls, as a double.
+def value_counts(df: DataFrame, keys: Sequence[str], value: str,
+                 count: str = "_c") -> DataFrame:
+    """Rows reduced to (group, value, count), nulls dropped, saved once.
 
-    The mean of the two middle values for an even count. Rows are first
-    reduced to (group, value, count) by a partial aggregation, so a group
-    holding a third of the rows costs only its number of distinct values.
-    The middle positions are then found by running counts over those values
-    with ``sequence_window``, which also splits a group (or, with no keys,
-    the whole table) whose distinct values would not fit one task.
+    A partial aggregation, then a checkpoint: the table is read both to find
+    large groups and by the running counts, and is far smaller than the rows.
+    """
+    return materialize(df.where(F.col(value).isNotNull())
+                         .groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count)))
+
+
+def median_from_counts(counts: DataFrame, keys: Sequence[str], value: str,
+                       count: str = "_c", out: str = "median", count_out: str = "n",
+                       rows_per_slice: int = 4_000_000) -> DataFrame:
+    """Exact median per group from (group, value, count) rows.
+
+    The middle positions are found by running counts over the values with
+    ``sequence_window``, which also splits a group (or, with no keys, the
+    whole table) whose distinct values would not fit one task.
     """
     v = F.col(value)
-    counts = (df.where(v.isNotNull())
-                .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    ranked = sequence_window(counts, keys, [value], running_sum={"_upto": "_c"},
-                             group_sum={"_total": "_c"}, split_on=value,
+    ranked = sequence_window(counts, keys, [value], running_sum={"_upto": count},
+                             group_sum={"_total": count}, split_on=value,
                              rows_per_slice=rows_per_slice)
-    before = F.col("_upto") - F.col("_c")
+    before = F.col("_upto") - F.col(count)
     lo = F.floor((F.col("_total") + 1) / 2)
     hi = F.ceil((F.col("_total") + 1) / 2)
     covers = lambda p: (before < p) & (p <= F.col("_upto"))
@@ -89,3 +96,17 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str,
         F.max("_total").alias(count_out),
         ((F.max(F.when(covers(lo), v)) + F.max(F.when(covers(hi), v))) / 2.0)
         .cast("double").alias(out))
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str,
+                 out: str = "median", count_out: str = "n",
+                 rows_per_slice: int = 4_000_000) -> DataFrame:
+    """Exact median of ``value`` per group, ignoring nulls, as a double.
+
+    The mean of the two middle values for an even count. Rows are first
+    reduced to (group, value, count), so a group holding a third of the rows
+    costs only its number of distinct values; see ``median_from_counts``.
+    """
+    return median_from_counts(value_counts(df, keys, value), keys, value,
+                              out=out, count_out=count_out,
+                              rows_per_slice=rows_per_slice)

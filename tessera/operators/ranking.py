@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import broadcast_if_small
+from tessera.operators.aggregates import value_counts
 from tessera.operators.ordered import sequence_window
 
 
@@ -25,8 +26,7 @@ def value_ranks(df: DataFrame, keys: Sequence[str], value: str,
     and splits a group with too many distinct values. The ranks are joined
     back to the rows, broadcast when the value table is small.
     """
-    counts = (df.where(F.col(value).isNotNull())
-                .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
+    counts = value_counts(df, keys, value)
     o = F.col(value).desc() if descending else F.col(value).asc()
     ordered = sequence_window(counts, keys, [o], running_sum={"_upto": "_c"},
                               number="_pos", split_on=value,

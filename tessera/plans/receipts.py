@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import normalized_status
-from tessera.operators.aggregates import exact_median, pivot_sum
+from tessera.operators.aggregates import median_from_counts, pivot_sum, value_counts
 from tessera.operators.ordered import sequence_window
 from tessera.operators.rows import first_row, rows_at_min
 from tessera.operators.sequences import find_islands
@@ -301,13 +301,19 @@ FROM (SELECT DISTINCT receipt_id, issued_at FROM receipts)
 
 
 def receipt_price_median(spark: SparkSession, root: str) -> DataFrame:
-    """Exact median amount per shop, plus one row (shop null) over all receipts."""
+    """Exact median amount per shop, plus one row (shop null) over all receipts.
+
+    Both come from one table of (shop, price, count): the overall counts are
+    its sums per price, so the receipts are read and de-duplicated once.
+    """
     receipts = load_distinct(spark, root, "receipts",
                              ["receipt_id", "shop_id", "price"])
-    per_shop = exact_median(receipts, ["shop_id"], "price",
-                            out="median_price", count_out="receipts")
-    overall = (exact_median(receipts, [], "price", out="median_price",
-                            count_out="receipts")
+    counts = value_counts(receipts, ["shop_id"], "price")
+    per_shop = median_from_counts(counts, ["shop_id"], "price",
+                                  out="median_price", count_out="receipts")
+    overall_counts = counts.groupBy("price").agg(F.sum("_c").alias("_c"))
+    overall = (median_from_counts(overall_counts, [], "price", out="median_price",
+                                  count_out="receipts")
                .select(F.lit(None).cast("string").alias("shop_id"),
                        "receipts", "median_price"))
     return per_shop.select("shop_id", "receipts", "median_price").unionByName(overall)
