@@ -121,7 +121,7 @@ def sequence_window(
         stats = base.select(pos.alias("_pos")).agg(
             F.count(F.lit(1)).alias("n"), F.min("_pos").alias("lo"),
             F.max("_pos").alias("hi")).first()
-        if stats["n"] <= rows_per_slice:
+        if stats["n"] <= rows_per_slice or stats["lo"] is None:
             split_on = None
         else:
             base = _slice_whole_table(base, pos, stats, rows_per_slice, max_slices)
@@ -190,7 +190,7 @@ def _slice_hot_groups(df, keys, pos, rows_per_slice, max_hot_keys, max_slices):
                .groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("_n"),
                     F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
-               .where(F.col("_n") > rows_per_slice)
+               .where((F.col("_n") > rows_per_slice) & F.col("_lo").isNotNull())
                .orderBy(F.col("_n").desc(), *[F.col(k).asc() for k in keys])
                .limit(max_hot_keys))
     rows = stats.collect()
