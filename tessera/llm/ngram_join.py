@@ -8,8 +8,8 @@ into fragments: each fragment counts the overlap of its part of both sets on
 its own, and the partial overlaps are summed per pair.
 
 A large group of near copies is not expanded into all pairs: each class is
-compared with the most central class it shares prefix shingles with, and only
-classes that are still in different components are compared with each other.
+compared with a few leaders among those it shares prefix shingles with, and
+only classes that are still in different components are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 ORDER_SLOTS = 1 << 20
 _CHUNKS = 32
 _FRAGMENTS = 4
+_LEADERS = 8
 
 
 def _class_of(grams: np.ndarray) -> int:
@@ -181,32 +182,52 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
                            "most": F.max("class").over(together)})
              .where("least <> most").select("gram", "class", "n").distinct(), "shared")
 
-    # The class with the largest part of its prefix in common with others is
-    # the most central; an edited copy has shingles of its own there.
-    weight = shared.groupBy("class").agg((F.count("*") / F.max("n")).alias("weight"))
-    centre = (shared.join(weight, "class").groupBy("gram")
-                    .agg(F.max(F.struct("weight", "class", "n")).alias("c")))
     near = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))
-    stars = (shared.join(centre, "gram")
-                   .where((F.col("class") != F.col("c.class")) & near(F.col("n"), F.col("c.n")))
-                   .groupBy(F.col("class").alias("b"), F.col("c.class").alias("a"))
-                   .agg(F.count("*").alias("common"))
-                   .groupBy("b").agg(F.max_by("a", F.struct("common", "a")).alias("a"))
-                   .select("a", "b"))
-    links = saved(_linked(texts, classes, saved(stars, "stars"), width, percent), "links")
-
-    # Shingles that still join different components: compare all their pairs.
-    part = components(links).toDF("class", "part")
-    apart = saved(
-        shared.join(part, "class", "left").withColumn("part", F.coalesce("part", "class"))
-              .withColumns({"least": F.min("part").over(together),
-                            "most": F.max("part").over(together)})
-              .where("least <> most").select("gram", "class", "n", "part"), "apart")
-    x, y = apart.toDF("gram", "a", "n_a", "part_a"), apart.toDF("gram", "b", "n_b", "part_b")
-    rest = (x.join(y, "gram").where((F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b"))
-                                    & near(F.col("n_a"), F.col("n_b")))
-             .select("a", "b").distinct())
-    more = _linked(texts, classes, saved(rest, "rest"), width, percent)
+    split = (F.col("part_a") != F.col("part_b")) & near(F.col("n_a"), F.col("n_b"))
+
+    def apart(part: DataFrame) -> DataFrame:
+        """Shared shingles whose classes are not all in one component yet."""
+        return saved(
+            shared.join(part, "class", "left").withColumn("part", F.coalesce("part", "class"))
+                  .withColumns({"least": F.min("part").over(together),
+                                "most": F.max("part").over(together)})
+                  .where("least <> most").select("gram", "class", "n", "part"), "apart")
+
+    def with_leader(rows: DataFrame, leader) -> DataFrame:
+        """Each class beside the leader of each of its shingles."""
+        leaders = rows.groupBy("gram").agg(leader.alias("c")).select(
+            "gram", F.col("c.class").alias("a"), F.col("c.n").alias("n_a"),
+            F.col("c.part").alias("part_a"))
+        return rows.toDF("gram", "b", "n_b", "part_b", *rows.columns[4:]) \
+                   .join(leaders, "gram").where(split)
+
+    # First one comparison a class, with the most central class it meets: the
+    # one whose prefix is shared most (an edited copy has shingles of its own).
+    weight = shared.groupBy("class").agg((F.count("*") / F.max("n")).alias("weight"))
+    rows = shared.withColumn("part", F.col("class")).join(weight, "class") \
+                 .select("gram", "class", "n", "part", "weight")
+    pairs = (with_leader(rows, F.max(F.struct("weight", "class", "n", "part")))
+             .groupBy("a", "b").agg(F.count("*").alias("common"))
+             .groupBy("b").agg(F.max_by("a", F.struct("common", "a")).alias("a")).select("a", "b"))
+    tried = saved(pairs, "pairs")
+    links = saved(_linked(texts, classes, tried, width, percent), "links")
+
+    # Then with a few leaders drawn at random, which joins up groups in which
+    # no class is close to all others.
+    rows = apart(components(links).toDF("class", "part"))
+    draw = F.struct(F.xxhash64("class", F.col("gram") % _LEADERS), "class", "n", "part")
+    pairs = saved(with_leader(rows, F.min(draw))
+                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                  .distinct(), "pairs")
+    links = links.union(saved(_linked(texts, classes, pairs, width, percent), "links"))
+    tried = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(pairs)
+
+    # Last, all pairs that share a shingle and are still in different components.
+    rows = apart(components(links).toDF("class", "part"))
+    x, y = rows.toDF("gram", "a", "n_a", "part_a"), rows.toDF("gram", "b", "n_b", "part_b")
+    pairs = saved(x.join(y, "gram").where(split & (F.col("a") < F.col("b"))).select("a", "b")
+                   .distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+    more = _linked(texts, classes, pairs, width, percent)
     group = components(links.union(more)).toDF("class", "group")
     grouped = classes.join(group, "class", "left").withColumn("group", F.coalesce("group", "class"))
     smallest = grouped.groupBy("group").agg(F.min("holder").alias("component_id"))
