@@ -5,16 +5,117 @@ Every job takes the session and the folder that holds ``<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.llm.licenses import scan_licenses
+from tessera.llm.mixing import mix_sources
+from tessera.llm.near_vectors import near_vectors
 from tessera.llm.ngram_join import ngram_join
+from tessera.llm.packing import pack
+from tessera.llm.personal_data import KINDS, find_personal_data, learn_tagger
+from tessera.llm.quality import quality_scores
+from tessera.llm.repeats import remove_repeats
+from tessera.llm.top_k import top_k
+from tessera.llm.url_filter import filter_urls, page_links
 from tessera.sources.tables import table_path
 
+# Which hosts and sections of sites may be used: (verdict, host, path).
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
 
-def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def tokenizer_json(folder: str | None = None) -> str:
+    """Content of the word tokenizer in ``folder`` (default: ``TOKENIZER_DIR``)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+              encoding="utf-8") as file:
+        return file.read()
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document without passages that occur earlier."""
+    return remove_repeats(read_table(spark, root, "documents"))
+
+
+def _names(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
+def license_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and template passages per document, with labels.
+
+    ``score`` is the largest covered part of a template; a phrase alone gives
+    one half.
+    """
+    found = scan_licenses(read_table(spark, root, "documents"))
+    places, spans = F.col("places"), F.col("spans")
+    cover = F.coalesce(F.array_max(spans["cover"]), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"),
+        F.array_min(places["start"]).alias("first_word"),
+        F.array_max(places["start"]).alias("last_word"),
+        _names(places["label"]).alias("base_labels"),
+        _names(F.concat(places["label"], spans["label"])).alias("labels"),
+        F.least(F.lit(1.0), F.greatest(cover, F.when(F.size(places) > 0, 0.5).otherwise(0.0)))
+         .alias("score"))
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 80% of their five-word shingles."""
-    return ngram_join(_read(spark, root, "documents"))
+    return ngram_join(read_table(spark, root, "documents"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Documents by source, small sources repeated up to twice."""
+    documents = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    return mix_sources(documents).select("doc_id", "source", "mix_pass")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of e-mail and IP addresses, card and phone numbers."""
+    documents = read_table(spark, root, "documents")
+    found = find_personal_data(documents, learn_tagger(documents))
+    base = F.filter("spans", lambda s: s["pattern"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["pattern"] & (s["kind"] == kind)))
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *[count(k).cast("long").alias(f"n_{k}") for k in KINDS],
+                        F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by address, following redirects and canonical links."""
+    pages = read_table(spark, root, "pages")
+    return filter_urls(pages, URL_RULES, page_links(pages))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of at least 0.93."""
+    return near_vectors(read_table(spark, root, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best inner products for every fiftieth vector."""
+    return top_k(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality scores of all documents, learned from labelled good ones."""
+    return quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into training sequences of 2,048 tokens."""
+    return pack(read_table(spark, root, "documents"), tokenizer_json())

@@ -18,6 +18,7 @@ from tessera.llm.storage import saved
 
 _CUTS = 32
 _BLOCK_ROWS = 1024
+_FEW_SOURCES = 100_000  # rows of five numbers that may be broadcast
 
 
 def _exponent(sources: DataFrame, max_passes: float, entropy: float | None) -> float:
@@ -49,43 +50,40 @@ def mix_sources(documents: DataFrame, max_passes: float = 2.0,
     """Repeat documents so that sources approach their tempered weights.
 
     ``documents`` has ``text`` and ``source``; all columns are returned, with
-    ``mix_tokens`` (words, at least 1), ``mix_pass`` (from 1) and ``mix_block``
-    added. The largest source is read once and every other source at least
-    once, so no document is lost; the smallest is read ``max_passes`` times at
-    most, or as often as the ``entropy`` (in nats) of the weights asks for. A
-    null source is a source of its own; repeated rows count as often as they
-    occur; an empty table stays empty.
+    ``mix_pass`` (from 1) added or replaced. Tokens are counted as words, at
+    least one a document. The largest source is read once and every other
+    source at least once, so no document is lost; the smallest is read
+    ``max_passes`` times at most, or as often as the ``entropy`` (in nats) of
+    the weights asks for. A null source is a source of its own; repeated rows
+    count as often as they occur; an empty table stays empty.
     """
     words = F.greatest(F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")), F.lit(1))
-    counted = documents.withColumn("mix_tokens", words.cast("long"))
-    order = F.xxhash64(*documents.columns)
+    counted = documents.select(F.struct(*documents.columns).alias("row"), "source",
+                               words.cast("long").alias("words"))
     # Blocks hold about _BLOCK_ROWS rows of a source, however large it is.
-    sizes = saved(counted.groupBy("source").agg(F.sum("mix_tokens").alias("tokens"),
+    sizes = saved(counted.groupBy("source").agg(F.sum("words").alias("tokens"),
                                                 F.count("*").alias("rows")), "sources")
     exponent = _exponent(sizes, max_passes, entropy)
     most = sizes.agg(F.max("tokens")).first()[0] or 1
     plan = sizes.select(
         F.col("source").alias("of"), "tokens", F.ceil(F.col("rows") / _BLOCK_ROWS).alias("blocks"),
         F.pow(F.lit(float(most)) / F.col("tokens"), F.lit(1 - exponent)).alias("passes"))
-    dealt = (counted.join(F.broadcast(plan) if sizes.count() <= 100_000 else plan,
-                          F.col("source").eqNullSafe(F.col("of")))
-                    .withColumns({"mix_order": order,
-                                  "mix_block": F.pmod(F.shiftrightunsigned(order, 20),
-                                                      F.col("blocks"))}))
-    blocks = saved(dealt.groupBy("of", "mix_block").agg(F.sum("mix_tokens").alias("in_block")),
-                   "blocks")
-    before = Window.partitionBy("of").orderBy("mix_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    starts = blocks.select(F.col("of").alias("of_"), F.col("mix_block").alias("block_"),
+    plan = F.broadcast(plan) if sizes.count() <= _FEW_SOURCES else plan
+    order = F.xxhash64("row")
+    dealt = (counted.join(plan, F.col("source").eqNullSafe(F.col("of")))
+                    .withColumns({"order": order, "block": F.pmod(F.xxhash64(order), F.col("blocks"))}))
+    blocks = saved(dealt.groupBy("of", "block").agg(F.sum("words").alias("in_block")), "blocks")
+    before = Window.partitionBy("of").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(F.col("of").alias("start_of"), F.col("block").alias("start_block"),
                            F.coalesce(F.sum("in_block").over(before), F.lit(0)).alias("begins"))
-    so_far = Window.partitionBy("of", "mix_block").orderBy("mix_order").rowsBetween(
+    so_far = Window.partitionBy("of", "block").orderBy("order").rowsBetween(
         Window.unboundedPreceding, 0)
     whole = F.floor("passes")
     budget = (F.col("passes") - whole) * F.col("tokens")
-    return (dealt.withColumn("within", F.sum("mix_tokens").over(so_far))
-                 .join(starts, F.col("of").eqNullSafe(F.col("of_"))
-                       & (F.col("mix_block") == F.col("block_")))
-                 .withColumn("mix_pass", F.explode(F.sequence(
-                     F.lit(1), (whole + (F.col("begins") + F.col("within") <= budget).cast("int"))
-                     .cast("int"))))
-                 .select(*documents.columns, "mix_tokens", "mix_pass", "mix_block"))
+    times = whole + (F.col("begins") + F.col("within") <= budget).cast("int")
+    return (dealt.withColumn("within", F.sum("words").over(so_far))
+                 .join(starts, F.col("of").eqNullSafe(F.col("start_of"))
+                       & (F.col("block") == F.col("start_block")))
+                 .select("row", F.explode(F.sequence(F.lit(1), times.cast("int"))).alias("pass"))
+                 .select(*[F.col("row")[c].alias(c) for c in documents.columns if c != "mix_pass"],
+                         F.col("pass").alias("mix_pass")))

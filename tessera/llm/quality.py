@@ -138,6 +138,28 @@ def held_out(doc_id):
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def _fit(features: DataFrame, labels: DataFrame, sample_rows: int) -> PositiveUnlabelled | None:
+    known = (labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
+                   .groupBy("doc_id").agg(F.max("quality").alias("quality")))
+    prior = known.agg(F.avg("quality")).first()[0]
+    drawn = F.xxhash64("doc_id", F.lit("draw"))
+
+    def sample(df: DataFrame) -> np.ndarray:
+        found = df.orderBy(drawn).limit(sample_rows).select("features").toArrow()
+        return found.column(0).combine_chunks().flatten().to_numpy().reshape(-1, FEATURES) \
+                    .astype(np.float64)
+
+    positive = sample(features.join(known.where("quality = 1"), "doc_id"))
+    unlabelled = sample(features.where(~held_out(F.col("doc_id"))))
+    return (PositiveUnlabelled(positive, unlabelled, float(prior))
+            if len(positive) and len(unlabelled) else None)
+
+
+def _features(documents: DataFrame) -> DataFrame:
+    return saved(documents.select("doc_id", "text")
+                          .mapInArrow(_featurize, "doc_id long, features array<float>"), "features")
+
+
 def quality_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0.3,
                    sample_rows: int = 20_000) -> DataFrame:
     """Score every document's quality between 0 and 1.
@@ -150,22 +172,25 @@ def quality_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0
     ``predicted`` (1 from ``threshold`` on). Null and empty texts are scored
     like any other. Without a positive label every score is 0.5.
     """
-    rows = saved(documents.select("doc_id", "text")
-                          .mapInArrow(_featurize, "doc_id long, features array<float>"), "features")
-    known = (labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
-                   .groupBy("doc_id").agg(F.max("quality").alias("quality")))
-    prior = known.agg(F.avg("quality")).first()[0]
-    drawn = F.xxhash64("doc_id", F.lit("draw"))
-
-    def sample(df: DataFrame) -> np.ndarray:
-        found = df.orderBy(drawn).limit(sample_rows).select("features").toArrow()
-        return found.column(0).combine_chunks().flatten().to_numpy().reshape(-1, FEATURES) \
-                    .astype(np.float64)
-
-    positive = sample(rows.join(known.where("quality = 1"), "doc_id"))
-    unlabelled = sample(rows.where(~held_out(F.col("doc_id"))))
-    model = (PositiveUnlabelled(positive, unlabelled, float(prior))
-             if len(positive) and len(unlabelled) else None)
+    rows = _features(documents)
+    model = _fit(rows, labels, sample_rows)
     return (rows.mapInArrow(_scores(model), "doc_id long, score double")
                 .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                         (F.col("score") >= threshold).cast("int").alias("predicted")))
+
+
+def keep_good(documents: DataFrame, labels: DataFrame, threshold: float = 0.3,
+              sample_rows: int = 20_000) -> DataFrame:
+    """The rows of ``documents`` that ``quality_scores`` would predict as good."""
+    model = _fit(_features(documents), labels, sample_rows)
+    if model is None:
+        return documents
+    place = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [model.score(text_features(data, offsets).astype(np.float32)) >= threshold
+                    for _, _, data, offsets in text_blocks(batch.column(place))]
+            if good:
+                yield batch.filter(pa.array(np.concatenate(good)))
+    return documents.mapInArrow(run, documents.schema)
