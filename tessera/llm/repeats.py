@@ -59,12 +59,24 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, hashes: SpanHashes):
             anchor[at], grams)
 
 
+def _later_copies(gram, content, doc, tag, start) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by anchor and content; in it, where a content begins and what repeats it."""
+    order = np.lexsort((start, tag, doc, content, gram))
+    gram, content, doc, tag, start = (c[order] for c in (gram, content, doc, tag, start))
+    begins = np.ones(len(order), bool)
+    begins[1:] = (gram[1:] != gram[:-1]) | (content[1:] != content[:-1])
+    first = np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))
+    return order, begins, (doc != doc[first]) | (tag != tag[first]) | (start != start[first])
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(gram, content, doc_id, tag, start) of every piece.
 
     ``content`` identifies the piece's bytes and holds its length and the place
-    of its anchor in the low 12 bits. A text that the task has already sent
-    under a smaller id gives one row instead, with minus its length.
+    of its anchor in the low 12 bits. What surely repeats is settled before the
+    shuffle: ranges covered by later copies of a piece of the same block, and
+    texts that the task has already sent under a smaller id. They give one row
+    each, with minus their length.
     """
     seen: dict[tuple[int, int], int] = {}
     for batch in batches:
@@ -85,13 +97,29 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     copy[i] = True
                 else:
                     seen[key] = own
-            fresh, copies = ~copy[doc], np.flatnonzero(copy)
-            holder = np.concatenate([doc[fresh], copies]) + row
+            copies = np.flatnonzero(copy)
+            fresh = ~copy[doc]
+            doc, start, end, content = doc[fresh], start[fresh], end[fresh], content[fresh]
+            gram = grams[anchor[fresh]].view(np.int64)
+            order, _, later = _later_copies(gram, content, ids[doc + row], tags[doc + row],
+                                            start - offsets[doc])
+            repeats = np.sort(order[later])
+            opens = np.ones(len(repeats), bool)
+            opens[1:] = ((doc[repeats[1:]] != doc[repeats[:-1]])
+                         | (start[repeats[1:]] > end[repeats[:-1]]))
+            opens = np.flatnonzero(opens)
+            from_, to = repeats[opens], repeats[np.append(opens[1:], len(repeats)) - 1] \
+                if len(opens) else repeats
+            sent = np.sort(order[~later])
+            holder = np.concatenate([doc[sent], doc[from_], copies]) + row
+            settled = np.concatenate([end[to] - start[from_], sizes[copies]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([grams[anchor[fresh]].view(np.int64), ids[copies + row]])),
-                 pa.array(np.concatenate([content[fresh], -sizes[copies]])),
+                [pa.array(np.concatenate([gram[sent], mix(start[from_].astype(np.uint64)).view(np.int64),
+                                          ids[copies + row]])),
+                 pa.array(np.concatenate([content[sent], -settled])),
                  pa.array(ids[holder]), pa.array(tags[holder]),
-                 pa.array(np.concatenate([(start - offsets[doc])[fresh], np.zeros(len(copies), np.int64)]))],
+                 pa.array(np.concatenate([(start - offsets[doc])[sent], (start - offsets[doc])[from_],
+                                          np.zeros(len(copies), np.int64)]))],
                 ["gram", "content", "doc_id", "tag", "start"])
 
 
@@ -106,12 +134,10 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     gram, content, doc, tag, start = (
         np.concatenate([b.column(i).to_numpy() for b in table]) for i in range(5))
-    order = np.lexsort((start, tag, doc, content, gram))
+    order, new_content, later = _later_copies(gram, content, doc, tag, start)
     gram, content, doc, tag, start = (c[order] for c in (gram, content, doc, tag, start))
-    new_gram = np.diff(gram, prepend=gram[0] - 1) != 0
-    new_content = new_gram | (np.diff(content, prepend=content[0]) != 0)
-    first = np.maximum.accumulate(np.where(new_content, np.arange(len(gram)), 0))
-    later = (doc != doc[first]) | (tag != tag[first]) | (start != start[first])
+    new_gram = np.ones(len(gram), bool)
+    new_gram[1:] = gram[1:] != gram[:-1]
     later |= content < 0
     group = np.cumsum(new_gram) - 1
     open_ = new_content & (content >= 0) & (np.bincount(group, new_content & (content >= 0))[group] > 1)
