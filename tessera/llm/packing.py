@@ -9,6 +9,7 @@ multiset that comes closest to the capacity.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -40,13 +41,15 @@ class WordIds:
     """
 
     def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.mark = self.tokenizer.token_to_id(_MARK)
         self.clear()
 
     def clear(self) -> None:
         self.places: dict[str, int] = {}
-        self.ids, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
+        self.lengths = self.starts = np.empty(0, np.int64)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in
@@ -64,24 +67,27 @@ class WordIds:
         self.ids = np.concatenate([self.ids, ids[ids != self.mark], *own])
         self.lengths = np.concatenate([self.lengths, np.diff(ends, prepend=-1) - 1,
                                        np.array([len(x) for x in own], np.int64)])
-        for word in plain + odd:
-            self.places[word] = len(self.places)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.places.update(zip(plain + odd, range(len(self.places), len(self.lengths))))
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the offsets of the texts among them."""
+        # The tokenizer ignores case; only its markers in a text must stay as they are.
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():
+            texts = pc.ascii_lower(texts)
         split = pc.ascii_split_whitespace(texts)
-        words = split.flatten()
-        filled = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.places) > _MOST_WORDS:
             self.clear()
-        self._learn([w for w in distinct if w not in self.places])
-        place = np.array([self.places[w] for w in distinct], np.int64)
-        place = place[coded.indices.to_numpy()] if len(words) else place
-        length = np.where(filled, self.lengths[place], 0) if len(words) else place
+        known = list(map(self.places.get, distinct))
+        if None in known:
+            self._learn([w for w, place in zip(distinct, known) if place is None])
+            known = list(map(self.places.get, distinct))
+        place = np.array(known, np.int64)[coded.indices.to_numpy()]
+        length = self.lengths[place]
         before = np.concatenate([[0], np.cumsum(length)])
-        first = (np.cumsum(self.lengths) - self.lengths)[place]
+        first = self.starts[place]
         ids = self.ids[np.repeat(first - before[:-1], length) + np.arange(before[-1])]
         bounds = split.offsets.to_numpy()
         return ids, before[bounds - bounds[0]]
