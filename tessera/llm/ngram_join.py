@@ -214,7 +214,7 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     # Then with a few leaders drawn at random, which joins up groups in which
     # no class is close to all others.
-    rows = apart(components(links).toDF("class", "part"))
+    rows = apart(links.select(F.col("b").alias("class"), F.col("a").alias("part")))
     draw = F.struct(F.xxhash64("class", F.col("gram") % _LEADERS), "class", "n", "part")
     pairs = saved(with_leader(rows, F.min(draw))
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
