@@ -32,7 +32,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def _walk(df: DataFrame, entity: str, node: str, link: str, depth: str,
-          max_depth: int, all_paths: bool) -> DataFrame:
+          all_paths: bool) -> DataFrame:
     """(row, depth) pairs on simple paths from the roots, level by level.
 
     With ``all_paths`` every simple path is followed. Without it, only one
@@ -64,8 +64,6 @@ def _walk(df: DataFrame, entity: str, node: str, link: str, depth: str,
         if nxt.isEmpty():
             break
         level += 1
-        if level > max_depth:
-            raise RuntimeError(f"chain deeper than max_depth={max_depth}")
         found.append(nxt.select(entity, node, link, F.lit(level).alias(depth)))
         frontier = nxt
     result = found[0]
@@ -73,21 +71,21 @@ def _walk(df: DataFrame, entity: str, node: str, link: str, depth: str,
         result = result.unionByName(part)
     return result.distinct()
 def chain_levels(df: DataFrame, entity: str, node: str, link: str,
-                 level: str = "level", max_depth: int = 10_000) -> DataFrame:
+                 level: str = "level") -> DataFrame:
     """Every row reachable from a root, with the smallest level reaching it.
 
     Roots (null ``link``) are level 1. Rows that no root reaches, loops
     included, do not appear.
     """
-    walked = _walk(df, entity, node, link, level, max_depth, all_paths=False)
+    walked = _walk(df, entity, node, link, level, all_paths=False)
     return walked.groupBy(entity, node, link).agg(F.min(level).alias(level))
 
 
 def chain_paths(df: DataFrame, entity: str, node: str, link: str,
-                depth: str = "depth", max_depth: int = 10_000) -> DataFrame:
+                depth: str = "depth") -> DataFrame:
     """Every (row, depth) pair on a simple path starting at a root.
 
     A path never revisits a row already on it, so loops end. A row reached
     by paths of different lengths appears once per distinct length.
     """
-    return _walk(df, entity, node, link, depth, max_depth, all_paths=True)
+    return _walk(df, entity, node, link, depth, all_paths=True)

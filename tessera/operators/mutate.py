@@ -68,18 +68,22 @@ def update_wide(target: DataFrame, source: DataFrame, key: str,
 
 def update_long(target: DataFrame, source_wide: DataFrame, key: str,
                 name_col: str, value_col: str, columns: Sequence[str],
-                default: object = None) -> DataFrame:
+                default: object = None, inside: bool = False) -> DataFrame:
     """Refresh a long (key, name, value) table from a wide one.
 
     Each target value becomes the wide column named by its row; names the
-    wide table does not have, and keys it lacks, give ``default`` (applied
-    outside the lookup). No row is added or removed.
+    wide table does not have, and keys it lacks, give ``default``. With
+    ``inside`` the default is applied inside the lookup: it replaces a missing
+    value, while a key that the wide table lacks gives null. No row is added
+    or removed.
     """
     dtype = target.schema[value_col].dataType
     long = (source_wide.unpivot(key, list(columns), name_col, "_src_value")
                        .select(key, name_col, "_src_value"))
     value = F.col("_src_value")
-    if default is not None:
+    if default is not None and inside:
+        long = long.withColumn("_src_value", F.coalesce(value, F.lit(default)))
+    elif default is not None:
         value = F.coalesce(value, F.lit(default))
     return (target.join(long, on=[key, name_col], how="left")
                   .withColumn(value_col, value.cast(dtype))

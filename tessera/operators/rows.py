@@ -37,10 +37,12 @@ def latest_version(df: DataFrame, keys: Sequence[str],
 def rows_at_min(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rows whose ``value`` equals the minimum of their group; ties all kept.
 
-    ``rank() == 1`` is planned as a WindowGroupLimit too, so the pre-shuffle
-    step already drops every row that cannot tie the group minimum.
+    The minima are combined before their shuffle and joined back, so a group
+    with very many ties is not gathered in one task: Spark can split it.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(value).asc())
-    return (df.where(F.col(value).isNotNull())
-              .withColumn("_rk", F.rank().over(w))
-              .where(F.col("_rk") == 1).drop("_rk"))
+    least = df.groupBy(*[F.col(k).alias(f"_min_{k}") for k in keys]) \
+              .agg(F.min(value).alias("_min"))
+    same = F.col(value) == F.col("_min")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_min_{k}"))
+    return df.join(least, same).select(*df.columns)

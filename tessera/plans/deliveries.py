@@ -134,15 +134,11 @@ GROUP BY o.order_id, o.order_shop, o.order_name, o.order_date
 """
 
 
-def slot_table(receipts: DataFrame) -> DataFrame:
-    """One row per order with day and goods group of receipts 1, 2 and 3."""
-    aggs = []
-    for k in SLOTS:
-        hit = F.col("order_receipt_id") == k
-        aggs += [F.max(F.when(hit, parse_slash_date("delivery_date"))).alias(f"day_{k}"),
-                 F.max(F.when(hit, F.col("item_group"))).alias(f"group_{k}")]
-    return (receipts.where(F.col("order_receipt_id").isin(*SLOTS))
-            .groupBy("order_id").agg(*aggs))
+def _slots_on(receipts: DataFrame, day: str) -> DataFrame:
+    """Receipts 1, 2 and 3 of any order that were delivered on ``day``."""
+    return receipts.where(F.col("order_receipt_id").isin(*SLOTS)
+                          & (parse_slash_date("delivery_date")
+                             == F.lit(dt.date.fromisoformat(day))))
 
 
 # Delivery day and goods group used by the default runs of the slot matches.
@@ -152,12 +148,8 @@ SLOT_DAY, SLOT_GROUP = "2025-01-19", "書籍"
 def order_slot_match_any(spark: SparkSession, root: str, day: str = SLOT_DAY,
                          group: str = SLOT_GROUP) -> DataFrame:
     """Orders where any of slots 1-3 has delivery day ``day`` and group ``group``."""
-    d = F.lit(dt.date.fromisoformat(day))
-    cond = None
-    for k in SLOTS:
-        c = (F.col(f"day_{k}") == d) & (F.col(f"group_{k}") == group)
-        cond = c if cond is None else cond | c
-    return slot_table(_receipts(spark, root)).where(cond).select("order_id")
+    return (_slots_on(_receipts(spark, root), day)
+            .where(F.col("item_group") == group).select("order_id").distinct())
 
 
 _SLOTS = r"""
@@ -176,15 +168,9 @@ SELECT DISTINCT order_id FROM r WHERE d = DATE '2025-01-19' AND item_group = '
 def order_slot_match_first(spark: SparkSession, root: str, day: str = SLOT_DAY,
                            group: str = SLOT_GROUP) -> DataFrame:
     """Orders whose lowest slot delivered on ``day`` carries group ``group``."""
-    d = F.lit(dt.date.fromisoformat(day))
-    first_group = None
-    for k in reversed(SLOTS):
-        hit = F.col(f"day_{k}") == d
-        g = F.col(f"group_{k}")
-        first_group = F.when(hit, g) if first_group is None else \
-            F.when(hit, g).otherwise(first_group)
-    return (slot_table(_receipts(spark, root))
-            .where(first_group == group).select("order_id"))
+    return (_slots_on(_receipts(spark, root), day).groupBy("order_id")
+            .agg(F.min(F.struct("order_receipt_id", "item_group")).alias("first"))
+            .where(F.col("first.item_group") == group).select("order_id"))
 
 
 ORDER_SLOT_MATCH_FIRST_SQL = _SLOTS + """

@@ -328,14 +328,14 @@ SELECT NULL, count(*), CAST(median(price) AS DOUBLE) FROM r
 """
 
 
-def shop_distinct_customers_approx(spark: SparkSession, root: str,
-                                   relative_error: float = 0.01) -> DataFrame:
-    """Distinct customers per shop by HyperLogLog++, well inside 5% error.
+def shop_distinct_customers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers per shop, as an estimate that is never off.
 
-    Repeated rows do not change a distinct count, so no de-duplication.
+    Most shops have few customers, so counting them exactly moves less than a
+    sketch per shop would.
     """
     return (_receipts(spark, root).groupBy("shop_id")
-            .agg(F.approx_count_distinct("cust_id", relative_error)
+            .agg(F.count_distinct("cust_id")
                  .cast("double").alias("customers_est")))
 
 

@@ -189,7 +189,7 @@ def constraint_violations(spark: SparkSession, root: str,
     quarantine = residents.join(
         saved.groupBy("resident_id").agg(
             F.sort_array(F.collect_set("rule")).alias("rules")),
-        on="resident_id", how="left_semi")
+        on="resident_id")
     write_version(quarantine, f"{out_dir}/quarantine_residents")
     dup = saved.where(F.col("rule") == "duplicate_key").limit(1).count()
     if dup:
@@ -361,7 +361,8 @@ def resident_pcode_merge(spark: SparkSession, root: str,
 
     Residents with several current codes are rejected: they are listed in a
     side table and keep their stored code. The updated residents are written
-    as a new table version under ``out_dir`` and read back.
+    as a new table version under ``out_dir``; the result also tells which rows
+    changed.
     """
     residents = load(spark, root, "residents")
     codes = current_codes(load(spark, root, "address_moves"))
@@ -375,7 +376,8 @@ def resident_pcode_merge(spark: SparkSession, root: str,
                   f"{out_dir}/rejected_residents")
     merged = merge_update(residents, single, "resident_id", {"pcode": "pcode"},
                           changed="changed")
-    return spark.read.parquet(write_version(merged, f"{out_dir}/residents"))
+    write_version(merged.drop("changed"), f"{out_dir}/residents")
+    return merged
 
 
 RESIDENT_PCODE_MERGE_SQL = """

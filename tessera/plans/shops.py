@@ -207,8 +207,15 @@ def shops_right_reservations(spark: SparkSession, root: str) -> DataFrame:
     """Every shop with each of its current reservations; shops without any once."""
     current = _current(spark, root).select("shop_id", "reserve_id", "status")
     shops = load(spark, root, "shops").select("shop_id", "shop_name")
-    return (current.join(shops, "shop_id", "right")
-            .select(shops["shop_id"], "shop_name", "reserve_id", "status"))
+    # An inner join lets Spark split a shop with very many reservations, which
+    # a right join does not; the shops without any are added.
+    booked = current.select("shop_id").distinct()
+    empty = shops.join(booked, "shop_id", "left_anti").select(
+        "shop_id", "shop_name", *[F.lit(None).cast(current.schema[c].dataType).alias(c)
+                                  for c in ("reserve_id", "status")])
+    return (current.join(shops, "shop_id")
+            .select("shop_id", "shop_name", "reserve_id", "status")
+            .unionByName(empty))
 
 
 SHOPS_RIGHT_RESERVATIONS_SQL = _CURRENT + """
@@ -221,7 +228,7 @@ def shops_with_large_parties(spark: SparkSession, root: str,
                              min_party: int = 8) -> DataFrame:
     """Shops with any current reservation of at least ``min_party`` people."""
     large = _current(spark, root).where(F.col("party_size") >= min_party) \
-        .select("shop_id")
+        .select("shop_id").distinct()
     return (load(spark, root, "shops").select("shop_id", "shop_name")
             .join(large, "shop_id", "left_semi"))
 
@@ -254,11 +261,12 @@ FROM cur
 def delete_cancelled(spark: SparkSession, root: str, out_dir: str | None = None
                      ) -> DataFrame:
     """Current reservations minus the cancelled ones, as a new table version."""
-    current = _current(spark, root).select("reserve_id", "shop_id",
-                                           "reserve_date", "status")
-    remaining = delete_where(current, normalized_status("status") == CANCELLED)
+    remaining = delete_where(_current(spark, root),
+                             normalized_status("status") == CANCELLED)
     out_dir = out_dir or new_run_dir(spark, "delete_cancelled")
-    return spark.read.parquet(write_version(remaining, f"{out_dir}/reservations"))
+    path = write_version(remaining, f"{out_dir}/reservations")
+    return (spark.read.schema(SCHEMAS["reservations"]).parquet(path)
+            .select("reserve_id", "shop_id", "reserve_date", "status"))
 
 
 DELETE_CANCELLED_SQL = _CURRENT + """
@@ -267,6 +275,26 @@ WHERE status IS NULL OR lower(trim(status)) <> 'cancelled'
 """
 
 
+def reservation_no_show_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per shop and month of the visit, the share of guests who did not come."""
+    status = normalized_status("status")
+    finished = (_current(spark, root).withColumn("status", status)
+                .where(F.col("status").isin("seated", "no_show")))
+    missed = F.count_if(F.col("status") == "no_show")
+    return (finished.groupBy("shop_id", F.trunc("reserve_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("finished"), missed.alias("no_shows"),
+                 (missed / F.count(F.lit(1))).alias("no_show_rate")))
+
+
+RESERVATION_NO_SHOW_RATE_SQL = _CURRENT + """
+SELECT shop_id, CAST(date_trunc('month', reserve_date) AS DATE) AS month,
+       count(*) AS finished, count(*) FILTER (WHERE s = 'no_show') AS no_shows,
+       count(*) FILTER (WHERE s = 'no_show') / count(*) AS no_show_rate
+FROM (SELECT *, lower(trim(status)) AS s FROM cur)
+WHERE s IN ('seated', 'no_show') GROUP BY 1, 2
+"""
+
+
 def upsert_reservations(spark: SparkSession, batch: DataFrame, table_dir: str
                         ) -> str:
     """Merge a batch of the reservation feed into the current-state table.

@@ -15,7 +15,8 @@ from tessera.functions.dates import WEEKDAYS, weekday_label
 from tessera.operators.aggregates import pivot_sum
 from tessera.operators.mutate import update_long, update_wide
 from tessera.operators.sequences import find_gaps, find_islands
-from tessera.sources.tables import load, load_distinct
+from tessera.functions.text import strip_white
+from tessera.sources.tables import load, load_distinct, table_path
 
 # Value a freshly built weekday table holds before it is refreshed.
 STALE = -1
@@ -126,6 +127,50 @@ WEEKDAY_LONG_UPDATE_DEFAULT_SQL = _LONG + \
     "SELECT shop_id, weekday, coalesce(value, 0) AS value FROM val"
 
 
+def weekday_long_update_inner_default(spark: SparkSession, root: str) -> DataFrame:
+    """As the long refresh from the visit sheets: 0 for a missing weekday, null
+    for a shop without any sheet."""
+    target = stale_long_table(load(spark, root, "shops"))
+    sheets = spark.read.parquet(table_path(root, "visit_sheets")).distinct()
+    return update_long(target, weekday_source(sheets), "shop_id", "weekday", "value",
+                       WEEKDAYS, default=0, inside=True)
+
+
+WEEKDAY_LONG_UPDATE_INNER_DEFAULT_SQL = \
+    _LONG.replace("daily_visits", "visit_sheets") + """
+SELECT val.shop_id, weekday,
+       CASE WHEN src.shop_id IS NOT NULL THEN coalesce(value, 0) END AS value
+FROM val LEFT JOIN src ON src.shop_id = val.shop_id
+"""
+
+
+def visit_weekday_label_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the visit tables whose typed weekday is not that of their date."""
+    days = [d.capitalize() for d in WEEKDAYS]
+    right = F.element_at(F.array(*map(F.lit, days)), F.weekday("record_date") + 1)
+    typed = F.lower(strip_white("dow"))
+    typed = F.when(typed == "thr", "thu").otherwise(typed)
+    found = None
+    for name in ("daily_visits", "visit_sheets"):
+        rows = (spark.read.parquet(table_path(root, name)).distinct()
+                .where((typed != "") & (typed != F.lower(right)))
+                .select(F.lit(name).alias("source"), "shop_id", "record_date", "dow",
+                        right.alias("calendar_dow")))
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+VISIT_WEEKDAY_LABEL_CHECK_SQL = r"""
+WITH v AS (SELECT DISTINCT 'daily_visits' AS source, * FROM daily_visits
+           UNION ALL SELECT DISTINCT 'visit_sheets', * FROM visit_sheets),
+t AS (SELECT *, lower(regexp_replace(dow, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS typed,
+             ['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'][isodow(record_date)]
+               AS calendar_dow FROM v)
+SELECT source, shop_id, record_date, dow, calendar_dow FROM t
+WHERE typed <> '' AND replace(typed, 'thr', 'thu') <> lower(calendar_dow)
+"""
+
+
 def visit_day_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of days missing between each shop's reported days."""
     return find_gaps(load(spark, root, "daily_visits"), ["shop_id"], "record_date")

@@ -1,25 +1,26 @@
 """Receipts arriving as a stream: a de-duplicated table and daily shop totals.
 
-Files of the landing folder are read in arrival order (``loaded_at``). Rows
-may be repeated, and arrive up to ``MAX_DELAY`` after issue. Because the
-feed is in arrival order, a row is never older than the watermark on
-``issued_at`` minus that delay, so the watermark bounds the operator state
-without ever dropping a row that still counts.
+Receipts may be repeated and may arrive in any order, however late. The stored
+table itself says which ones are known: each batch looks up only the issue
+days that it touches, so no watermark is needed and nothing is ever dropped. Rows
+carry the number of their batch. A batch that is replayed after a failure
+compares itself with earlier batches only and so adds the same rows under the
+same number, which readers count once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.sources.tables import SCHEMAS
-from tessera.streaming.changelog import (append_batch, current_state,
-                                         wall_clock_instant, wall_clock_value)
+from tessera.streaming.changelog import BATCH
 
-# Longest delay between issue and arrival, plus a day of margin.
-MAX_DELAY = "31 days"
-EVENT = "_issued_event"
+_DAY = "issue_day"
+_STORED = f"{_DAY} date, {BATCH} bigint"
 
 
 def receipts_stream(spark: SparkSession, landing_dir: str,
@@ -31,65 +32,73 @@ def receipts_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir)
 
 
-def distinct_receipts(stream: DataFrame) -> DataFrame:
-    """Each receipt_id once, however often and however late it arrives.
+def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["receipts"])
+    return spark.read.schema(f"{columns}, {_STORED}").parquet(table_dir)
 
-    Repeats are identical rows, so they share ``issued_at``; state for an id
-    is dropped once the watermark has passed its issue time plus the delay.
-    """
-    tz = stream.sparkSession.conf.get("spark.sql.session.timeZone")
-    return (stream.withColumn(EVENT, wall_clock_instant("issued_at", tz))
-                  .withWatermark(EVENT, MAX_DELAY)
-                  .dropDuplicatesWithinWatermark(["receipt_id"]))
 
+def _prepare(spark: SparkSession, table_dir: str) -> None:
+    """Make sure the table's folder exists before the first batch reads it."""
+    spark.createDataFrame([], SCHEMAS["receipts"]).write.mode("append").parquet(table_dir)
 
-def start_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Append distinct receipts to a Parquet table with the file sink.
 
-    The file sink commits each batch's files in its own log, and the
-    checkpoint holds offsets and de-duplication state, so a restart resumes
-    where the last committed batch ended.
-    """
-    writer = (distinct_receipts(stream).drop(EVENT).writeStream.format("parquet")
-              .option("path", table_dir)
-              .option("checkpointLocation", checkpoint_dir)
-              .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def _add_new(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Append the receipts of ``batch`` that no earlier batch has stored."""
+    rows = (batch.dropDuplicates(["receipt_id"])
+                 .withColumn(_DAY, F.to_date("issued_at")))
+    days = [r[0] for r in rows.select(_DAY).distinct().collect()]  # at most the calendar
+    known = _stored(batch.sparkSession, table_dir).where(
+        (F.col(_DAY).isin([d for d in days if d]) | F.col(_DAY).isNull())
+        & (F.col(BATCH) < batch_id))
+    (rows.join(known.select("receipt_id"), "receipt_id", "left_anti")
+         .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy(_DAY, BATCH).parquet(table_dir))
 
 
-def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested receipts, as committed by the file sink."""
-    return spark.read.schema(SCHEMAS["receipts"]).parquet(table_dir)
+def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str,
+           available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def daily_shop_totals(stream: DataFrame) -> DataFrame:
-    """Running receipts and amount per shop and issue day of distinct receipts."""
-    tz = stream.sparkSession.conf.get("spark.sql.session.timeZone")
-    return (distinct_receipts(stream)
-            .groupBy("shop_id", F.window(EVENT, "1 day").alias("_day"))
-            .agg(F.count(F.lit(1)).alias("receipts"),
-                 F.sum("price").cast("bigint").alias("total_price"))
-            .select("shop_id",
-                    F.to_date(wall_clock_value(F.col("_day.start"), tz)).alias("day"),
-                    "receipts", "total_price"))
+def start_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Append each receipt once to a Parquet table partitioned by issue day."""
+    _prepare(stream.sparkSession, table_dir)
+    return _start(stream, lambda batch, number: _add_new(batch, number, table_dir),
+                  checkpoint_dir, available_now)
+
+
+def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ingested receipts, each once."""
+    return (_stored(spark, table_dir).dropDuplicates(["receipt_id"])
+            .select(*SCHEMAS["receipts"].fieldNames()))
 
 
 def start_shop_totals(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Keep the totals table current as receipts arrive (update mode)."""
-    writer = (daily_shop_totals(stream).writeStream.outputMode("update")
-              .foreachBatch(append_batch(table_dir))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Log what each batch adds to every shop and issue day."""
+    receipts, totals = f"{table_dir}/receipts", f"{table_dir}/totals"
+    _prepare(stream.sparkSession, receipts)
+
+    def write(batch: DataFrame, number: int) -> None:
+        _add_new(batch, number, receipts)
+        added = (_stored(batch.sparkSession, receipts).where(F.col(BATCH) == number)
+                 .dropDuplicates(["receipt_id"]))
+        (added.groupBy("shop_id", F.col(_DAY).alias("day"), BATCH)
+              .agg(F.count(F.lit(1)).alias("receipts"),
+                   F.sum("price").cast("bigint").alias("total_price"))
+              .write.mode("append").parquet(totals))
+
+    return _start(stream, write, checkpoint_dir, available_now)
 
 
 def read_shop_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current per-shop daily totals."""
-    return current_state(spark, table_dir, ["shop_id", "day"]).select(
-        "shop_id", "day", "receipts", "total_price")
+    """Current per-shop daily totals: the sum of what all batches added."""
+    return (spark.read.parquet(f"{table_dir}/totals").distinct()
+            .groupBy("shop_id", "day")
+            .agg(F.sum("receipts").alias("receipts"),
+                 F.sum("total_price").alias("total_price")))
 
 
 def ingest_receipts(spark: SparkSession, landing_dir: str, out_dir: str,

@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 
 def duck_for(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SCHEMAS:
+    for name in [*SCHEMAS, "visit_sheets"]:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

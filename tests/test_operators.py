@@ -331,10 +331,8 @@ def test_sequence_window_fills_match_brute_force(spark, rows_per_slice):
     assert got == want
 
 
-def test_chain_walk_refuses_runaway_depth(spark):
-    # A made-up chain of six rows, walked with a depth limit of three.
+def test_chain_walk_follows_a_chain_to_its_end(spark):
     rows = [("A", str(i), str(i - 1) if i else None) for i in range(6)]
     df = spark.createDataFrame(rows, "who string, pcode string, new_pcode string")
-    with pytest.raises(RuntimeError, match="max_depth"):
-        chain_levels(df, "who", "pcode", "new_pcode", max_depth=3)
-    assert chain_levels(df, "who", "pcode", "new_pcode").count() == 6
+    assert sorted(r["level"] for r in chain_levels(df, "who", "pcode", "new_pcode").collect()) \
+        == [1, 2, 3, 4, 5, 6]

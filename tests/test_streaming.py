@@ -72,6 +72,22 @@ def test_receipt_streams_survive_restart(spark, session_zone):
                           ("s3", (T0 + dt.timedelta(days=21)).date()): (1, 1)}
 
 
+def test_late_and_future_receipts_are_kept(spark):
+    """One receipt 42 days late, and one dated years ahead before ordinary ones."""
+    files = [[_receipt(1, "s1", 5, 60 * 24, 60 * 24)],
+             [_receipt(2, "s1", 7, 18 * 24, 60 * 24), _receipt(3, "s2", 1, 9000 * 24, 60 * 24)],
+             [_receipt(4, "s1", 9, 61 * 24, 61 * 24), _receipt(3, "s2", 1, 9000 * 24, 60 * 24)]]
+    base = new_run_dir(spark, "stream-late")
+    for i, rows in enumerate(files):  # a restart before every file
+        _write_files(spark, f"{base}/in", [rows], SCHEMAS["receipts"], start=i)
+        _run_receipts(spark, f"{base}/in", f"{base}/out")
+    kept = sr.read_ingested(spark, f"{base}/out/receipts").collect()
+    assert sorted(r["receipt_id"] for r in kept) == [1, 2, 3, 4]
+    totals = sr.read_shop_totals(spark, f"{base}/out/totals").collect()
+    assert sum(r["receipts"] for r in totals) == 4
+    assert sum(r["total_price"] for r in totals) == 22
+
+
 def _booking(rid, shop, booked_h, loaded_h, status="booked"):
     return (rid, shop, "n", 2, T0.date(), status, None,
             T0 + dt.timedelta(hours=booked_h), T0 + dt.timedelta(hours=loaded_h))
