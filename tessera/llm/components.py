@@ -12,10 +12,10 @@ def components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node on an edge of ``edges`` (columns a, b).
 
     ``component`` is the smallest node it can reach. Each round every node
-    moves onto its neighbour (or itself) that comes first in a random order
-    drawn anew for the round, and the edges move along. This shrinks any
-    graph, long chains included, by a constant factor a round on average; a
-    star collapses in one or two. Only minima per node are aggregated, so a
+    moves onto the node at most two steps away that comes first in a random
+    order drawn anew for the round, and the edges move along. A star collapses
+    in one round, and any graph, long chains included, shrinks by a constant
+    factor a round on average. Only minima per node are aggregated, so a
     node with very many edges is combined before the shuffle. Edges with a
     null end or equal ends are ignored; an empty list gives an empty result.
     """
@@ -29,10 +29,11 @@ def components(edges: DataFrame) -> DataFrame:
         turn = F.lit(len(moves))
         rank = lambda c: F.struct(F.xxhash64(F.col(c), turn).alias("h"), F.col(c).alias("id"))
         ways = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = ways.groupBy("a").agg(F.min(rank("b")).alias("best")) \
+                      .select(F.col("a").alias("b"), F.least("best", rank("a")).alias("best"))
         move = saved(
-            ways.groupBy("a").agg(F.min(rank("b")).alias("best"))
-                .select(F.col("a").alias("node"),
-                        F.least(F.col("best"), rank("a"))["id"].alias("to")), "moves")
+            ways.join(nearest, "b").groupBy("a").agg(F.min("best").alias("best"))
+                .select(F.col("a").alias("node"), F.col("best.id").alias("to")), "moves")
         moves.append(move)
         edges = (edges.join(move.toDF("a", "to_a"), "a").join(move.toDF("b", "to_b"), "b")
                       .where("to_a <> to_b")

@@ -37,6 +37,7 @@ ORDER_SLOTS = 1 << 20
 _CHUNKS = 32
 _FRAGMENTS = 4
 _LEADERS = 8
+_SIGNATURE = ["doc_id", "text_key", "class", "n_shingles", "chunk", "counts"]
 
 
 def _class_of(grams: np.ndarray) -> int:
@@ -51,7 +52,7 @@ def _signatures(width: int):
         counts = np.zeros(ORDER_SLOTS, np.int64)
         for batch in batches:
             ids, sizes, classes = batch.column(0), [], []
-            for _, _, data, offsets in text_blocks(batch.column(1)):
+            for _, _, data, offsets in text_blocks(batch.column(2)):
                 sets = list(shingle_sets(data, offsets, IS_WORD, width))
                 sizes += [len(s) for s in sets]
                 classes += [_class_of(s) if len(s) else None for s in sets]
@@ -60,14 +61,13 @@ def _signatures(width: int):
                                       minlength=ORDER_SLOTS)
             none = pa.nulls(len(ids))
             yield pa.RecordBatch.from_arrays(
-                [ids.cast(pa.int64()), pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()),
-                 none.cast(pa.int32()), none.cast(pa.binary())],
-                ["doc_id", "class", "n_shingles", "chunk", "counts"])
+                [ids, batch.column(1), pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()),
+                 none.cast(pa.int32()), none.cast(pa.binary())], _SIGNATURE)
         parts = [zlib.compress(c.tobytes(), 1) for c in np.split(counts, _CHUNKS)]
         none = pa.nulls(_CHUNKS, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(range(_CHUNKS), pa.int32()), pa.array(parts, pa.binary())],
-            ["doc_id", "class", "n_shingles", "chunk", "counts"])
+            [none, none, none, none, pa.array(range(_CHUNKS), pa.int32()),
+             pa.array(parts, pa.binary())], _SIGNATURE)
     return run
 
 
@@ -126,24 +126,17 @@ def _segments(width: int):
     return run
 
 
-def _linked(texts: DataFrame, classes: DataFrame, pairs: DataFrame, width: int,
-            percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose whole sets are similar enough."""
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("class")
-    holders = classes.join(wanted, "class").select("class", F.col("holder").alias("doc_id"))
-    segments = saved(
-        holders.join(texts, "doc_id").dropDuplicates(["class"]).select("class", "text")
-               .mapInArrow(_segments(width), "class long, fragment int, grams array<long>"),
-        "segments")
+def _linked(segments: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` whose classes a and b have whole sets similar enough."""
     size = classes.select("class", "n")
     overlap = (pairs.join(segments.toDF("a", "fragment", "grams_a"), "a")
                     .join(segments.toDF("b", "fragment", "grams_b"), ["b", "fragment"])
-                    .groupBy("a", "b")
+                    .groupBy(*pairs.columns)
                     .agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("both")))
     return (overlap.join(size.toDF("a", "n_a"), "a").join(size.toDF("b", "n_b"), "b")
                    .where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b")
                                                             - F.col("both")))
-                   .select("a", "b"))
+                   .select(*pairs.columns))
 
 
 def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -159,10 +152,11 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     one unless all of the group are null.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
+                             F.xxhash64("text").alias("text_key"), "text")
     found = saved(texts.mapInArrow(
-        _signatures(width), "doc_id long, class long, n_shingles long, chunk int, counts binary"),
-        "signatures")
+        _signatures(width), "doc_id long, text_key long, class long, n_shingles long, "
+                            "chunk int, counts binary"), "signatures")
     order = np.zeros(ORDER_SLOTS, np.int64)
     for row in (found.where("chunk is not null").select("chunk", "counts").groupBy("chunk")
                      .applyInPandas(_add_counts, "chunk int, counts binary").toLocalIterator()):
@@ -170,9 +164,10 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
         order[row["chunk"] * step:(row["chunk"] + 1) * step] = np.frombuffer(row["counts"], np.int64)
     order = spark.sparkContext.broadcast(np.minimum(order, 2**31 - 1).astype(np.int32))
 
-    signatures = found.where("chunk is null").select("doc_id", "class", "n_shingles")
+    signatures = found.where("chunk is null").drop("chunk", "counts")
     classes = saved(signatures.where("class is not null").groupBy("class")
-                              .agg(F.min("doc_id").alias("holder"), F.max("n_shingles").alias("n")),
+                              .agg(F.min("doc_id").alias("holder"), F.max("n_shingles").alias("n"),
+                                   F.min(F.struct("text_key", "doc_id")).alias("text")),
                     "classes")
     together = Window.partitionBy("gram")
     shared = saved(
@@ -182,6 +177,17 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
                            "most": F.max("class").over(together)})
              .where("least <> most").select("gram", "class", "n").distinct(), "shared")
 
+    # The sets of all classes that may link, cut once for every comparison. Ids
+    # may repeat or be null, so a class finds its text by the text's hash too.
+    wanted = classes.join(shared.select("class").distinct(), "class") \
+                    .select("class", F.col("text.text_key").alias("key"),
+                            F.col("text.doc_id").alias("id"))
+    segments = saved(
+        texts.join(wanted, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
+             .dropDuplicates(["class"]).select("class", "text")
+             .mapInArrow(_segments(width), "class long, fragment int, grams array<long>"),
+        "segments")
+
     near = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))
     split = (F.col("part_a") != F.col("part_b")) & near(F.col("n_a"), F.col("n_b"))
 
@@ -210,7 +216,7 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
              .groupBy("a", "b").agg(F.count("*").alias("common"))
              .groupBy("b").agg(F.max_by("a", F.struct("common", "a")).alias("a")).select("a", "b"))
     tried = saved(pairs, "pairs")
-    links = saved(_linked(texts, classes, tried, width, percent), "links")
+    links = saved(_linked(segments, classes, tried, percent), "links")
 
     # Then with a few leaders drawn at random, which joins up groups in which
     # no class is close to all others.
@@ -219,17 +225,23 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     pairs = saved(with_leader(rows, F.min(draw))
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                   .distinct(), "pairs")
-    links = links.union(saved(_linked(texts, classes, pairs, width, percent), "links"))
+    links = links.union(saved(_linked(segments, classes, pairs, percent), "links"))
     tried = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(pairs)
 
     # Last, all pairs that share a shingle and are still in different components.
-    rows = apart(components(links).toDF("class", "part"))
+    parts = saved(components(links).toDF("class", "part"), "parts")
+    rows = apart(parts)
     x, y = rows.toDF("gram", "a", "n_a", "part_a"), rows.toDF("gram", "b", "n_b", "part_b")
-    pairs = saved(x.join(y, "gram").where(split & (F.col("a") < F.col("b"))).select("a", "b")
-                   .distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-    more = _linked(texts, classes, pairs, width, percent)
-    group = components(links.union(more)).toDF("class", "group")
-    grouped = classes.join(group, "class", "left").withColumn("group", F.coalesce("group", "class"))
+    pairs = saved(x.join(y, "gram").where(split & (F.col("a") < F.col("b")))
+                   .select("a", "b", "part_a", "part_b").distinct()
+                   .join(tried, ["a", "b"], "left_anti"), "pairs")
+    # Only whole components are left to join up, not their members.
+    more = _linked(segments, classes, pairs, percent)
+    group = components(more.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    grouped = (classes.join(parts, "class", "left")
+                      .withColumn("part", F.coalesce("part", "class"))
+                      .join(group.toDF("part", "group"), "part", "left")
+                      .withColumn("group", F.coalesce("group", "part")))
     smallest = grouped.groupBy("group").agg(F.min("holder").alias("component_id"))
     named = grouped.join(smallest, "group").select("class", "component_id")
     return (signatures.join(named, "class", "left")
