@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,8 @@ IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 # this many slots by hash. Fixed at any input size: 4 MB, sent to every task.
 ORDER_SLOTS = 1 << 20
 _CHUNKS = 32
-_FRAGMENTS = 4
+_FRAGMENTS = 2
+_FRAGMENT_COLUMNS = [f"fragment_{i}" for i in range(_FRAGMENTS)]
 _LEADERS = 8
 _SIGNATURE = ["doc_id", "text_key", "class", "n_shingles", "chunk", "counts"]
 
@@ -106,37 +108,39 @@ def _prefixes(width: int, percent: int, order):
 
 
 def _segments(width: int):
-    """Each set cut into the fragments of the global order."""
+    """Each set cut into the fragments of the global order, a column for each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column(1)):
-                classes = np.repeat(batch.column(0)[first:end].to_numpy(zero_copy_only=False),
-                                    _FRAGMENTS)
-                parts = []
-                for s in shingle_sets(data, offsets, IS_WORD, width):
-                    where = s % np.uint64(_FRAGMENTS)
-                    parts += [s[where == f].view(np.int64) for f in range(_FRAGMENTS)]
-                bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(classes), pa.array(np.tile(np.arange(_FRAGMENTS, dtype=np.int32),
-                                                         end - first)),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
-                                              pa.array(np.concatenate(parts)))],
-                    ["class", "fragment", "grams"])
+                sets = list(shingle_sets(data, offsets, IS_WORD, width))
+                columns = [batch.column(0)[first:end]]
+                for f in range(_FRAGMENTS):
+                    parts = [s[s % np.uint64(_FRAGMENTS) == f].view(np.int64) for s in sets]
+                    bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+                    columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
+                                                            pa.array(np.concatenate(parts))))
+                yield pa.RecordBatch.from_arrays(columns, ["class", *_FRAGMENT_COLUMNS])
     return run
 
 
 def _linked(segments: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` whose classes a and b have whole sets similar enough."""
+    """The rows of ``pairs`` whose classes a and b have whole sets similar enough.
+
+    Fragments are compared one after the other, so that only one of them is in
+    the shuffle at a time.
+    """
+    overlaps = []
+    for name in _FRAGMENT_COLUMNS:
+        part = segments.select("class", name)
+        overlaps.append(saved(
+            pairs.join(part.toDF("a", "grams_a"), "a").join(part.toDF("b", "grams_b"), "b")
+                 .select(*pairs.columns,
+                         F.size(F.array_intersect("grams_a", "grams_b")).alias("both")), "overlaps"))
     size = classes.select("class", "n")
-    overlap = (pairs.join(segments.toDF("a", "fragment", "grams_a"), "a")
-                    .join(segments.toDF("b", "fragment", "grams_b"), ["b", "fragment"])
-                    .groupBy(*pairs.columns)
-                    .agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("both")))
-    return (overlap.join(size.toDF("a", "n_a"), "a").join(size.toDF("b", "n_b"), "b")
-                   .where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b")
-                                                            - F.col("both")))
-                   .select(*pairs.columns))
+    return (reduce(DataFrame.union, overlaps).groupBy(*pairs.columns).agg(F.sum("both").alias("both"))
+            .join(size.toDF("a", "n_a"), "a").join(size.toDF("b", "n_b"), "b")
+            .where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both")))
+            .select(*pairs.columns))
 
 
 def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -185,7 +189,8 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     segments = saved(
         texts.join(wanted, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
              .dropDuplicates(["class"]).select("class", "text")
-             .mapInArrow(_segments(width), "class long, fragment int, grams array<long>"),
+             .mapInArrow(_segments(width), ", ".join(
+                 ["class long", *[f"{c} array<long>" for c in _FRAGMENT_COLUMNS]])),
         "segments")
 
     near = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))

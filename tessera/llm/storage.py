@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame
 
 from tessera.session import new_run_dir
 
+# Shuffle files of a finished query go at once, not when the session next
+# collects garbage.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
     This cuts the lineage: the rows survive lost executors and later steps do
-    not compute them again.
+    not compute them again. The shuffle files of the write are of no more use
+    and are given up, so disk use follows the largest step, not their sum.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, f"llm-{label}")
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -87,6 +87,15 @@ def test_similar_documents_match_all_pairs(documents, nothing):
     assert ngram_join(nothing).count() == 0
 
 
+def test_similar_documents_with_repeated_and_null_ids(spark):
+    base = [f"w{i}" for i in range(60)]
+    rows = [(7, " ".join(base)), (7, "quite another text with words of its own"), (None, " ".join(base[::-1])),
+            (3, " ".join(base + ["more"])), (9, " ".join(["more"] + base[::-1]))]
+    got = sorted(tuple(r) for r in ngram_join(spark.createDataFrame(rows, "doc_id long, text string"))
+                 .select(F.coalesce("doc_id", F.lit(-1)), "n_shingles", "component_id").collect())
+    assert got == [(-1, 56, 9), (3, 57, 3), (7, 4, 7), (7, 56, 3), (9, 57, 9)]
+
+
 def test_packing_holds_every_token_once(documents, nothing):
     pieces = [r.asDict() for r in pack(documents, tokenizer_json()).collect()]
     total = {}
