@@ -2,8 +2,9 @@
 
 All shingles have one global order, rare ones first. Documents with equal
 shingle sets form one class. Two classes can only be similar enough if they
-share a shingle among the first few of both (their prefixes), so prefixes
-alone find the candidate pairs. For the candidates the global order is cut
+share a shingle among the first few of both (their prefixes), and only if
+enough of both sets comes after the first one they share, so prefixes alone find
+the candidate pairs. For the candidates the global order is cut
 into fragments: each fragment counts the overlap of its part of both sets on
 its own, and the partial overlaps are summed per pair.
 
@@ -79,9 +80,9 @@ def _add_counts(chunk: pd.DataFrame) -> pd.DataFrame:
 
 
 def _prefixes(width: int, percent: int, order):
-    """(gram, class, n) for the first shingles of each distinct set of a task.
+    """(gram, class, n, rest) for the first shingles of each distinct set of a task.
 
-    Sets that a task has already sent are not sent again, which combines
+    ``rest`` counts the shingles of the set from this one on. Sets that a task has already sent are not sent again, which combines
     copies before the shuffle.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,6 +90,7 @@ def _prefixes(width: int, percent: int, order):
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column(0)):
                 grams, classes, sizes = [np.empty(0, np.uint64)], [], []
+                rest = [np.empty(0, np.int64)]
                 for s in shingle_sets(data, offsets, IS_WORD, width):
                     if not len(s) or (c := _class_of(s)) in seen:
                         continue
@@ -96,14 +98,16 @@ def _prefixes(width: int, percent: int, order):
                     rank = counts[(s % np.uint64(ORDER_SLOTS)).astype(np.int64)]
                     keep = len(s) - (percent * len(s) + 99) // 100 + 1
                     grams.append(s[np.argsort(rank, kind="stable")[:keep]])
+                    rest.append(len(s) - np.arange(keep))
                     classes.append(c)
                     sizes.append(len(s))
                 lengths = [len(g) for g in grams[1:]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(grams).view(np.int64)),
                      pa.array(np.repeat(np.array(classes, np.int64), lengths)),
-                     pa.array(np.repeat(np.array(sizes, np.int64), lengths))],
-                    ["gram", "class", "n"])
+                     pa.array(np.repeat(np.array(sizes, np.int64), lengths)),
+                     pa.array(np.concatenate(rest))],
+                    ["gram", "class", "n", "rest"])
     return run
 
 
@@ -176,10 +180,10 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     together = Window.partitionBy("gram")
     shared = saved(
         texts.select("text").mapInArrow(_prefixes(width, percent, order),
-                                        "gram long, class long, n long")
+                                        "gram long, class long, n long, rest long")
              .withColumns({"least": F.min("class").over(together),
                            "most": F.max("class").over(together)})
-             .where("least <> most").select("gram", "class", "n").distinct(), "shared")
+             .where("least <> most").select("gram", "class", "n", "rest").distinct(), "shared")
 
     # The sets of all classes that may link, cut once for every comparison. Ids
     # may repeat or be null, so a class finds its text by the text's hash too.
@@ -193,8 +197,10 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
                  ["class long", *[f"{c} array<long>" for c in _FRAGMENT_COLUMNS]])),
         "segments")
 
-    near = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))
-    split = (F.col("part_a") != F.col("part_b")) & near(F.col("n_a"), F.col("n_b"))
+    # Two sets whose first common shingle this is share at most what follows it.
+    enough = lambda rest, both: (100 + percent) * rest >= percent * both
+    split = (F.col("part_a") != F.col("part_b")) \
+        & enough(F.least("rest_a", "rest_b"), F.col("n_a") + F.col("n_b"))
 
     def apart(part: DataFrame) -> DataFrame:
         """Shared shingles whose classes are not all in one component yet."""
@@ -202,22 +208,22 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
             shared.join(part, "class", "left").withColumn("part", F.coalesce("part", "class"))
                   .withColumns({"least": F.min("part").over(together),
                                 "most": F.max("part").over(together)})
-                  .where("least <> most").select("gram", "class", "n", "part"), "apart")
+                  .where("least <> most").select("gram", "class", "n", "rest", "part"), "apart")
 
     def with_leader(rows: DataFrame, leader) -> DataFrame:
         """Each class beside the leader of each of its shingles."""
         leaders = rows.groupBy("gram").agg(leader.alias("c")).select(
             "gram", F.col("c.class").alias("a"), F.col("c.n").alias("n_a"),
-            F.col("c.part").alias("part_a"))
-        return rows.toDF("gram", "b", "n_b", "part_b", *rows.columns[4:]) \
+            F.col("c.rest").alias("rest_a"), F.col("c.part").alias("part_a"))
+        return rows.toDF("gram", "b", "n_b", "rest_b", "part_b", *rows.columns[5:]) \
                    .join(leaders, "gram").where(split)
 
     # First one comparison a class, with the most central class it meets: the
     # one whose prefix is shared most (an edited copy has shingles of its own).
     weight = shared.groupBy("class").agg((F.count("*") / F.max("n")).alias("weight"))
     rows = shared.withColumn("part", F.col("class")).join(weight, "class") \
-                 .select("gram", "class", "n", "part", "weight")
-    pairs = (with_leader(rows, F.max(F.struct("weight", "class", "n", "part")))
+                 .select("gram", "class", "n", "rest", "part", "weight")
+    pairs = (with_leader(rows, F.max(F.struct("weight", "class", "n", "rest", "part")))
              .groupBy("a", "b").agg(F.count("*").alias("common"))
              .groupBy("b").agg(F.max_by("a", F.struct("common", "a")).alias("a")).select("a", "b"))
     tried = saved(pairs, "pairs")
@@ -226,7 +232,7 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Then with a few leaders drawn at random, which joins up groups in which
     # no class is close to all others.
     rows = apart(links.select(F.col("b").alias("class"), F.col("a").alias("part")))
-    draw = F.struct(F.xxhash64("class", F.col("gram") % _LEADERS), "class", "n", "part")
+    draw = F.struct(F.xxhash64("class", F.col("gram") % _LEADERS), "class", "n", "rest", "part")
     pairs = saved(with_leader(rows, F.min(draw))
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                   .distinct(), "pairs")
@@ -234,12 +240,18 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     tried = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(pairs)
 
     # Last, all pairs that share a shingle and are still in different components.
+    # The smaller set of a pair must have the shingle so early that even a set of
+    # its own size could be similar. That leaves out a passage that fills most of
+    # many short texts, which would otherwise pair them all.
     parts = saved(components(links).toDF("class", "part"), "parts")
     rows = apart(parts)
-    x, y = rows.toDF("gram", "a", "n_a", "part_a"), rows.toDF("gram", "b", "n_b", "part_b")
-    pairs = saved(x.join(y, "gram").where(split & (F.col("a") < F.col("b")))
-                   .select("a", "b", "part_a", "part_b").distinct()
-                   .join(tried, ["a", "b"], "left_anti"), "pairs")
+    smaller = rows.where(enough(F.col("rest"), 2 * F.col("n"))) \
+                  .toDF("gram", "a", "n_a", "rest_a", "part_a")
+    larger = rows.toDF("gram", "b", "n_b", "rest_b", "part_b")
+    pairs = saved(smaller.join(larger, "gram")
+                         .where(split & (F.struct("n_a", "a") < F.struct("n_b", "b")))
+                         .select("a", "b", "part_a", "part_b").distinct()
+                         .join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti"), "pairs")
     # Only whole components are left to join up, not their members.
     more = _linked(segments, classes, pairs, percent)
     group = components(more.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))

@@ -87,6 +87,27 @@ def test_similar_documents_match_all_pairs(documents, nothing):
     assert ngram_join(nothing).count() == 0
 
 
+def test_similar_documents_around_the_threshold(spark):
+    """One passage with own words of each text before, after or amid it."""
+    rng = random.Random(11)
+    passage = [f"p{i}" for i in range(60)]
+    texts = []
+    for i in range(120):
+        own = [f"o{i}_{j}" for j in range(rng.randint(0, 16))]
+        at = rng.choice([0, 60, 60, 3, 57])
+        texts.append(passage[:at] + own + passage[at:])
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    reach = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((reach[a], reach[b]))
+                reach = [low if r == high else r for r in reach]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join(rows).collect()}
+    assert got == dict(enumerate(reach)) and 1 < len(set(reach)) < len(reach)
+
+
 def test_similar_documents_with_repeated_and_null_ids(spark):
     base = [f"w{i}" for i in range(60)]
     rows = [(7, " ".join(base)), (7, "quite another text with words of its own"), (None, " ".join(base[::-1])),
