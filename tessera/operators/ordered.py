@@ -5,18 +5,21 @@ and from the end), the group size, and columns of the previous and next row.
 A plain ``Window.partitionBy(keys)`` would send every row of one key to one
 task, and a window with no key at all would send the whole table there. Here
 a group with more than ``rows_per_slice`` rows is cut into contiguous slices
-of its first ordering column; each slice is windowed on its own task, and a
-small per-slice summary (row count, first and last row) fixes up positions
-and neighbours across slice borders. The summary is bounded by construction
-(at most ``max_hot_keys`` groups and about ``max_slices`` slices), so it is
-broadcast; everything else stays partitioned. Finding the large groups is
-one aggregation whose bounded result comes to the driver; when no group is
-too large, the plan is a plain window.
+at quantiles of its first ordering column, so outliers do not widen them; each
+slice is windowed on its own task, and a small per-slice summary (row count,
+first and last row) fixes up positions and neighbours across slice borders.
+There are fewer large groups than rows divided by ``rows_per_slice``, and at
+most about twice as many slices, so their summary is broadcast; everything else
+stays partitioned. Finding the large groups is one aggregation whose result
+comes to the driver; when no group is too large, the plan is a plain window.
+Rows that are equal in the first ordering column stay in one slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +30,8 @@ ColumnLike = str | Column
 _ALL = "_seq_all"
 _SLICE = "_seq_slice"
 _HOT = "_seq_hot"
+# Quantiles kept per large group; between two of them slices have equal widths.
+_QUANTILES = 500
 
 
 def _order_cols(order: Sequence[ColumnLike]) -> list[Column]:
@@ -37,8 +42,12 @@ def _as_number(df: DataFrame, name: str) -> Column:
     """A number that never decreases when ``name`` increases."""
     dtype = df.schema[name].dataType
     c = F.col(name)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
+    if isinstance(dtype, T.TimestampNTZType):
+        # From its fields: a cast would go through the session's time zone.
+        return (F.unix_date(F.to_date(c)) * 86400.0 + F.hour(c) * 3600 + F.minute(c) * 60
+                + F.date_part(F.lit("SECOND"), c).cast("double"))
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("double")
     if isinstance(dtype, T.DateType):
         return F.unix_date(c).cast("double")
     if isinstance(dtype, T.NumericType):
@@ -64,8 +73,6 @@ def sequence_window(
     descending: bool = False,
     drop_copies_by: Sequence[str] | None = None,
     rows_per_slice: int = 4_000_000,
-    max_hot_keys: int = 10_000,
-    max_slices: int = 100_000,
 ) -> DataFrame:
     """Add ordered-sequence columns to ``df``.
 
@@ -109,22 +116,19 @@ def sequence_window(
     if split_on is not None and keys != [_ALL]:
         # One aggregation finds the groups too large for one task; when there
         # are none, the plain window is the whole plan.
-        sliced = _slice_hot_groups(base, keys, pos, rows_per_slice,
-                                   max_hot_keys, max_slices)
+        sliced = _slice_hot_groups(base, keys, pos, rows_per_slice)
         if sliced is None:
             split_on = None
         else:
             base = sliced
     elif split_on is not None:
-        # The whole table is one group: three numbers decide whether it needs
+        # The whole table is one group: its row count decides whether it needs
         # slicing at all; if it fits one task the plain window is used.
-        stats = base.select(pos.alias("_pos")).agg(
-            F.count(F.lit(1)).alias("n"), F.min("_pos").alias("lo"),
-            F.max("_pos").alias("hi")).first()
-        if stats["n"] <= rows_per_slice or stats["lo"] is None:
+        n = base.count()
+        if n <= rows_per_slice:
             split_on = None
         else:
-            base = _slice_whole_table(base, pos, stats, rows_per_slice, max_slices)
+            base = _slice_whole_table(base, pos, n, rows_per_slice)
     if split_on is None:
         out = _plain(base, keys, order_cols, number, number_from_end,
                      group_size, previous, following, fills, copies)
@@ -177,63 +181,64 @@ def _plain(df, keys, order_cols, number, number_from_end, group_size,
     return out.drop(*[c for c in ("_seq_rn", "_seq_n") if c in out.columns])
 
 
-def _slice_hot_groups(df, keys, pos, rows_per_slice, max_hot_keys, max_slices):
+def _quantiles(pos: Column) -> Column:
+    return F.percentile_approx(pos, [i / _QUANTILES for i in range(_QUANTILES + 1)], 10_000)
+
+
+def _slice_hot_groups(df, keys, pos, rows_per_slice):
     """Slice numbers for the rows of groups too large for one task.
 
-    One aggregation gives each group's exact count and range of the slicing
-    column; the largest ``max_hot_keys`` groups above ``rows_per_slice``
-    (a deterministic choice) are brought to the driver, a bounded list, and
-    each is split into equal ranges. Groups left out are still windowed
-    exactly, just not split. Returns None when no group needs splitting.
+    One aggregation finds the groups with more than ``rows_per_slice`` rows, a
+    second one takes the quantiles of the slicing column in these groups only.
+    Both results are short lists. Returns None when no group needs splitting.
     """
-    stats = (df.select(*keys, pos.alias("_pos"))
-               .groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("_n"),
-                    F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
-               .where((F.col("_n") > rows_per_slice) & F.col("_lo").isNotNull())
-               .orderBy(F.col("_n").desc(), *[F.col(k).asc() for k in keys])
-               .limit(max_hot_keys))
-    rows = stats.collect()
-    if not rows:
+    large = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > rows_per_slice).collect())
+    if not large:
         return None
-    per_slice = max(float(rows_per_slice), sum(r["_n"] for r in rows) / max_slices)
-    key_fields = [df.schema[k] for k in keys]
-    schema = T.StructType([*key_fields,
-                           T.StructField("_lo", T.DoubleType()),
-                           T.StructField("_hi", T.DoubleType()),
-                           T.StructField("_k", T.IntegerType()),
-                           T.StructField(_HOT, T.BooleanType())])
+    fields = [df.schema[k] for k in keys]
+    same = lambda other: reduce(and_, [F.col(k).eqNullSafe(other[f"_hot_{k}"]) for k in keys])
+    schema = T.StructType([*[T.StructField(f"_hot_{f.name}", f.dataType) for f in fields],
+                           T.StructField("_n", T.LongType())])
+    found = df.sparkSession.createDataFrame([tuple(r) for r in large], schema)
+    named = [c for c in found.columns if c != "_n"]
+    quantiles = (df.select(*keys, pos.alias("_pos")).join(F.broadcast(found), same(found))
+                   .groupBy(*named, "_n").agg(_quantiles(F.col("_pos")).alias("_q")).collect())
     hot = df.sparkSession.createDataFrame(
-        [(*[r[k] for k in keys], float(r["_lo"]), float(r["_hi"]),
-          int(-(-r["_n"] // per_slice)), True) for r in rows], schema)
-    return (df.join(F.broadcast(hot), on=keys, how="left")
-              .withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False)))
-              .withColumn(_SLICE, F.when(F.col(_HOT), _slice_of(pos))
-                          .otherwise(F.lit(0)))
-              .drop("_lo", "_hi", "_k"))
+        [tuple(r) for r in quantiles],
+        schema.add("_q", T.ArrayType(T.DoubleType())))
+    return (df.join(F.broadcast(hot), same(hot), "left")
+              .withColumn(_HOT, F.col("_n").isNotNull())
+              .withColumn(_SLICE, F.when(F.col(_HOT), _slice_of(
+                  pos, F.col("_q"), F.ceil(F.col("_n") / rows_per_slice)))
+                  .otherwise(F.lit(0)))
+              .drop(*named, "_n", "_q"))
 
 
-def _slice_whole_table(df, pos, stats, rows_per_slice, max_slices):
+def _slice_whole_table(df, pos, n, rows_per_slice):
     """Slice numbers when the whole table is one group too large for a task.
 
-    ``stats`` holds the exact row count and range of the slicing column,
-    computed by one aggregation; as literals they need no join and give the
+    The quantiles enter the plan as literals, which need no join and give the
     same slices in every branch of the plan.
     """
-    n = F.lit(stats["n"])
-    per_slice = F.greatest(F.lit(float(rows_per_slice)), n / F.lit(float(max_slices)))
-    return (df.withColumns({"_lo": F.lit(stats["lo"]).cast("double"),
-                            "_hi": F.lit(stats["hi"]).cast("double"),
-                            "_k": F.ceil(n / per_slice).cast("int"),
-                            _HOT: F.lit(True)})
-              .withColumn(_SLICE, _slice_of(pos))
-              .drop("_lo", "_hi", "_k"))
-
-
-def _slice_of(pos: Column) -> Column:
-    return F.least(F.floor((pos - F.col("_lo")) * F.col("_k")
-                           / (F.col("_hi") - F.col("_lo") + 1.0)),
-                   F.col("_k") - 1).cast("int")
+    cuts = df.agg(_quantiles(pos).alias("q")).first()["q"]
+    return df.withColumns({_HOT: F.lit(True), _SLICE: _slice_of(
+        pos, F.lit(cuts or []).cast("array<double>"), F.lit(-(-n // rows_per_slice)))})
+
+
+def _slice_of(pos: Column, cuts: Column, slices: Column) -> Column:
+    """The slice of ``pos``: its share of the rows, read off the quantiles.
+
+    A binary search finds the last quantile not above ``pos``; between it and
+    the next one the share grows evenly. Never decreases when ``pos`` grows.
+    """
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(_QUANTILES.bit_length()))])
+    last = F.reduce(steps, F.lit(-1), lambda at, step: F.when(
+        F.get(cuts, at + step) <= pos, at + step).otherwise(at))
+    between = F.when(last < 0, 1.0).otherwise(F.coalesce(
+        (pos - F.get(cuts, last)) / (F.get(cuts, last + 1) - F.get(cuts, last)), F.lit(0.0)))
+    share = (last + between) / _QUANTILES
+    return F.when(pos.isNotNull(), F.least(F.floor(share * slices), slices - 1)).cast("int")
 
 
 def _sliced(df, keys, order_cols, number, number_from_end, group_size,

@@ -15,7 +15,8 @@ from tessera.operators.fills import blank_repeats, fill_forward, fill_from_first
 from tessera.operators.hierarchy import chain_levels, chain_paths
 from tessera.operators.mutate import (delete_where, merge_update, update_long,
                                       update_where, update_wide)
-from tessera.operators.ordered import sequence_window
+from tessera.operators.ordered import (_SLICE, _as_number, _slice_hot_groups,
+                                       _slice_whole_table, sequence_window)
 from tessera.operators.ranking import value_ranks
 from tessera.operators.rows import first_row, rows_at_min
 from tessera.operators.sequences import (cycle_value, find_gaps, find_islands,
@@ -69,6 +70,36 @@ def test_sequence_window_matches_brute_force(spark, rows_per_slice, by_key):
     assert out.columns[:4] == ["id", "k", "t", "v"]
 
 
+@pytest.mark.parametrize("by_key", [True, False])
+def test_slices_stay_small_beside_an_outlier(spark, by_key):
+    df = spark.range(5_000).select(
+        F.lit("k").alias("k"), "id",
+        F.when(F.col("id") == 0, F.lit("0001-01-01")).otherwise(F.lit("2024-03-31"))
+         .cast("timestamp_ntz").alias("day")).select(
+        "k", "id", (F.col("day") + F.make_dt_interval(secs=F.col("id"))).alias("t"))
+    pos = _as_number(df, "t")
+    sliced = (_slice_hot_groups(df, ["k"], pos, 500) if by_key
+              else _slice_whole_table(df, pos, 5_000, 500))
+    sizes = [r["count"] for r in sliced.groupBy(_SLICE).count().collect()]
+    assert sum(sizes) == 5_000 and max(sizes) <= 600
+    out = sequence_window(df, ["k"] if by_key else [], ["t", "id"], number="n",
+                          split_on="t", rows_per_slice=500)
+    assert out.where("n <> id + 1").count() == 0 and out.count() == 5_000
+
+
+def test_slicing_does_not_depend_on_the_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.sql("SELECT timestamp_ntz'2024-03-31 02:30:00' AS t")  # skipped in Berlin
+    try:
+        found = set()
+        for name in ("UTC", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found.add(df.select(_as_number(df, "t")).first()[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert len(found) == 1
+
+
 def test_sequence_window_plain_path(spark):
     rows = list(set(_seq_rows()))
     df = spark.createDataFrame(rows, "id long, k long, t long, v int")
