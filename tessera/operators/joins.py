@@ -1,10 +1,8 @@
-"""Join helpers: size-checked broadcast and the equality forms of SQL."""
+"""Size-checked broadcast of a derived side of a join."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import materialize
@@ -24,13 +22,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     """
     saved = materialize(df)
     return F.broadcast(saved) if saved.count() <= max_rows else saved
-
-
-def null_safe_on(left: DataFrame, right: DataFrame,
-                 keys: Sequence[str]) -> Column:
-    """Join condition where nulls in the keys compare equal."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

@@ -67,6 +67,7 @@ def sequence_window(
     following: Mapping[str, str] | None = None,
     latest_non_null: Mapping[str, str] | None = None,
     first_non_null: Mapping[str, str] | None = None,
+    latest_before: Mapping[str, str] | None = None,
     running_sum: Mapping[str, str] | None = None,
     group_sum: Mapping[str, str] | None = None,
     split_on: str | None = None,
@@ -84,7 +85,8 @@ def sequence_window(
     columns from the row after (``lead``). ``latest_non_null`` and
     ``first_non_null`` map output names to the latest, and the earliest,
     non-null value of a column up to and including the row (fill-forward
-    and fill-from-first); ``running_sum`` maps output names to the sum of a
+    and fill-from-first); ``latest_before`` the latest non-null value of the rows
+    before this one; ``running_sum`` maps output names to the sum of a
     column over the rows up to and including this one, ``group_sum`` to its
     sum over the whole group. Across slices they are carried by the summary.
 
@@ -100,6 +102,7 @@ def sequence_window(
     previous = dict(previous or {})
     following = dict(following or {})
     fills = {"last": dict(latest_non_null or {}), "first": dict(first_non_null or {}),
+             "before": dict(latest_before or {}),
              "sum": dict(running_sum or {}), "total": dict(group_sum or {})}
     order_cols = _order_cols(order)
     keys = list(keys)
@@ -137,7 +140,7 @@ def sequence_window(
                       group_size, previous, following, fills, copies)
     produced = [c for c in (number, number_from_end, group_size) if c]
     produced += [*previous, *following, *fills["last"], *fills["first"],
-                 *fills["sum"], *fills["total"]]
+                 *fills["before"], *fills["sum"], *fills["total"]]
     return out.select(*[c for c in df.columns if c not in produced], *produced)
 
 
@@ -161,6 +164,9 @@ def _plain(df, keys, order_cols, number, number_from_end, group_size,
         cols[out] = F.last(src, ignorenulls=True).over(so_far)
     for out, src in fills["first"].items():
         cols[out] = F.first(src, ignorenulls=True).over(so_far)
+    for out, src in fills["before"].items():
+        cols[out] = F.last(src, ignorenulls=True).over(
+            w.rowsBetween(Window.unboundedPreceding, -1))
     for out, src in fills["sum"].items():
         cols[out] = F.sum(src).over(so_far)
     for out, src in fills["total"].items():
@@ -245,6 +251,9 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
             previous, following, fills, copies) -> DataFrame:
     """Windows per slice, fixed up across slices by a per-slice summary."""
     sliced = df  # slice numbers are already attached
+    # What came before a slice is what the slices before it end with.
+    fills = {**fills, "last": fills["last"] | {
+        f"_upto_{o}": s for o, s in fills["before"].items()}}
 
     part = [*keys, _SLICE]
     w = Window.partitionBy(*part).orderBy(*order_cols)
@@ -258,6 +267,9 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
            for o, s in fills["last"].items()},
         **{f"_ff_{o}": F.first(s, ignorenulls=True).over(so_far)
            for o, s in fills["first"].items()},
+        **{f"_fb_{o}": F.last(s, ignorenulls=True).over(
+            w.rowsBetween(Window.unboundedPreceding, -1))
+           for o, s in fills["before"].items()},
         **{f"_fs_{o}": F.sum(s).over(so_far) for o, s in fills["sum"].items()},
         **{f"_gs_{o}": F.sum(s).over(Window.partitionBy(*part))
            for o, s in fills["total"].items()},
@@ -342,6 +354,8 @@ def _sliced(df, keys, order_cols, number, number_from_end, group_size,
         cols[o] = F.coalesce(F.col(f"_fl_{o}"), F.col(f"_cl_{o}"))
     for o in fills["first"]:
         cols[o] = F.coalesce(F.col(f"_cf_{o}"), F.col(f"_ff_{o}"))
+    for o in fills["before"]:
+        cols[o] = F.coalesce(F.col(f"_fb_{o}"), F.col(f"_cl__upto_{o}"))
     for o in fills["sum"]:
         carried = F.col(f"_cs_{o}")
         local_sum = F.col(f"_fs_{o}")

@@ -106,12 +106,11 @@ def meter_blank_repeats(spark: SparkSession, root: str,
                         rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """The filled series compressed: values equal to the previous one blanked.
 
-    Two passes: the fill, then the comparison with the previous filled value.
+    The previous filled value is the latest value before the reading, so a
+    missing reading always repeats it and one pass is enough.
     """
-    filled = meter_sequence(_readings(spark, root, "val"), rows_per_slice,
-                            latest_non_null={"_filled": "val"}).select(
-        "meter_id", "seq", F.col("_filled").alias("val"))
-    compared = meter_sequence(filled, rows_per_slice, previous={"_prev": "val"})
+    compared = meter_sequence(_readings(spark, root, "val"), rows_per_slice,
+                              latest_before={"_prev": "val"})
     return compared.select(
         "meter_id", "seq",
         F.when(F.col("val") == F.col("_prev"), F.lit(None))
@@ -134,11 +133,9 @@ FROM f
 def meter_clean_series(spark: SparkSession, root: str,
                        rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
     """Filled values with the change and the skipped seq numbers since the last."""
-    filled = meter_sequence(_readings(spark, root, "val"), rows_per_slice,
-                            latest_non_null={"filled_val": "val"}).select(
-        "meter_id", "seq", "filled_val")
-    out = meter_sequence(filled, rows_per_slice,
-                         previous={"_prev_val": "filled_val", "_prev_seq": "seq"})
+    out = meter_sequence(_readings(spark, root, "val"), rows_per_slice,
+                         latest_non_null={"filled_val": "val"},
+                         latest_before={"_prev_val": "val"}, previous={"_prev_seq": "seq"})
     return out.select(
         "meter_id", "seq", "filled_val",
         (F.col("filled_val") - F.col("_prev_val")).alias("delta"),

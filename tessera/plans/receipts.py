@@ -360,19 +360,30 @@ def receipts_keyset_page(spark: SparkSession, root: str,
                          ) -> DataFrame:
     """The ``page_size`` receipts at or before (time, id), latest first.
 
-    ``dense_rank() <= n`` lets every task keep only its own top ``n`` keys
-    before the single-task final step, so no full sort of the table.
+    Rows are counted per day first, and only as many of the latest days are read
+    as the page needs: more of them when repeated rows leave it short. Only the
+    page itself is numbered in one task.
     """
     t = F.lit(before_time).cast("timestamp_ntz")
     receipts = _receipts(spark, root).select(
         "receipt_id", "issued_at", "cust_id", "price")
     before = receipts.where((F.col("issued_at") < t) | (
         (F.col("issued_at") == t) & (F.col("receipt_id") <= before_id)))
-    w = F.dense_rank().over(Window.orderBy(F.col("issued_at").desc(),
-                                           F.col("receipt_id").desc()))
-    page = before.withColumn("pos", w).where(F.col("pos") <= page_size)
-    return page.distinct().withColumn(
-        "pos", F.col("pos").cast("int"))
+    days = sorted(before.groupBy(F.to_date("issued_at").alias("day")).count().collect(),
+                  reverse=True)
+    latest, rows, wanted = before.where(F.lit(False)), 0, page_size
+    while days:
+        while days and rows < wanted:
+            first, n = days.pop(0)
+            rows += n
+        latest = before.where(F.col("issued_at") >= F.lit(first).cast("timestamp_ntz")).distinct()
+        short = page_size - latest.count()
+        if short <= 0:
+            break
+        wanted = rows + short
+    order = [F.col("issued_at").desc(), F.col("receipt_id").desc()]
+    return latest.orderBy(*order).limit(page_size).withColumn(
+        "pos", F.row_number().over(Window.orderBy(*order)))
 
 
 RECEIPTS_KEYSET_PAGE_SQL = """

@@ -234,3 +234,14 @@ def test_load_fails_on_schema_mismatch(spark, tmp_path):
         .write.parquet(f"{root}/companies.parquet")
     with pytest.raises(ValueError, match="schema mismatch"):
         loading.load_one(spark, root, "companies", f"{root}/out")
+
+
+def test_receipts_page_larger_than_a_day(spark):
+    root = data_dir("sf0.01")
+    rows = {(r["issued_at"], r["receipt_id"]) for r in load(spark, root, "receipts").collect()}
+    latest = sorted(rows, reverse=True)
+    for size in (5_000, len(rows) + 10):
+        page = receipts.receipts_keyset_page(spark, root, before_time="2999-01-01 00:00:00", page_size=size)
+        got = sorted(page.collect(), key=lambda r: r["pos"])
+        assert [(r["issued_at"], r["receipt_id"]) for r in got] == latest[:size]
+        assert [r["pos"] for r in got] == list(range(1, len(got) + 1))

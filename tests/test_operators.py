@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import exact_median, label_by_count, pivot_sum
-from tessera.operators.fills import blank_repeats, fill_forward, fill_from_first
 from tessera.operators.hierarchy import chain_levels, chain_paths
 from tessera.operators.mutate import (delete_where, merge_update, update_long,
                                       update_where, update_wide)
@@ -201,22 +200,25 @@ def test_chain_walks_match_brute_force(spark):
     assert levels[("A", "4130001", "4130002")] == 3
 
 
-def test_fills_and_blanking(spark):
+@pytest.mark.parametrize("rows_per_slice", [2, 1_000_000])
+def test_fills_and_blanking(spark, rows_per_slice):
     rows = [("A", 1, 50), ("A", 2, None), ("A", 3, None), ("A", 4, 70),
             ("A", 5, None), ("A", 6, 900), ("B", 1, 10), ("B", 2, 20),
             ("B", 3, None), ("B", 4, 3), ("B", 5, None), ("B", 6, None)]
     df = spark.createDataFrame(rows, "k string, seq int, val int")
-    fwd = fill_forward(df, ["k"], "seq", "val")
-    assert [v for _, _, v in _rows(fwd, "k", "seq", "val")] == \
+    filled = sequence_window(df, ["k"], ["seq"], latest_non_null={"fwd": "val"},
+                             first_non_null={"first": "val"}, latest_before={"prev": "val"},
+                             split_on="seq", rows_per_slice=rows_per_slice)
+    assert [v for _, _, v in _rows(filled, "k", "seq", "fwd")] == \
         [50, 50, 50, 70, 70, 900, 10, 20, 20, 3, 3, 3]
-    first = fill_from_first(df, ["k"], "seq", "val")
+    first = filled.withColumn("val", F.coalesce("val", "first"))
     assert [v for _, _, v in _rows(first, "k", "seq", "val")] == \
         [50, 50, 50, 70, 50, 900, 10, 20, 10, 3, 10, 10]
-    blanked = blank_repeats(fwd, ["k"], "seq", "val")
+    blanked = filled.select("k", "seq", F.nullif("fwd", "prev").alias("val"))
     assert _rows(blanked, "k", "seq", "val") == sorted(
         rows, key=lambda r: (r[0], r[1]))
-    assert _rows(fill_forward(blanked, ["k"], "seq", "val"), "k", "seq", "val") == \
-        _rows(fwd, "k", "seq", "val")
+    again = sequence_window(blanked, ["k"], ["seq"], latest_non_null={"fwd": "val"})
+    assert _rows(again, "k", "seq", "fwd") == _rows(filled, "k", "seq", "fwd")
 
 
 @pytest.mark.parametrize("rows_per_slice", [2, 4_000_000])
