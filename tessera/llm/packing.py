@@ -27,7 +27,7 @@ from tessera.llm.textblocks import text_blocks
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _MARK = "<|startoftext|>"
-_MOST_WORDS = 400_000
+_MOST_WORDS = 1_000_000
 _WORDS_A_CALL = 200
 
 
