@@ -3,19 +3,23 @@
 The words of all templates form one generalised suffix automaton. A document's
 words are streamed through it, which gives at each word the longest passage
 ending there that occurs in some template. Long passages that follow each other
-in a document and in one template are chained into a covered span.
+in a document and in one template are chained into a covered span, across words
+that no template has.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.textblocks import LOWER, SpanHashes, text_blocks, word_spans
+from tessera.llm.textblocks import LOWER, SpanHashes, mix, text_blocks, word_spans
 
 IS_WORD = np.zeros(256, bool)
 IS_WORD[48:58] = IS_WORD[97:123] = IS_WORD[65:91] = IS_WORD[128:] = True
@@ -27,8 +31,9 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Opening grants and notices of common public licences.
-TEMPLATES = [
+# Opening grants and notices of common public licences. With them go the whole
+# licence texts, see ``license_texts``.
+NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the Software "
             "without restriction, including without limitation the rights to use, copy, modify, merge, "
@@ -46,10 +51,14 @@ TEMPLATES = [
             "permitted provided that the following conditions are met"),
 ]
 
+# Labels of the whole texts in the folder ``license_texts``.
+WHOLE = ["mit", "apache", "gpl", "bsd"]
+
 _LEAST_MATCH = 4       # words of a passage that can start or continue a chain
 _GAP = 12              # words of the document a chain may skip
 _LEAST_COVER = 0.6     # part of a template that makes a span,
 _LONG_COVER = 20       # or so many words of it
+_SLOTS = 1 << 20       # for hashes of the templates' shortest matches
 
 SCAN = ("doc_id long, n_words long, places array<struct<label:string,start:long>>, "
         "spans array<struct<label:string,start:long,end:long,cover:double>>")
@@ -67,6 +76,22 @@ def _hashes_of(text: str) -> np.ndarray:
     return word_hashes(data, np.array([0, len(data)]))[0]
 
 
+@cache
+def license_texts() -> list[tuple[str, str]]:
+    """(label, text) of the notices and of the whole licences."""
+    folder = files("tessera.llm") / "license_texts"
+    return NOTICES + [(label, (folder / f"{label}.txt").read_text("utf-8")) for label in WHOLE]
+
+
+def _match_slots(words: np.ndarray) -> np.ndarray:
+    """A slot for every ``_LEAST_MATCH`` words in a row."""
+    count = max(len(words) - _LEAST_MATCH + 1, 0)
+    grams = np.zeros(count, np.uint64)
+    for i in range(_LEAST_MATCH):
+        grams = grams * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
+    return (mix(grams) % np.uint64(_SLOTS)).astype(np.int64)
+
+
 class TemplateAutomaton:
     """Generalised suffix automaton over the word sequences of the templates."""
 
@@ -132,28 +157,53 @@ class TemplateAutomaton:
         if length >= _LEAST_MATCH:
             yield len(words), length, state
 
-    def spans(self, words: list[int], first: int) -> Iterator[tuple[int, int, int, int]]:
-        """(template, start, end, covered words) of chained passages."""
-        chains: dict[int, list[int]] = {}
-        for end, length, state in self.passages(words):
-            for template, place in self.ends[state]:
-                chain = chains.get(template)
-                start, begins = end - length, place - length
-                if chain and chain[1] <= start <= chain[1] + _GAP and begins >= chain[3]:
-                    chain[1], chain[2], chain[3] = end, chain[2] + length, place
-                elif not chain or length > chain[2] or start > chain[1] + _GAP:
-                    if chain:
-                        yield template, first + chain[0], first + chain[1], chain[2]
-                    chains[template] = [start, end, length, place]
-        for template, (start, end, covered, _) in chains.items():
-            yield template, first + start, first + end, covered
+    def spans(self, runs: list[tuple[int, list[int]]]) -> Iterator[tuple[int, int, int, int]]:
+        """(template, start, end, covered words) of chained passages of one document.
+
+        ``runs`` has (first word, words) of the parts of the document that may
+        match. A passage continues the chain that covers most among those that
+        end up to ``_GAP`` words before it and earlier in the template. Words
+        that two passages share count once.
+        """
+        near: dict[int, list[tuple[int, int, int, int]]] = {}
+        chains: dict[int, list[tuple[int, int, int, int]]] = {}
+        for first, words in runs:
+            for stop, length, state in self.passages(words):
+                end = first + stop
+                start = end - length
+                found: dict[int, list[tuple[int, int, int, int]]] = {}
+                for template, place in self.ends[state]:
+                    if template not in found:
+                        found[template] = []
+                        near[template] = [c for c in near.get(template, ())
+                                          if c[1] + _GAP >= start]
+                    best = (length, -start)
+                    for since, until, covered, before in near[template]:
+                        both = max(until - start, 0)
+                        if both < length and place - length + both >= before:
+                            best = max(best, (covered + length - both, -since))
+                    # A later place in the template is of use only if it covers more.
+                    if not found[template] or best[0] > found[template][-1][2]:
+                        found[template].append((-best[1], end, best[0], place))
+                for template, own in found.items():
+                    near[template] += own
+                    chains.setdefault(template, []).extend(own)
+        for template, all_ in chains.items():
+            taken: list[tuple[int, int]] = []
+            for start, end, covered, _ in sorted(all_, key=lambda c: (-c[2], c[0], c[1])):
+                at = bisect_left(taken, (end, 0))
+                if not at or taken[at - 1][1] <= start:
+                    insort(taken, (start, end))
+                    yield template, start, end, covered
 
 
 def _scan(phrases: dict[str, str], templates: list[tuple[str, str]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = [(label, _hashes_of(p)) for p, label in phrases.items()]
         automaton = TemplateAutomaton([(label, _hashes_of(t)) for label, t in templates])
-        vocabulary = np.unique(np.concatenate([w for _, w in automaton.templates]))
+        may_match = np.zeros(_SLOTS, bool)
+        for _, template in automaton.templates:
+            may_match[_match_slots(template)] = True
         place = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64())]))
         span = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()),
                                    ("end", pa.int64()), ("cover", pa.float64())]))
@@ -171,17 +221,21 @@ def _scan(phrases: dict[str, str], templates: list[tuple[str, str]]):
                         if (at + len(phrase) <= bounds[doc + 1]
                                 and (words[at:at + len(phrase)] == phrase).all()):
                             own_places[doc].append({"label": label, "start": int(at - bounds[doc])})
-                # No passage crosses a word that no template has.
-                known = np.isin(words, vocabulary).astype(np.int8)
-                edges = np.unique(np.concatenate([
-                    np.flatnonzero(np.diff(known, prepend=0, append=0)), bounds]))
-                long = np.flatnonzero(np.diff(edges) >= _LEAST_MATCH)
-                for start, end in zip(edges[long], edges[long + 1]):
-                    if not known[start]:
-                        continue
-                    doc = doc_of(start)
-                    for number, a, b, covered in automaton.spans(
-                            words[start:end].tolist(), int(start - bounds[doc])):
+                # Every passage lies in a run of places at which a match can start.
+                hits = np.flatnonzero(may_match[_match_slots(words)])
+                holder = np.searchsorted(bounds, hits, "right") - 1
+                inside = hits + _LEAST_MATCH <= bounds[holder + 1]
+                hits, holder = hits[inside], holder[inside]
+                opens = np.flatnonzero((np.diff(hits, prepend=-2) != 1)
+                                       | (np.diff(holder, prepend=-1) != 0))
+                closes = np.append(opens[1:], len(hits))[:len(opens)] - 1
+                runs: dict[int, list[tuple[int, list[int]]]] = {}
+                for doc, start, end in zip(holder[opens].tolist(), hits[opens].tolist(),
+                                           (hits[closes] + _LEAST_MATCH).tolist()):
+                    runs.setdefault(doc, []).append((start - int(bounds[doc]),
+                                                     words[start:end].tolist()))
+                for doc, own in runs.items():
+                    for number, a, b, covered in automaton.spans(own):
                         label, template = automaton.templates[number]
                         if covered >= min(_LEAST_COVER * len(template), _LONG_COVER):
                             own_spans[doc].append({"label": label, "start": a, "end": b,
@@ -206,4 +260,4 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,
     passage). Words count from 0; a null or empty text has none.
     """
     return documents.select("doc_id", "text").mapInArrow(
-        _scan(phrases or PHRASES, templates or TEMPLATES), SCAN)
+        _scan(phrases or PHRASES, templates or license_texts()), SCAN)

@@ -180,6 +180,22 @@ def test_license_phrases_and_passages(spark):
                    4: (set(), {"bsd"}, 16)}
 
 
+def test_license_passages_with_foreign_words_and_of_later_clauses(spark):
+    """Made-up texts that quote licences with edits or without their opening."""
+    texts = [
+        "Redistribution and use in source and binary forms, with or without modifications, are "
+        "permitted provided that the following conditions are met",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, "
+        "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY",
+        "The precise terms and conditions for copying, distribution and zebra modification follow. "
+        "This License refers to version 3 of the GNU General Public License."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: {(s["label"], s["start"], s["end"]) for s in r["spans"]}
+           for r in scan_licenses(table).collect()}
+    assert ("bsd", 0, 21) in got[0] and ("mit", 0, 23) in got[1]
+    assert "gpl" in {label for label, *_ in got[2]}
+
+
 def test_urls_take_the_verdict_of_their_aliases(spark):
     pages = spark.createDataFrame(
         [(1, "http://a.example.org/es/1"), (2, "https://copy.net/x?a=1"), (3, "http://other.net/y"),
