@@ -44,8 +44,10 @@ def tokenizer_json(folder: str | None = None) -> str:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """What stays of each document without passages that occur earlier."""
-    return remove_repeats(read_table(spark, root, "documents"))
+    """Size and digest of each document without passages that occur earlier."""
+    return (remove_repeats(read_table(spark, root, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans",
+                    F.sha2("kept", 256).alias("kept_sha256")))
 
 
 def _names(labels: Column) -> Column:
@@ -117,5 +119,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into training sequences of 2,048 tokens."""
-    return pack(read_table(spark, root, "documents"), tokenizer_json())
+    """All documents packed into training sequences of 2,048 tokens, with digests of the ids."""
+    return (pack(read_table(spark, root, "documents"), tokenizer_json())
+            .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                    "sequence_id", "offset"))

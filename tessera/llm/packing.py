@@ -10,12 +10,10 @@ multiset that comes closest to the capacity.
 from __future__ import annotations
 
 import os
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,7 +23,7 @@ from tokenizers import Tokenizer
 from tessera.llm.storage import saved
 from tessera.llm.textblocks import text_blocks
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _MARK = "<|startoftext|>"
 _MOST_WORDS = 1_000_000
 _WORDS_A_CALL = 200
@@ -100,18 +98,18 @@ def _pieces(tokenizer: str, capacity: int, end_id: int):
         for batch in batches:
             texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
             names = batch.column(0).cast(pa.int64()).to_pylist()
-            rows = []
             for first, stop, _, _ in text_blocks(texts):
                 ids, bounds = words.of(texts[first:stop])
+                rows = []
                 for i in range(stop - first):
                     own = np.concatenate([ids[bounds[i]:bounds[i + 1]], end]).astype("<u4")
                     for at in range(0, len(own), capacity):
                         piece = own[at:at + capacity]
-                        rows.append((names[first + i], at, len(piece),
-                                     zlib.crc32(piece.tobytes()), len(own)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                        rows.append((names[first + i], at, len(piece), piece.tobytes(), len(own)))
+                kinds = [pa.int64()] * 3 + [pa.binary(), pa.int64()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)],
+                    ["doc_id", "start", "length", "ids", "doc_tokens"])
     return run
 
 
@@ -150,12 +148,16 @@ def fill_closest(counts: Counter, capacity: int) -> list[int]:
 
 
 def _pack_block(capacity: int):
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["length", "doc_id", "start"], kind="stable").reset_index(drop=True)
+    def run(table: pa.Table) -> pa.Table:
+        # The ids stay in Arrow; only the numbers are sorted and dealt.
+        block = table.select(["length", "doc_id", "start"]).to_pandas()
+        block = block.sort_values(["length", "doc_id", "start"], kind="stable")
+        table = table.take(pa.array(block.index.to_numpy()))
+        block = block.reset_index(drop=True)
         waiting = {int(n): list(rows) for n, rows in block.groupby("length").indices.items()}
         counts = Counter({n: len(rows) for n, rows in waiting.items()})
         sequence, offset = np.zeros(len(block), np.int64), np.zeros(len(block), np.int64)
-        number = int(block["block"].iloc[0]) << 32
+        number = table["block"][0].as_py() << 32
         while counts:
             chosen = Counter(fill_closest(counts, capacity))
             for _ in range(min(counts[n] // k for n, k in chosen.items())):
@@ -168,7 +170,8 @@ def _pack_block(capacity: int):
                     counts[n] -= k
                 number += 1
             counts = +counts
-        return block.drop(columns="block").assign(sequence_id=sequence, offset=offset)
+        return (table.drop_columns("block").append_column("sequence_id", pa.array(sequence))
+                     .append_column("offset", pa.array(offset)))
     return run
 
 
@@ -180,14 +183,15 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int
     a ``tokenizers`` JSON file whose vocabulary has a start marker and drops
     white space. A document is its ids followed by ``end_id``; a null text is
     empty. Returns one row per piece: ``doc_id``, ``start``, ``length``,
-    ``ids_crc32`` (of its little-endian 32-bit ids), ``doc_tokens``,
-    ``sequence_id`` and ``offset`` in the sequence. Repeated rows are packed
-    as often as they occur.
+    ``ids`` (its token ids as little-endian 32-bit numbers), ``doc_tokens``,
+    ``sequence_id`` and ``offset`` in the sequence. The ids of a sequence's
+    pieces, in the order of ``offset``, are the training sequence. Repeated rows
+    are packed as often as they occur.
     """
     pieces = saved(documents.select("doc_id", "text")
                             .mapInArrow(_pieces(tokenizer, capacity, end_id), PIECES), "pieces")
     blocks = max(1, -(-pieces.count() // block_pieces))
     block = F.pmod(F.xxhash64("doc_id", "start", F.monotonically_increasing_id()), F.lit(blocks))
     return (pieces.withColumn("block", block).groupBy("block")
-                  .applyInPandas(_pack_block(capacity),
-                                 PIECES + ", sequence_id long, offset long"))
+                  .applyInArrow(_pack_block(capacity),
+                                PIECES + ", sequence_id long, offset long"))

@@ -14,7 +14,6 @@ Only anchors and such pieces are shuffled, never all passages.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -245,21 +244,21 @@ def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text, starts, ends in zip(*(c.to_pylist() for c in batch.columns[1:])):
-            text, kept, done, removed, spans = text or b"", hashlib.sha256(), 0, 0, 0
+            text, kept, done, removed, spans = text or b"", [], 0, 0, 0
             open_from = None
             for start, end in sorted(zip(starts or [], ends or [])):
                 if open_from is None or start > done:
-                    kept.update(text[done:start])
+                    kept.append(text[done:start])
                     spans += 1
                     open_from, done = start, start
                 removed += max(end - done, 0)
                 done = max(done, end)
-            kept.update(text[done:])
-            rows.append((len(text), removed, spans, kept.hexdigest()))
-        kinds = [pa.int64()] * 3 + [pa.string()]
+            kept.append(text[done:])
+            rows.append((len(text), removed, spans, b"".join(kept)))
+        kinds = [pa.int64()] * 3 + [pa.binary()]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds))],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
@@ -290,8 +289,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     ``documents`` has ``doc_id`` and ``text``. Earlier means in a document with
     a smaller id, or sooner in the same one; passages never cross documents and
     are judged on the input. Returns one row per input row: ``doc_id``,
-    ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256``
-    of what stays. A null text is empty, a null id comes first. A row repeated
+    ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the
+    UTF-8 bytes that stay (a removed run can begin or end inside a character).
+    A null text is empty, a null id comes first. A row repeated
     whole is one document and gets the same result each time; different texts
     under one id are ordered by checksum.
     """
@@ -304,4 +304,4 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 .select(F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")).alias("doc_id"), "text",
                         F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends"))
                 .mapInArrow(_keep_rest, "doc_id long, n_bytes long, n_removed long, n_spans long, "
-                                        "kept_sha256 string"))
+                                        "kept binary"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm.components import components
 from tessera.llm.jobs import URL_RULES, tokenizer_json
@@ -64,8 +65,8 @@ def test_repeats_match_a_scan_of_all_passages(documents, nothing):
                 gone[s:s + 100] = b"\1" * 100
             seen.add(part)
         kept = bytes(c for c, g in zip(data, gone) if not g)
-        want[doc_id] = (len(data), sum(gone), hashlib.sha256(kept).hexdigest())
-    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["kept_sha256"])
+        want[doc_id] = (len(data), sum(gone), kept)
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], bytes(r["kept"]))
            for r in remove_repeats(documents).collect()}
     assert got == want and remove_repeats(nothing).count() == 0
 
@@ -132,6 +133,10 @@ def test_packing_holds_every_token_once(documents, nothing):
         assert p["offset"] == sequences.get(p["sequence_id"], 0)
         sequences[p["sequence_id"]] = p["offset"] + p["length"]
     assert max(sequences.values()) <= 2048
+    tokenizer = Tokenizer.from_str(tokenizer_json())
+    for doc_id, text, *_ in _corpus():
+        ids = np.frombuffer(b"".join(p["ids"] for p in total[doc_id]), "<u4").tolist()
+        assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
     assert pack(nothing, tokenizer_json()).count() == 0
 
 
