@@ -42,6 +42,31 @@ def canonical_address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path))
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """The address that a link ``target`` on the page ``url`` leads to.
+
+    Queries and fragments of ``target`` stay; a target with another scheme than
+    ``scheme://``, such as ``mailto:``, gives null.
+    """
+    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    path = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    folder = F.regexp_extract(url_path(url), r"(?s)^(.*/)", 1)
+    full = F.when(path.startswith("/"), path).when(path == "", url_path(url)) \
+            .otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    # "." stays in the folder and ".." leaves it; both close with a slash at the end.
+    parts = F.split(F.regexp_replace(full, r"/(\.\.?)$", "/$1/"), "/")
+    kept = F.aggregate(
+        F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), F.array().cast("array<string>"),
+        lambda done, part: F.when(part == ".", done)
+                            .when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+                            .otherwise(F.concat(done, F.array(part))))
+    rest = F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+             .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+             .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+             .when(site != "", F.concat(site, F.lit("/"), F.array_join(kept, "/"), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target) of canonical links and redirects written in the pages' HTML."""
     link = F.regexp_extract("html", r"""(?i)<link\s[^>]*rel=["']?canonical["']?[^>]*>""", 0)
@@ -58,7 +83,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]],
     ``pages`` has ``page_id`` and ``url``. ``rules`` is a short list of
     (verdict, host, path): a rule fits its host and all subdomains where the
     page's path starts with the rule's; the longest fitting rule wins.
-    ``links`` has the redirect and canonical edges as (``url``, ``target``).
+    ``links`` has the redirect and canonical edges as (``url``, ``target``); a
+    relative target counts from its url, and one without a host is no edge.
     Returns one row per input row: ``page_id``, ``host``, ``path``, ``rule``
     (null if none fits) and ``verdict``. Without a rule the verdict is that of
     the equivalent pages: allow if a rule allows one of them, else block if a
@@ -76,9 +102,11 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]],
                    .withColumns({"rule": rule, "own": verdict,
                                  "node": F.xxhash64(canonical_address(F.col("url"))),
                                  "named": host != ""}))
-    group = components(
-        links.select(F.xxhash64(canonical_address(F.col("url"))).alias("a"),
-                     F.xxhash64(canonical_address(F.col("target"))).alias("b")))
+    # The hash of a null is a number, so edges without an address go before it.
+    ends = links.select(canonical_address(F.col("url")).alias("a"),
+                        canonical_address(resolved(F.col("target"), F.col("url"))).alias("b")) \
+                .where("a is not null and b is not null")
+    group = components(ends.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b")))
     judged = (judged.join(group, "node", "left")
                     .withColumn("group", F.when(F.col("named"), F.coalesce("component", "node"))))
     passed_on = (judged.where("own is not null").groupBy("group")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from tessera.llm.personal_data import find_personal_data, learn_tagger, redact
 from tessera.llm.quality import held_out, quality_scores
 from tessera.llm.repeats import remove_repeats
 from tessera.llm.top_k import top_k
-from tessera.llm.url_filter import filter_urls
+from tessera.llm.url_filter import canonical_address, filter_urls, resolved
 
 DOCUMENT = "doc_id long, text string, source string, tokens string, mix_pass string"
 
@@ -212,6 +213,26 @@ def test_urls_take_the_verdict_of_their_aliases(spark):
                    4: (None, "allow"), 5: (None, "allow"), 6: ("com/de/", "block")}
 
 
+def test_relative_links_lead_to_pages_of_their_site(spark):
+    pages = spark.createDataFrame(
+        [(1, "http://example.org/es/1"), (2, "http://example.org/x/2"), (3, "http://other.net/a"),
+         (4, "http://other.net/b"), (5, "http://third.net/c")], "page_id long, url string")
+    links = spark.createDataFrame(
+        [("http://example.org/x/2", "/es/1"), ("http://other.net/a", "b?q=1"),
+         ("http://third.net/c", "mailto:c@third.net"), ("http://third.net/c", None)],
+        "url string, target string")
+    got = {r["page_id"]: r["verdict"] for r in
+           filter_urls(pages, [("block", "example.org", "/es/"), ("block", "other.net", "/b")], links).collect()}
+    assert got == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
+    base = "http://a.net/b/c/d;p?q"
+    cases = {t: urljoin(base, t) for t in ["g", "./g", "g/", "/g", "//g.net/x", "?y", "#s", "../g", "../..",
+                                           "../../../g", "g/../h", "..", ".", "https://h.net/../k", "/x?a=b/../c"]}
+    table = spark.createDataFrame(list(cases.items()), "target string, want string")
+    wrong = table.withColumn("got", resolved(F.col("target"), F.lit(base))) \
+                 .where(~canonical_address(F.col("got")).eqNullSafe(canonical_address(F.col("want"))))
+    assert wrong.collect() == []
+
+
 def test_vectors_with_odd_rows(spark):
     table = spark.createDataFrame(
         [(0, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [0.99, 0.1], 1), (3, [0.0, 1.0], 1),
