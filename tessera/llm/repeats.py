@@ -7,7 +7,10 @@ same anchor form a piece of text. Pieces meet by anchor:
 
 * a piece that occurs whole more than once is kept where it comes first;
 * first pieces that share an anchor but differ go into a suffix array over
-  their words, which brings equal passages next to each other.
+  their words, which brings equal passages next to each other;
+* where very many different pieces share an anchor, as around a common line,
+  they are dealt out by the hashes of their passages instead, so no task holds
+  them all.
 
 Only anchors and such pieces are shuffled, never all passages.
 """
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +34,12 @@ ANCHOR = 40
 _WINDOW = LENGTH - ANCHOR + 1
 _SHARD_BYTES = 1 << 20
 _NO_ID = -(1 << 63)
+# An anchor is crowded if one block has more than _BLOCK_PIECES different pieces
+# for it, or all blocks together more than _MOST_PIECES.
+_BLOCK_PIECES = 16
+_MOST_PIECES = 1 << 13
+_CROWDED = -(1 << 62)   # as a content: tells that the anchor is crowded
+_APART = -(1 << 61)     # up to this: a piece of a crowded anchor, sent by itself
 _U = np.uint64
 
 
@@ -75,7 +85,9 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     of its anchor in the low 12 bits. What surely repeats is settled before the
     shuffle: ranges covered by later copies of a piece of the same block, and
     texts that the task has already sent under a smaller id. They give one row
-    each, with minus their length.
+    each, with minus their length. Of a crowded anchor's pieces only the first
+    few are sent under the anchor, with a row that says so; the others are dealt
+    out by content.
     """
     seen: dict[tuple[int, int], int] = {}
     for batch in batches:
@@ -100,8 +112,17 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fresh = ~copy[doc]
             doc, start, end, content = doc[fresh], start[fresh], end[fresh], content[fresh]
             gram = grams[anchor[fresh]].view(np.int64)
-            order, _, later = _later_copies(gram, content, ids[doc + row], tags[doc + row],
-                                            start - offsets[doc])
+            order, begins, later = _later_copies(gram, content, ids[doc + row], tags[doc + row],
+                                                 start - offsets[doc])
+            number = np.cumsum(begins)
+            opens = np.ones(len(order), bool)
+            opens[1:] = gram[order[1:]] != gram[order[:-1]]
+            number -= number[np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))]
+            crowded = order[begins & (number == _BLOCK_PIECES)]
+            marked = gram[crowded]
+            apart = order[number >= _BLOCK_PIECES]
+            gram[apart] = mix((gram[apart] ^ content[apart]).view(_U)).view(np.int64)
+            content[apart] = _APART - (content[apart] & 4095)
             repeats = np.sort(order[later])
             opens = np.ones(len(repeats), bool)
             opens[1:] = ((doc[repeats[1:]] != doc[repeats[:-1]])
@@ -110,23 +131,25 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from_, to = repeats[opens], repeats[np.append(opens[1:], len(repeats)) - 1] \
                 if len(opens) else repeats
             sent = np.sort(order[~later])
-            holder = np.concatenate([doc[sent], doc[from_], copies]) + row
+            holder = np.concatenate([doc[sent], doc[from_], copies, doc[crowded]]) + row
             settled = np.concatenate([end[to] - start[from_], sizes[copies]])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([gram[sent], mix(start[from_].astype(np.uint64)).view(np.int64),
-                                          ids[copies + row]])),
-                 pa.array(np.concatenate([content[sent], -settled])),
+                                          ids[copies + row], marked])),
+                 pa.array(np.concatenate([content[sent], -settled,
+                                          np.full(len(crowded), _CROWDED)])),
                  pa.array(ids[holder]), pa.array(tags[holder]),
                  pa.array(np.concatenate([(start - offsets[doc])[sent], (start - offsets[doc])[from_],
-                                          np.zeros(len(copies), np.int64)]))],
+                                          np.zeros(len(copies) + len(crowded), np.int64)]))],
                 ["gram", "content", "doc_id", "tag", "start"])
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of all pieces with one anchor: later copies go, differing first ones stay open.
 
-    Works on one shuffle partition, which holds every piece of its anchors.
-    ``gram`` is null for what is decided.
+    Works on one shuffle partition, which holds every piece of its anchors but
+    those sent apart. ``gram`` is null for what is decided, ``anchor`` is -1 for
+    open pieces of a crowded anchor.
     """
     table = [b for b in batches if b.num_rows]
     if not table:
@@ -137,28 +160,73 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     gram, content, doc, tag, start = (c[order] for c in (gram, content, doc, tag, start))
     new_gram = np.ones(len(gram), bool)
     new_gram[1:] = gram[1:] != gram[:-1]
-    later |= content < 0
+    mark, apart = content == _CROWDED, (content <= _APART) & (content > _CROWDED)
+    later = (later | (content < 0)) & ~mark & ~apart
     group = np.cumsum(new_gram) - 1
-    open_ = new_content & (content >= 0) & (np.bincount(group, new_content & (content >= 0))[group] > 1)
-    pick = np.flatnonzero(later | open_)
-    size = np.where(content < 0, -content, LENGTH + ((content & 4095) >> 6))
+    first = new_content & (content >= 0)
+    count = np.bincount(group, first)[group]
+    crowded = (np.bincount(group, mark)[group] > 0) | (count > _MOST_PIECES)
+    pick = np.flatnonzero(later | apart | first & (crowded | (count > 1)))
+    code = np.where(apart, _APART - content, content & 4095)
+    size = np.where(later & (content < 0), -content, LENGTH + (code >> 6))
+    anchor = np.where(apart | crowded, -1, code & 63)
     yield pa.RecordBatch.from_arrays(
         [pa.array(gram[pick], mask=later[pick]), pa.array(doc[pick]), pa.array(tag[pick]),
          pa.array(start[pick]), pa.array((start + size)[pick]),
-         pa.array((content[pick] & 63).astype(np.int32))],
+         pa.array(anchor[pick].astype(np.int32))],
         ["gram", "doc_id", "tag", "start", "end", "anchor"])
 
 
+def _passages(pieces: list[tuple]) -> list[np.ndarray]:
+    """Hash, doc_id, tag and start of each distinct passage of (doc_id, tag, start, bytes).
+
+    Of passages that repeat in these pieces all copies stay out but the first;
+    they follow with a start of minus one less than their own.
+    """
+    doc, tag, start, texts = zip(*pieces)
+    sizes = np.array([len(t) for t in texts])
+    passages = sizes - LENGTH + 1
+    piece = np.repeat(np.arange(len(texts)), passages)
+    within = np.arange(len(piece)) - np.repeat(np.cumsum(passages) - passages, passages)
+    at = (np.cumsum(sizes) - sizes)[piece] + within
+    key = SpanHashes(np.frombuffer(b"".join(texts), np.uint8)).of(at, at + LENGTH).view(np.int64)
+    doc, tag, start = (np.array(c, np.int64)[piece] for c in (doc, tag, start))
+    start += within
+    order, begins, later = _later_copies(key, np.zeros(len(key), np.int64), doc, tag, start)
+    keep = order[begins | later]
+    start[order[later]] = -1 - start[order[later]]
+    # What is decided needs no company, so it is dealt out evenly.
+    key[order[later]] = mix((key ^ doc ^ start).view(_U)).view(np.int64)[order[later]]
+    return [c[keep] for c in (key, doc, tag, start)]
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each open piece."""
+    """The bytes of each open piece; for crowded anchors the hashes of its passages."""
+    names = ["gram", "doc_id", "tag", "start", "anchor", "bytes"]
+
+    def hashed(pieces: list[tuple]) -> pa.RecordBatch:
+        found = _passages(pieces)
+        return pa.RecordBatch.from_arrays(
+            [*map(pa.array, found), pa.array(np.full(len(found[0]), -1)),
+             pa.nulls(len(found[0]), pa.binary())], names)
+
     for batch in batches:
-        rows = [(p["gram"], doc, tag, p["start"], p["anchor"], text[p["start"]:p["end"]])
-                for doc, tag, text, open_ in zip(*(c.to_pylist() for c in batch.columns))
-                for p in open_]
+        rows, crowded = [], []
+        for doc, tag, text, open_ in zip(*(c.to_pylist() for c in batch.columns)):
+            for p in open_:
+                piece = text[p["start"]:p["end"]]
+                if p["anchor"] < 0:
+                    crowded.append((doc, tag, p["start"], piece))
+                else:
+                    rows.append((p["gram"], doc, tag, p["start"], p["anchor"], piece))
+            if len(crowded) > _MOST_PIECES:
+                yield hashed(crowded)
+                crowded = []
+        if crowded:
+            yield hashed(crowded)
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6,
-                                            [pa.int64()] * 5 + [pa.binary()])],
-            ["gram", "doc_id", "tag", "start", "anchor", "bytes"])
+                                            [pa.int64()] * 5 + [pa.binary()])], names)
 
 
 def repeated_starts(pieces: list[bytes], anchors: np.ndarray, rank: np.ndarray) -> list[np.ndarray]:
@@ -210,8 +278,12 @@ def repeated_starts(pieces: list[bytes], anchors: np.ndarray, rank: np.ndarray)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated byte ranges among open pieces; rows arrive sorted by anchor."""
+    """Repeated byte ranges among open pieces and passages.
+
+    Rows arrive sorted by anchor or passage, then by document and start.
+    """
     rows: list[tuple] = []
+    first = np.empty((4, 0), np.int64)  # of the passage that the last batch ended with
 
     def decided(part: list[tuple]) -> pa.RecordBatch:
         _, doc, tag, start, anchor, pieces = zip(*part)
@@ -230,7 +302,22 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     size = 0
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
+        single = pc.less(batch.column(4), 0)
+        alone = batch.filter(single)
+        if alone.num_rows:
+            table = np.concatenate([first, [alone.column(i).to_numpy() for i in range(4)]], axis=1)
+            begins = np.ones(table.shape[1], bool)
+            begins[1:] = table[0, 1:] != table[0, :-1]
+            lead = table[:, np.maximum.accumulate(np.where(begins, np.arange(len(begins)), 0))]
+            settled = table[3] < 0
+            again = settled | (table[1:] != lead[1:]).any(axis=0)
+            again[:first.shape[1]] = False
+            first = lead[:, -1:]
+            _, doc, tag, start = table[:, again]
+            start = np.where(start < 0, -1 - start, start)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (doc, tag, start, start + LENGTH))],
+                                             ["doc_id", "tag", "start", "end"])
+        for row in zip(*(c.to_pylist() for c in batch.filter(pc.invert(single)).columns)):
             if size > _SHARD_BYTES and row[0] != rows[-1][0]:
                 yield decided(rows)
                 rows, size = [], 0
@@ -278,7 +365,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     again = (documents.join(open_, ["doc_id", "tag"]).select("doc_id", "tag", "text", "open")
                       .mapInArrow(_cut, "gram long, doc_id long, tag long, start long, anchor long, "
                                         "bytes binary")
-                      .repartition("gram").sortWithinPartitions("gram")
+                      .repartition("gram").sortWithinPartitions("gram", "doc_id", "tag", "start")
                       .mapInArrow(_compare, "doc_id long, tag long, start long, end long"))
     return judged.where("gram is null").select("doc_id", "tag", "start", "end").union(again)
 

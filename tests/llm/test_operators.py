@@ -19,7 +19,7 @@ from tessera.llm.ngram_join import ngram_join
 from tessera.llm.packing import pack
 from tessera.llm.personal_data import find_personal_data, learn_tagger, redact
 from tessera.llm.quality import held_out, quality_scores
-from tessera.llm.repeats import remove_repeats
+from tessera.llm.repeats import _pieces, remove_repeats
 from tessera.llm.top_k import top_k
 from tessera.llm.url_filter import canonical_address, filter_urls, resolved
 
@@ -54,10 +54,10 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
 
 
-def test_repeats_match_a_scan_of_all_passages(documents, nothing):
-    rows = sorted(_corpus(), key=lambda r: -1 if r[0] is None else r[0])
+def _without_repeats(rows: list[tuple]) -> dict:
+    """Size, removed bytes and rest of each text, from a scan of all passages."""
     seen, want = set(), {}
-    for doc_id, text, *_ in rows:
+    for doc_id, text, *_ in sorted(rows, key=lambda r: -1 if r[0] is None else r[0]):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for s in range(len(data) - 99):
@@ -65,11 +65,37 @@ def test_repeats_match_a_scan_of_all_passages(documents, nothing):
             if part in seen:
                 gone[s:s + 100] = b"\1" * 100
             seen.add(part)
-        kept = bytes(c for c, g in zip(data, gone) if not g)
-        want[doc_id] = (len(data), sum(gone), kept)
-    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], bytes(r["kept"]))
-           for r in remove_repeats(documents).collect()}
-    assert got == want and remove_repeats(nothing).count() == 0
+        want[doc_id] = (len(data), sum(gone), bytes(c for c, g in zip(data, gone) if not g))
+    return want
+
+
+def _rest(documents) -> dict:
+    return {r["doc_id"]: (r["n_bytes"], r["n_removed"], bytes(r["kept"]))
+            for r in remove_repeats(documents).collect()}
+
+
+def test_repeats_match_a_scan_of_all_passages(documents, nothing):
+    assert _rest(documents) == _without_repeats(_corpus()) and remove_repeats(nothing).count() == 0
+
+
+def test_repeats_around_a_common_line(spark):
+    """One line in all texts, with other or partly equal text beside it."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(300)]
+    some = lambda k: " ".join(rng.choices(words, k=k))
+    beside = [some(12) for _ in range(5)]
+    rows = []
+    for i in range(400):
+        line = "this line of eighty bytes or so stands in each and every one of the texts here"
+        before = rng.choice(beside) if i % 7 == 0 else some(12)
+        after = rng.choice(beside) if i % 5 == 0 else some(12)
+        rows.append((i, f"{before}\n{line}\n{after}"))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    pieces = table.selectExpr("doc_id", "crc32(cast(text as binary)) as tag", "cast(text as binary) as text") \
+                  .mapInArrow(_pieces, "gram long, content long, doc_id long, tag long, start long")
+    # No anchor brings more than a few pieces of each block together.
+    assert pieces.where("content >= 0").groupBy("gram").count().agg(F.max("count")).first()[0] <= 3 * 16
+    assert _rest(table) == _without_repeats(rows)
 
 
 def test_similar_documents_match_all_pairs(documents, nothing):
