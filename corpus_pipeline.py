@@ -25,10 +25,23 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with similar shingle sets, the one with the smallest id."""
-    groups = ngram_join(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents with similar shingle sets, the one with the smallest id.
+
+    A document is known by its id and its text, as ids may repeat or be null.
+    One with an id goes before those without, and a repeated row stays once.
+    Texts without shingles are like no other and all stay.
+    """
+    named = ngram_join(docs).withColumn("unnamed", F.col("doc_id").isNull())
+    row = F.struct("unnamed", "doc_id", "text_key")
+    alone = F.when(F.col("group").isNull(), row)
+    first = (named.groupBy("group", alone.alias("alone")).agg(F.min(row).alias("first"))
+                  .select(F.col("first.unnamed").alias("unnamed"),
+                          F.coalesce("first.doc_id", F.lit(0)).alias("id"),
+                          F.col("first.text_key").alias("text_key")))
+    keys = {"unnamed": F.col("doc_id").isNull(),
+            "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "text_key": F.xxhash64("text")}
+    return (docs.withColumns(keys).join(first, list(keys), "left_semi")
+                .dropDuplicates(list(keys)).select(*docs.columns))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

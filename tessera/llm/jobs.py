@@ -75,7 +75,8 @@ def license_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 80% of their five-word shingles."""
-    return ngram_join(read_table(spark, root, "documents"))
+    return (ngram_join(read_table(spark, root, "documents"))
+            .select("doc_id", "n_shingles", "component_id"))
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:

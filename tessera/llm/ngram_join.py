@@ -153,8 +153,10 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``documents`` has ``doc_id`` (long) and ``text``; other columns are not
     used. Two documents link when the shared part of their shingle sets is at
     least ``percent`` hundredths of the union. Returns one row per input row:
-    ``doc_id``, ``n_shingles`` (size of the set) and ``component_id``, the
-    smallest ``doc_id`` reachable by links, its own included. Null or
+    ``doc_id``, ``n_shingles`` (size of the set), ``component_id``, the
+    smallest ``doc_id`` reachable by links, its own included, ``text_key``
+    (xxhash64 of the text) and ``group``, which tells groups apart even where
+    their smallest ids are equal; it is null for texts without shingles. Null or
     wordless texts have no shingles and link with nothing. Rows that repeat a
     ``doc_id`` each get their own row; a null ``doc_id`` is never a smallest
     one unless all of the group are null.
@@ -260,7 +262,8 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
                       .join(group.toDF("part", "group"), "part", "left")
                       .withColumn("group", F.coalesce("group", "part")))
     smallest = grouped.groupBy("group").agg(F.min("holder").alias("component_id"))
-    named = grouped.join(smallest, "group").select("class", "component_id")
+    named = grouped.join(smallest, "group").select("class", "component_id", "group")
     return (signatures.join(named, "class", "left")
                       .select("doc_id", "n_shingles",
-                              F.coalesce("component_id", "doc_id").alias("component_id")))
+                              F.coalesce("component_id", "doc_id").alias("component_id"),
+                              "text_key", "group"))
