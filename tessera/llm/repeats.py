@@ -318,6 +318,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*map(pa.array, (doc, tag, start, start + LENGTH))],
                                              ["doc_id", "tag", "start", "end"])
         for row in zip(*(c.to_pylist() for c in batch.filter(pc.invert(single)).columns)):
+            if rows and row[:4] == rows[-1][:4]:
+                continue  # a row repeated whole is one document
             if size > _SHARD_BYTES and row[0] != rows[-1][0]:
                 yield decided(rows)
                 rows, size = [], 0

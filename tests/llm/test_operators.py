@@ -98,6 +98,15 @@ def test_repeats_around_a_common_line(spark):
     assert _rest(table) == _without_repeats(rows)
 
 
+def test_repeated_rows_keep_their_first_passages(spark):
+    rng = random.Random(1)
+    some = lambda k: " ".join(f"w{rng.randrange(300)}" for _ in range(k))
+    passage = some(40)
+    rows = [(i, f"{some(20)} {passage} {some(20)}") for i in range(6)]
+    table = spark.createDataFrame(rows + rows, "doc_id long, text string")
+    assert _rest(table) == _without_repeats(rows)
+
+
 def test_similar_documents_match_all_pairs(documents, nothing):
     sets = {}
     for doc_id, text, *_ in _corpus():
