@@ -80,9 +80,8 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Documents by source, small sources repeated up to twice."""
-    documents = read_table(spark, root, "documents").select("doc_id", "source", "text")
-    return mix_sources(documents).select("doc_id", "source", "mix_pass")
+    """Whole documents by source, small sources repeated up to twice."""
+    return mix_sources(read_table(spark, root, "documents"))
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.components import components
-from tessera.llm.jobs import URL_RULES, tokenizer_json
+from tessera.llm.jobs import URL_RULES, mixed_sources, read_table, tokenizer_json
 from tessera.llm.licenses import scan_licenses
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_vectors import near_vectors
@@ -22,6 +22,7 @@ from tessera.llm.quality import held_out, quality_scores
 from tessera.llm.repeats import _pieces, remove_repeats
 from tessera.llm.top_k import top_k
 from tessera.llm.url_filter import canonical_address, filter_urls, resolved
+from tests.conftest import data_dir
 
 DOCUMENT = "doc_id long, text string, source string, tokens string, mix_pass string"
 
@@ -184,6 +185,11 @@ def test_mixing_keeps_all_documents(documents, nothing):
     assert mix_sources(nothing).count() == 0
 
 
+def test_mixture_has_whole_documents(spark):
+    root = data_dir("sf0.001")
+    assert mixed_sources(spark, root).columns == [*read_table(spark, root, "documents").columns, "mix_pass"]
+
+
 def test_personal_data_is_found_and_redacted(spark, nothing):
     rows = [(i, f"write to ann{i}@mail.example.com from 10.0.{i}.1 now", "s", None, None)
             for i in range(20)] + [(20, None, None, None, None), (21, "none here", "s", None, None)]
