@@ -4,9 +4,10 @@ All shingles have one global order, rare ones first. Documents with equal
 shingle sets form one class. Two classes can only be similar enough if they
 share a shingle among the first few of both (their prefixes), and only if
 enough of both sets comes after the first one they share, so prefixes alone find
-the candidate pairs. For the candidates the global order is cut
-into fragments: each fragment counts the overlap of its part of both sets on
-its own, and the partial overlaps are summed per pair.
+the candidate pairs. For the candidates the sets are cut into fragments by the
+shingles' hashes, not by the global order, which makes fragments of equal size:
+each fragment counts the overlap of its part of both sets on its own, and the
+partial overlaps are summed per pair.
 
 A large group of near copies is not expanded into all pairs: each class is
 compared with a few leaders among those it shares prefix shingles with, and
@@ -112,7 +113,7 @@ def _prefixes(width: int, percent: int, order):
 
 
 def _segments(width: int):
-    """Each set cut into the fragments of the global order, a column for each."""
+    """Each set cut into fragments by hash, a column for each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column(1)):
