@@ -10,6 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.byte_pairs import decode_texts, encode_texts
+from tessera.llm.lexical_search import lexical_search
 from tessera.llm.licenses import scan_licenses
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_vectors import near_vectors
@@ -36,10 +38,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def tokenizer_json(folder: str | None = None) -> str:
-    """Content of the word tokenizer in ``folder`` (default: ``TOKENIZER_DIR``)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
-              encoding="utf-8") as file:
+def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """Content of a tokenizer file in ``folder`` (default: ``TOKENIZER_DIR``)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -123,3 +124,17 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return (pack(read_table(spark, root, "documents"), tokenizer_json())
             .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                     "sequence_id", "offset"))
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text decoded from them."""
+    tokenizer = tokenizer_json(name="byte_bpe_50k.json")
+    coded = decode_texts(encode_texts(read_table(spark, root, "documents"), tokenizer), tokenizer)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with the words of each benchmark item."""
+    return lexical_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
