@@ -29,6 +29,8 @@ from tessera.llm.textblocks import text_blocks
 _SHORT = 256
 _MOST_WORDS = 1_000_000
 _NEVER = 1 << 40
+# Texts are encoded in blocks of so many bytes, and decoded in blocks of so many ids.
+_BLOCK = 1 << 19
 _OTHER, _LETTER, _DIGIT, _SPACE = range(4)
 # Planes above these hold no letters, digits or white space.
 _CHARACTERS = 0x40000
@@ -290,7 +292,7 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = BytePairs(tokenizer)
         for batch in batches:
-            for first, end, data, offsets in text_blocks(batch.column(1)):
+            for first, end, data, offsets in text_blocks(batch.column(1), _BLOCK):
                 ids, bounds = coder.encode(data, offsets, kinds)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:end],
@@ -313,8 +315,14 @@ def decode_texts(encoded: DataFrame, tokenizer: str) -> DataFrame:
             lengths = pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy()
             bounds = np.concatenate([[0], np.cumsum(lengths)])
             ids = pc.fill_null(batch.column(1).flatten(), -1).to_numpy()
-            texts = pa.array(coder.decode(ids, bounds), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
+            first = 0
+            while first < batch.num_rows:
+                end = max(int(np.searchsorted(bounds, bounds[first] + _BLOCK, "right")) - 1, first + 1)
+                texts = coder.decode(ids[bounds[first]:bounds[end]], bounds[first:end + 1] - bounds[first])
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(first, end - first).columns, pa.array(texts, pa.string())],
+                    ["doc_id", "ids", "text"])
+                first = end
 
     rows = encoded.select("doc_id", "ids")
     return rows.mapInArrow(run, f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>, text string")
