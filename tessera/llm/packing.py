@@ -1,6 +1,6 @@
 """Packing of tokenized documents into training sequences of fixed length.
 
-Documents are cut into pieces of at most one sequence. Pieces are dealt into
+Documents are cut into pieces of at most one sequence. The pieces of a task form
 blocks of bounded size, and each block fills its sequences one after the other
 with minimum slack: the longest piece left goes in first, then a subset-sum
 over the remaining lengths, held as the bits of one integer, finds the
@@ -12,21 +12,23 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.storage import saved
 from tessera.llm.textblocks import text_blocks
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _MARK = "<|startoftext|>"
 _MOST_WORDS = 1_000_000
 _WORDS_A_CALL = 200
+_TEXT_BYTES = 1 << 19
+_KINDS = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
 
 
 class WordIds:
@@ -91,26 +93,22 @@ class WordIds:
         return ids, before[bounds - bounds[0]]
 
 
-def _pieces(tokenizer: str, capacity: int, end_id: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
-        end = np.array([end_id], np.uint32)
-        for batch in batches:
-            texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
-            names = batch.column(0).cast(pa.int64()).to_pylist()
-            for first, stop, _, _ in text_blocks(texts):
-                ids, bounds = words.of(texts[first:stop])
-                rows = []
-                for i in range(stop - first):
-                    own = np.concatenate([ids[bounds[i]:bounds[i + 1]], end]).astype("<u4")
-                    for at in range(0, len(own), capacity):
-                        piece = own[at:at + capacity]
-                        rows.append((names[first + i], at, len(piece), piece.tobytes(), len(own)))
-                kinds = [pa.int64()] * 3 + [pa.binary(), pa.int64()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)],
-                    ["doc_id", "start", "length", "ids", "doc_tokens"])
-    return run
+def _pieces(documents: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int
+            ) -> Iterator[tuple]:
+    """Every piece: document, start, length, ids and the document's length."""
+    words = WordIds(tokenizer)
+    end = np.array([end_id], np.uint32)
+    for batch in documents:
+        texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
+        names = batch.column(0).cast(pa.int64()).to_pylist()
+        for first, stop, _, _ in text_blocks(texts, _TEXT_BYTES):
+            ids, bounds = words.of(texts[first:stop])
+            bounds = bounds.tolist()
+            for name, at, to in zip(names[first:stop], bounds, bounds[1:]):
+                own = np.concatenate([ids[at:to], end]).astype("<u4", copy=False)
+                for start in range(0, len(own), capacity):
+                    piece = own[start:start + capacity]
+                    yield name, start, len(piece), piece.tobytes(), len(own)
 
 
 def fill_closest(counts: Counter, capacity: int) -> list[int]:
@@ -147,32 +145,25 @@ def fill_closest(counts: Counter, capacity: int) -> list[int]:
     return chosen
 
 
-def _pack_block(capacity: int):
-    def run(table: pa.Table) -> pa.Table:
-        # The ids stay in Arrow; only the numbers are sorted and dealt.
-        block = table.select(["length", "doc_id", "start"]).to_pandas()
-        block = block.sort_values(["length", "doc_id", "start"], kind="stable")
-        table = table.take(pa.array(block.index.to_numpy()))
-        block = block.reset_index(drop=True)
-        waiting = {int(n): list(rows) for n, rows in block.groupby("length").indices.items()}
-        counts = Counter({n: len(rows) for n, rows in waiting.items()})
-        sequence, offset = np.zeros(len(block), np.int64), np.zeros(len(block), np.int64)
-        number = table["block"][0].as_py() << 32
-        while counts:
-            chosen = Counter(fill_closest(counts, capacity))
-            for _ in range(min(counts[n] // k for n, k in chosen.items())):
-                at = 0
-                for n, k in chosen.items():
-                    for _ in range(k):
-                        row = waiting[n].pop()
-                        sequence[row], offset[row] = number, at
-                        at += n
-                    counts[n] -= k
-                number += 1
-            counts = +counts
-        return (table.drop_columns("block").append_column("sequence_id", pa.array(sequence))
-                     .append_column("offset", pa.array(offset)))
-    return run
+def deal(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Sequence and offset of each piece of a block, and the number of sequences."""
+    waiting = {int(n): np.flatnonzero(lengths == n).tolist() for n in np.unique(lengths)}
+    counts = Counter({n: len(rows) for n, rows in waiting.items()})
+    sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+    number = 0
+    while counts:
+        chosen = Counter(fill_closest(counts, capacity))
+        for _ in range(min(counts[n] // k for n, k in chosen.items())):
+            at = 0
+            for n, k in chosen.items():
+                for _ in range(k):
+                    row = waiting[n].pop()
+                    sequence[row], offset[row] = number, at
+                    at += n
+                counts[n] -= k
+            number += 1
+        counts = +counts
+    return sequence, offset, number
 
 
 def pack(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
@@ -186,12 +177,25 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int
     ``ids`` (its token ids as little-endian 32-bit numbers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` in the sequence. The ids of a sequence's
     pieces, in the order of ``offset``, are the training sequence. Repeated rows
-    are packed as often as they occur.
+    are packed as often as they occur, an empty table gives no pieces, and other
+    columns are ignored.
+
+    Each task packs the documents that it tokenizes, ``block_pieces`` pieces at a
+    time, so no token is stored or moved between tasks. Only the last sequence
+    of a block may be far from full.
     """
-    pieces = saved(documents.select("doc_id", "text")
-                            .mapInArrow(_pieces(tokenizer, capacity, end_id), PIECES), "pieces")
-    blocks = max(1, -(-pieces.count() // block_pieces))
-    block = F.pmod(F.xxhash64("doc_id", "start", F.monotonically_increasing_id()), F.lit(blocks))
-    return (pieces.withColumn("block", block).groupBy("block")
-                  .applyInArrow(_pack_block(capacity),
-                                PIECES + ", sequence_id long, offset long"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _pieces(batches, tokenizer, capacity, end_id)
+        # A task that runs again numbers its sequences as before.
+        number = TaskContext.get().partitionId() << 32
+        while block := list(islice(pieces, block_pieces)):
+            columns = list(zip(*block))
+            sequence, offset, count = deal(np.array(columns[2]), capacity)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values, kind) for values, kind in
+                 zip([*columns, sequence + number, offset], [*_KINDS, pa.int64(), pa.int64()])],
+                ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+            number += count
+
+    return documents.select("doc_id", "text").mapInArrow(
+        run, PIECES + ", sequence_id long, offset long")
