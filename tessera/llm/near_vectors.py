@@ -19,6 +19,7 @@ from tessera.llm.vector_tiles import usable
 _QUERIES = 256
 # Single precision decides which pairs are looked at in double precision.
 _SLACK = 1e-4
+_PAIRS = 1 << 16
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,40 +42,55 @@ def _matrix(units) -> np.ndarray:
                          np.float64).reshape(len(units), width // 8)
 
 
-def _build(shard: pd.DataFrame) -> pd.DataFrame:
-    shard = shard.sort_values("vec_id")
-    graph = SmallWorld(_matrix(shard["unit"]))
-    width = graph.audited_width()
-    content = pickle.dumps((shard["vec_id"].to_numpy(), _matrix(shard["unit"]), vars(graph), width))
-    return pd.DataFrame({"label": shard["label"][:1], "graph": [content]})
-
-
-def _tiles(block: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"label": block["label"][:1], "ids": [block["vec_id"].to_numpy().tobytes()],
-                         "units": [_matrix(block["unit"]).tobytes()]})
+def _build(least: float):
+    def run(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.sort_values("vec_id")
+        vectors = _matrix(shard["unit"])
+        graph = SmallWorld(vectors)
+        width = graph.audited_width(least - _SLACK)
+        content = pickle.dumps((shard["vec_id"].to_numpy(), shard["n"].to_numpy(), vectors,
+                                vars(graph), width))
+        return pd.DataFrame({"label": shard["label"][:1], "shard": shard["shard"][:1], "graph": [content]})
+    return run
 
 
 def _ask(least: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                ids, vectors, state, width = pickle.loads(batch.column(2)[row].as_py())
-                graph = SmallWorld.restored(state)
-                query_ids = np.frombuffer(batch.column(0)[row].as_py(), np.int64)
-                queries = np.frombuffer(batch.column(1)[row].as_py()).reshape(len(query_ids), -1)
-                both = min(queries.shape[1], vectors.shape[1])
-                asked = np.zeros((len(queries), vectors.shape[1]))
-                asked[:, :both] = queries[:, :both]
+    """How many rows each query links with in a shard, and links that join the same groups.
+
+    A dense group has far more pairs than members. So each vector found is linked
+    with the first query that found it, and every other query with that first one.
+    """
+    def run(queries: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
+        links = [np.empty((0, 3), np.int64)]
+        if len(queries) and len(shard):
+            ids, copies, vectors, state, width = pickle.loads(shard["graph"].iloc[0])
+            graph = SmallWorld.restored(state)
+            finder = np.full(len(ids), -1)
+            for first in range(0, len(queries), _QUERIES):
+                block = queries[first:first + _QUERIES]
+                own, units = block["vec_id"].to_numpy(), _matrix(block["unit"])
+                both = min(units.shape[1], vectors.shape[1])
+                asked = np.zeros((len(units), vectors.shape[1]))
+                asked[:, :both] = units[:, :both]
                 q, v = graph.within(asked, least - _SLACK, width)
-                near = np.einsum("pd,pd->p", asked[q], vectors[v]) >= least
-                a, b = query_ids[q[near]], ids[v[near]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)[a != b]), pa.array(np.maximum(a, b)[a != b])],
-                    ["a", "b"])
+                near = np.concatenate([np.einsum("pd,pd->p", asked[q[i:i + _PAIRS]], vectors[v[i:i + _PAIRS]])
+                                       >= least for i in range(0, len(q), _PAIRS)] or [q > 0])
+                near &= own[q] != ids[v]
+                q, v = q[near], v[near]
+                count = np.bincount(q, copies[v], len(own)).astype(np.int64)
+                links.append(np.column_stack([own, np.full(len(own), -1), count])[count > 0])
+                new, at = np.unique(v, return_index=True)
+                at = at[finder[new] < 0]
+                finder[v[at]] = own[q[at]]
+                pairs = np.unique(np.column_stack([own[q], finder[v]]), axis=0)
+                pairs = np.concatenate([pairs, np.column_stack([ids[v[at]], finder[v[at]]])])
+                links.append(np.column_stack([pairs, np.zeros(len(pairs), np.int64)])[pairs[:, 0] != pairs[:, 1]])
+        return pd.DataFrame(np.concatenate(links), columns=["a", "b", "n"])
     return run
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.93, shard_rows: int = 8192) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.93, shard_rows: int = 16_384,
+                 part_rows: int = 2048) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``least``.
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``. Equal vectors are
@@ -82,9 +98,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, shard_rows: int = 8192
     (other rows linked directly), ``component_id`` (smallest ``vec_id``
     reachable) and ``kept`` (whether it is that one). A row links with nothing
     if its id, label or vector is null, or the vector is zero or has a null or
-    non-finite component. Shorter vectors count as filled up with zeros. Each
-    shard widens its search until it finds the true nearest vector for 97% of
-    a sample; pairs below ``least`` never link.
+    non-finite component. Shorter vectors count as filled up with zeros. Rows
+    with one ``vec_id`` but different vectors share all their links. Each shard
+    widens its search until it finds 97% of the links of a sample; pairs below
+    ``least`` never link.
+
+    Every ``part_rows`` vectors of a label ask every shard of the label in a task
+    of their own, so a label that holds most rows is spread like any other.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
     units = saved(rows.where("vec_id is not null and label is not null")
@@ -92,29 +112,30 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, shard_rows: int = 8192
                                   .add("unit", "binary")), "units")
     copies = saved(units.groupBy("label", "unit").agg(F.min("vec_id").alias("first"),
                                                       F.count("*").alias("n")), "copies")
-    single = copies.select(F.col("first").alias("vec_id"), "label", "unit")
-    shards = single.groupBy("label").agg(F.count("*").alias("rows"))
-    dealt = (single.join(shards, "label")
-                   .withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("rows") / shard_rows)))
-                   .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("rows") / _QUERIES))))
+    single = copies.select(F.col("first").alias("vec_id"), "label", "unit", "n")
+    pieces = lambda size: F.ceil(F.col("rows") / size).cast("int")
+    sizes = single.groupBy("label").agg(F.count("*").alias("rows")) \
+                  .select("label", pieces(shard_rows).alias("shards"), pieces(part_rows).alias("parts"))
+    dealt = single.join(sizes, "label")
+    among = lambda count: F.pmod(F.xxhash64("vec_id", F.lit(count)), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     kind = dict(rows.dtypes)["label"]
-    graphs = saved(dealt.select("label", "shard", "vec_id", "unit").groupBy("label", "shard")
-                        .applyInPandas(_build, f"label {kind}, graph binary"), "graphs")
-    tiles = dealt.select("label", "block", "vec_id", "unit").groupBy("label", "block") \
-                 .applyInPandas(_tiles, f"label {kind}, ids binary, units binary")
-    # Every block of queries asks every shard of its label.
-    links = saved(tiles.join(graphs, "label").select("ids", "units", "graph")
-                       .mapInArrow(_ask(least), "a long, b long").distinct(), "links")
-    size = copies.select(F.col("first").alias("node"), "n")
-    ways = links.union(links.select("b", "a")).toDF("first", "node")
-    beyond = ways.join(size, "node").groupBy("first").agg(F.sum("n").alias("beyond"))
-    group = components(links).toDF("first", "component")
+    graphs = saved(dealt.select("label", among("shards").alias("shard"), "vec_id", "unit", "n")
+                        .groupBy("label", "shard")
+                        .applyInPandas(_build(least), f"label {kind}, shard int, graph binary"), "graphs")
+    task = ["label", "shard", "part"]
+    asking = dealt.select("label", each("shards").alias("shard"), among("parts").alias("part"), "vec_id", "unit")
+    asked = graphs.join(sizes, "label").select("label", "shard", each("parts").alias("part"), "graph")
+    found = saved(asking.groupBy(*task).cogroup(asked.groupBy(*task))
+                        .applyInPandas(_ask(least), "a long, b long, n long"), "links")
+    beyond = found.where("n > 0").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("beyond"))
+    group = components(found.where("n = 0").select("a", "b")).toDF("first", "component")
     named = (copies.join(beyond, "first", "left").join(group, "first", "left")
                    .select("label", "unit",
                            (F.col("n") - 1 + F.coalesce("beyond", F.lit(0))).alias("n_links"),
                            F.coalesce("component", "first").alias("component_id")))
-    found = units.join(named, ["label", "unit"]).select("vec_id", "n_links", "component_id") \
-                 .dropDuplicates(["vec_id"])
+    found = units.join(named, ["label", "unit"]).groupBy("vec_id").agg(
+        F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
     return (rows.select("vec_id").join(found, "vec_id", "left")
                 .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

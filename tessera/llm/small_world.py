@@ -112,28 +112,22 @@ class SmallWorld:
                ) -> tuple[np.ndarray, np.ndarray]:
         """(query, vector) index pairs that score at least ``least``.
 
-        A query whose whole beam is that close is asked again with a wider one.
+        A query whose whole beam is that close is in a dense group, which a walk
+        would only leave slowly; it is compared with all vectors instead.
         """
-        pairs, todo = [], np.arange(len(queries))
-        while len(todo):
-            ids, scores = self.search(queries[todo], width)
-            full = (scores[:, -1] >= least) & (width < len(self.vectors))
-            row, column = np.nonzero((scores >= least) & ~full[:, None])
-            pairs.append(np.column_stack([todo[row], ids[row, column]]))
-            todo, width = todo[full], width * 2
-        pairs = np.concatenate(pairs) if pairs else np.empty((0, 2), np.int64)
-        return pairs[:, 0], pairs[:, 1]
+        ids, scores = self.search(queries, width)
+        full = np.flatnonzero(scores[:, -1] >= least)
+        scores[full] = -np.inf
+        row, column = np.nonzero(scores >= least)
+        exact, vector = np.nonzero(queries[full].astype(np.float32) @ self.vectors.T >= least)
+        return np.append(row, full[exact]), np.append(ids[row, column], vector)
 
-    def audited_width(self, width: int = 32, sample: int = 128, recall: float = 0.97) -> int:
-        """The beam that finds the nearest other vector of a sample often enough."""
+    def audited_width(self, least: float, width: int = 32, sample: int = 512,
+                      recall: float = 0.97) -> int:
+        """The beam that finds enough of the pairs of a sample that score ``least``."""
         picked = np.linspace(0, len(self.vectors) - 1, min(sample, len(self.vectors))).astype(int)
-        exact = self.vectors[picked] @ self.vectors.T
-        exact[np.arange(len(picked)), picked] = -np.inf
-        best = exact.max(1)
-        while width < len(self.vectors):
-            ids, scores = self.search(self.vectors[picked], width)
-            found = np.where(ids == picked[:, None], -np.inf, scores).max(1)
-            if (found >= best - 1e-5).mean() >= recall:
-                break
+        asked = self.vectors[picked]
+        wanted = np.count_nonzero(asked @ self.vectors.T >= least)
+        while width < len(self.vectors) and len(self.within(asked, least, width)[0]) < recall * wanted:
             width *= 2
         return width

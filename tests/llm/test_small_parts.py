@@ -93,7 +93,7 @@ def test_small_world_finds_close_vectors():
     vectors = np.concatenate([base, near])
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
     graph = SmallWorld(vectors)
-    a, b = graph.within(vectors, 0.93, graph.audited_width())
+    a, b = graph.within(vectors, 0.93, graph.audited_width(0.93))
     found = {(i, j) for i, j in zip(a.tolist(), b.tolist()) if i != j}
     want = {(i, j) for i, j in np.argwhere(vectors @ vectors.T >= 0.93).tolist() if i != j}
     assert found <= want and len(found) >= 0.95 * len(want)
