@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import components
 
+# Parameters that tell where a visitor came from.
+_TRACKING = r"^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
+
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -34,12 +37,15 @@ def url_path(url: Column) -> Column:
 def canonical_address(url: Column) -> Column:
     """One spelling for the addresses under which a site serves the same page.
 
-    Scheme, query, fragment, a leading ``www.`` or ``m.``, a closing slash and
-    an ``.html`` ending do not distinguish pages. Null where there is no host.
+    Scheme, fragment, a leading ``www.`` or ``m.``, a closing slash, an ``.html``
+    ending and the parameters of ``_TRACKING`` do not distinguish pages; the rest
+    of the query does. Null where there is no host.
     """
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
     path = F.regexp_replace(url_path(url), r"(\.html?|/+)$", "")
-    return F.when(host != "", F.concat(host, path))
+    query = F.split(F.regexp_extract(url, r"(?s)://[^?#]*\?([^#]*)", 1), "&")
+    query = F.array_join(F.filter(query, lambda p: (p != "") & ~p.rlike(_TRACKING)), "&")
+    return F.when(host != "", F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
 def resolved(target: Column, url: Column) -> Column:

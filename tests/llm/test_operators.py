@@ -245,7 +245,7 @@ def test_license_passages_with_foreign_words_and_of_later_clauses(spark):
 
 def test_urls_take_the_verdict_of_their_aliases(spark):
     pages = spark.createDataFrame(
-        [(1, "http://a.example.org/es/1"), (2, "https://copy.net/x?a=1"), (3, "http://other.net/y"),
+        [(1, "http://a.example.org/es/1"), (2, "https://copy.net/x?utm_source=1"), (3, "http://other.net/y"),
          (4, None), (5, "no address"), (6, "http://EXAMPLE.com/de/2#t")], "page_id long, url string")
     links = spark.createDataFrame([("https://copy.net/x", "http://a.example.org/es/1")],
                                   "url string, target string")
@@ -265,6 +265,16 @@ def test_relative_links_lead_to_pages_of_their_site(spark):
     got = {r["page_id"]: r["verdict"] for r in
            filter_urls(pages, [("block", "example.org", "/es/"), ("block", "other.net", "/b")], links).collect()}
     assert got == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
+    # One script sends visitors to many sites; its pages differ in their query only.
+    pages = spark.createDataFrame([(1, "http://go.net/out?u=a", None), (2, "http://go.net/out?u=b&utm_source=x", None),
+                                   (3, "http://go.net/out?u=b", None), (3, "http://go.net/out?u=b", None)],
+                                  "page_id long, url string, verdict string")
+    links = spark.createDataFrame([("http://go.net/out?u=a", "http://example.org/es/1"),
+                                   ("http://go.net/out?u=b", "http://example.org/en/2")], "url string, target string")
+    got = filter_urls(pages.union(spark.createDataFrame([(4, "http://example.org/es/1", None)], pages.schema)),
+                      [("block", "example.org", "/es/")], links).collect()
+    assert sorted((r["page_id"], r["verdict"]) for r in got) == \
+        [(1, "block"), (2, "allow"), (3, "allow"), (3, "allow"), (4, "block")]
     base = "http://a.net/b/c/d;p?q"
     cases = {t: urljoin(base, t) for t in ["g", "./g", "g/", "/g", "//g.net/x", "?y", "#s", "../g", "../..",
                                            "../../../g", "g/../h", "..", ".", "https://h.net/../k", "/x?a=b/../c"]}
