@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.char_tagger import PAD, CharTagger, encode
+from tessera.llm.storage import drawn
 
 KINDS = ["email", "ip", "card", "phone"]
 SPANS = "array<struct<kind:string,start:long,end:long,pattern:boolean>>"
@@ -31,6 +32,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]")
 
 _WINDOW, _STEP, _MARGIN = 64, 32, 16
+_TEXT_WINDOWS = 100
 _NAME = _LOCAL - frozenset("._%+-")
 
 
@@ -94,13 +96,16 @@ def _tag_row(text: str, starts: np.ndarray) -> np.ndarray:
 def learn_tagger(documents: DataFrame, sample_rows: int = 1500) -> CharTagger | None:
     """Train on the pattern spans of at most ``sample_rows`` texts.
 
-    Texts are drawn by hash among those with a digit or ``@``. Without any span
+    Texts are drawn by hash among those with a digit or ``@``; each gives at most
+    ``_TEXT_WINDOWS`` windows, evenly spread over its length. Without any span
     there is nothing to learn and the result is None.
     """
-    signed = documents.where(F.col("text").rlike("[0-9@]") & (F.length("text") < 20_000))
-    texts = [r[0] for r in signed.select("text").orderBy(F.xxhash64("text")).limit(sample_rows)
-                                 .toLocalIterator()]
-    pairs = [(w, _tag_row(t, s)) for t in texts for s, w in [_windows(t)]]
+    signed = documents.select("text").where(F.col("text").rlike("[0-9@]"))
+    pairs = []
+    for row in drawn(signed, "text", sample_rows).toLocalIterator():
+        starts, windows = _windows(row["text"])
+        some = np.unique(np.linspace(0, len(starts) - 1, min(len(starts), _TEXT_WINDOWS)).astype(int))
+        pairs.append((windows[some], _tag_row(row["text"], starts[some])))
     if not any(tags.any() for _, tags in pairs):
         return None
     return CharTagger(np.concatenate([w for w, _ in pairs]),

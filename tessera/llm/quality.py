@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import saved
+from tessera.llm.storage import drawn, saved
 from tessera.llm.textblocks import SpanHashes, text_blocks, word_spans
 
 _CODES = np.arange(256)
@@ -142,10 +142,9 @@ def _fit(features: DataFrame, labels: DataFrame, sample_rows: int) -> PositiveUn
     known = (labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
                    .groupBy("doc_id").agg(F.max("quality").alias("quality")))
     prior = known.agg(F.avg("quality")).first()[0]
-    drawn = F.xxhash64("doc_id", F.lit("draw"))
 
     def sample(df: DataFrame) -> np.ndarray:
-        found = df.orderBy(drawn).limit(sample_rows).select("features").toArrow()
+        found = drawn(df, "doc_id", sample_rows).select("features").toArrow()
         return found.column(0).combine_chunks().flatten().to_numpy().reshape(-1, FEATURES) \
                     .astype(np.float64)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.session import new_run_dir
 
@@ -27,3 +28,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     finally:
         spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def drawn(df: DataFrame, by: str, most: int) -> DataFrame:
+    """At most ``most`` rows of ``df``, drawn by the hash of column ``by``.
+
+    Only rows whose hash lies below a share that gives about twice as many are
+    sorted, so what the last task receives does not grow with the table.
+    """
+    hashed, span = F.xxhash64(by, F.lit("draw")), 1 << 31
+    share = min(1.0, (2 * most + 100) / max(df.count(), 1))
+    return df.where(F.pmod(hashed, F.lit(span)) <= int(share * span)).orderBy(hashed).limit(most)
