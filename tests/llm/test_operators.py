@@ -259,7 +259,7 @@ def test_relative_links_lead_to_pages_of_their_site(spark):
         [(1, "http://example.org/es/1"), (2, "http://example.org/x/2"), (3, "http://other.net/a"),
          (4, "http://other.net/b"), (5, "http://third.net/c")], "page_id long, url string")
     links = spark.createDataFrame(
-        [("http://example.org/x/2", "/es/1"), ("http://other.net/a", "b?q=1"),
+        [("http://example.org/x/2", "/es/1"), ("http://other.net/a", "b?utm_medium=q"),
          ("http://third.net/c", "mailto:c@third.net"), ("http://third.net/c", None)],
         "url string, target string")
     got = {r["page_id"]: r["verdict"] for r in
