@@ -1,13 +1,10 @@
-"""Walking linked rows (each row names the next one) level by level.
+"""Walking linked rows (each row names the next one) within an entity.
 
 A row links to its parent when its ``link`` column equals the parent's
-``node`` column within the same entity; roots have a null ``link``. The walk
-is a frontier loop of joins on (entity, node): each level joins only the rows
-reached last time, never the whole result so far. The linked rows are hash
-partitioned on the join key once and checkpointed with that partitioning, so
-each level shuffles only its frontier. The per-level frontier is
-checkpointed to the configured checkpoint folder, so the lineage stays one
-level long and a lost executor only recomputes the current level.
+``node`` column within the same entity; roots have a null ``link``. An entity has
+few rows (a resident moves a dozen times), so they are brought together in one
+shuffle and all paths are followed there with array functions: the number of
+shuffles does not depend on the depth.
 """
 
 from __future__ import annotations
@@ -15,61 +12,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import materialize
 
-_ID = "_row_id"
+def _walk(df: DataFrame, entity: str, node: str, link: str, depth: str) -> DataFrame:
+    """(row, depth) for every row at the end of a simple path from a root."""
+    types = dict(df.dtypes)
+    row = f"struct<node:{types[node]},link:{types[link]}>"
+    state = f"struct<paths:array<array<{row}>>,found:array<struct<row:{row},depth:int>>>"
+    both = lambda paths, found: F.struct(paths.alias("paths"), found.alias("found")).cast(state)
+    ends = lambda paths, level: F.transform(
+        paths, lambda path: F.struct(F.element_at(path, -1).alias("row"), level.alias("depth")))
 
+    rows = F.col("_rows")
+    roots = F.transform(F.filter(rows, lambda r: r["link"].isNull()), lambda r: F.array(r))
 
-def _distinct_rows(df: DataFrame, entity: str, node: str, link: str) -> DataFrame:
-    rows = df.select(entity, node, link).distinct()
-    return rows.withColumn(
-        _ID, F.concat_ws("\u0001", F.col(node), F.coalesce(F.col(link), F.lit(""))))
+    def longer(done, level):
+        paths = F.flatten(F.transform(done["paths"], lambda path: F.transform(
+            F.filter(rows, lambda r: (r["link"] == F.element_at(path, -1)["node"])
+                     & ~F.array_contains(path, r)),
+            lambda r: F.concat(path, F.array(r)))))
+        return both(paths, F.concat(done["found"], ends(paths, level)))
 
+    together = df.groupBy(entity).agg(F.collect_set(
+        F.struct(F.col(node).alias("node"), F.col(link).alias("link"))).alias("_rows"))
+    # A path holds each row once, so it is never longer than their number.
+    levels = F.slice(F.sequence(F.lit(1), F.size(rows)), 2, F.size(rows))
+    found = F.aggregate(levels, both(roots, ends(roots, F.lit(1))), longer, lambda done: done["found"])
+    return (together.select(entity, F.explode(F.array_distinct(found)).alias("_end"))
+                    .select(entity, F.col("_end.row.node").alias(node),
+                            F.col("_end.row.link").alias(link), F.col("_end.depth").alias(depth)))
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise one level in the checkpoint folder and drop its lineage."""
-    return materialize(df)
 
-
-def _walk(df: DataFrame, entity: str, node: str, link: str, depth: str,
-          all_paths: bool) -> DataFrame:
-    """(row, depth) pairs on simple paths from the roots, level by level.
-
-    With ``all_paths`` every simple path is followed. Without it, only one
-    path per row and level is kept: enough for smallest levels, because a
-    row that another path would have continued to is already on the kept
-    path, hence reached at a smaller level.
-
-    Every level is checkpointed: its plan then starts from saved rows, so
-    neither planning time nor recomputation grows with the depth.
-    """
-    rows = _distinct_rows(df, entity, node, link)
-    children = _cut(rows.select(entity, F.col(link).alias("_parent"), node,
-                                link, _ID).repartition(entity, "_parent"))
-    frontier = _cut(children.where(F.col(link).isNull())
-                            .select(entity, node, link, _ID,
-                                    F.array(F.col(_ID)).alias("_path")))
-    found = [frontier.select(entity, node, link, F.lit(1).alias(depth))]
-    level = 1
-    while True:
-        nxt = (frontier.select(entity, F.col(node).alias("_parent"), "_path")
-                       .join(children, on=[entity, "_parent"])
-                       .where(~F.array_contains("_path", F.col(_ID)))
-                       .select(entity, node, link, _ID,
-                               F.array_append("_path", F.col(_ID)).alias("_path")))
-        if not all_paths:
-            nxt = nxt.groupBy(entity, node, link, _ID).agg(
-                F.min("_path").alias("_path"))
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
-            break
-        level += 1
-        found.append(nxt.select(entity, node, link, F.lit(level).alias(depth)))
-        frontier = nxt
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result.distinct()
 def chain_levels(df: DataFrame, entity: str, node: str, link: str,
                  level: str = "level") -> DataFrame:
     """Every row reachable from a root, with the smallest level reaching it.
@@ -77,7 +49,7 @@ def chain_levels(df: DataFrame, entity: str, node: str, link: str,
     Roots (null ``link``) are level 1. Rows that no root reaches, loops
     included, do not appear.
     """
-    walked = _walk(df, entity, node, link, level, all_paths=False)
+    walked = _walk(df, entity, node, link, level)
     return walked.groupBy(entity, node, link).agg(F.min(level).alias(level))
 
 
@@ -88,4 +60,4 @@ def chain_paths(df: DataFrame, entity: str, node: str, link: str,
     A path never revisits a row already on it, so loops end. A row reached
     by paths of different lengths appears once per distinct length.
     """
-    return _walk(df, entity, node, link, depth, all_paths=True)
+    return _walk(df, entity, node, link, depth)

@@ -99,13 +99,13 @@ def test_oldest_address_brute_force(spark, scale):
 
 def test_resident_address_history_brute_force(spark):
     depths = _walk(_fetch("address_moves", "odd", "resident_id, pcode, new_pcode"))
-    level = {row: min(ds) for row, ds in depths.items()}
+    level = {row: max(ds) for row, ds in depths.items()}
     districts = dict(_fetch("postal_codes", "odd", "pcode, district_name"))
     want = {}
     for rid in {row[0] for row in level}:
         mine = {row: lv for row, lv in level.items() if row[0] == rid}
         top = max(mine.values())
-        current = min(row[1] for row, lv in mine.items() if lv == 1)
+        current = min(row[1] for row in mine if row[2] is None)
         oldest = min(row[1] for row, lv in mine.items() if lv == top)
         want[rid] = (current, oldest, top - 1, districts.get(current))
     got = {r["resident_id"]: (r["current_pcode"], r["oldest_pcode"], r["moves"],

@@ -40,13 +40,20 @@ def test_no_row_udfs_or_pairwise_joins(spark, job):
         assert "ArrowEvalPython" not in plan
 
 
-def test_first_rows_are_limited_before_the_shuffle(spark):
+def test_first_rows_are_reduced_before_the_shuffle(spark):
     from tessera.plans import receipts
 
-    for job in (receipts.first_receipt_per_customer,
-                receipts.lowest_receipt_per_customer):
-        plan = _plan(job(spark, data_dir("sf0.01")))
-        assert "WindowGroupLimit" in plan and "Partial" in plan
+    plan = _plan(receipts.first_receipt_per_customer(spark, data_dir("sf0.01")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # The lowest price of each customer is aggregated and joined back.
+    plan = _plan(receipts.lowest_receipt_per_customer(spark, data_dir("sf0.01")))
+    assert "partial_min(price" in plan and "Window" not in plan
+
+
+def test_address_walks_shuffle_once_per_resident(spark):
+    from tessera.plans import moves
+
+    assert _plan(moves.oldest_address(spark, data_dir("sf0.01"))).count("Exchange") <= 2
 
 
 def test_point_filters_reach_the_scan(spark):
