@@ -48,3 +48,18 @@ def wall_clock_instant(c: str, time_zone: str):
 def wall_clock_value(ts, time_zone: str):
     """The zone-less wall-clock value of an instant from ``wall_clock_instant``."""
     return F.to_utc_timestamp(ts, time_zone).cast("timestamp_ntz")
+
+
+def _batch_path(table_dir: str, number: int) -> str:
+    return f"{table_dir.rstrip('/')}/{BATCH}={number}"
+
+
+def is_written(spark: SparkSession, table_dir: str, number: int) -> bool:
+    """Whether batch ``number`` has been written whole to its folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{_batch_path(table_dir, number)}/_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def write_batch(df: DataFrame, table_dir: str, number: int, *by: str) -> None:
+    """Write the rows of batch ``number`` to its own folder, partitioned by ``by``."""
+    df.write.mode("append").partitionBy(*by).parquet(_batch_path(table_dir, number))

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.sources.tables import SCHEMAS
-from tessera.streaming.changelog import BATCH
+from tessera.streaming.changelog import BATCH, is_written, write_batch
 
-_DAY = "issue_day"
-_STORED = f"{_DAY} date, {BATCH} bigint"
+_MONTH = "issue_month"
+_STORED = f"{BATCH} bigint, {_MONTH} string"
 
 
 def receipts_stream(spark: SparkSession, landing_dir: str,
@@ -43,16 +43,18 @@ def _prepare(spark: SparkSession, table_dir: str) -> None:
 
 
 def _add_new(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Append the receipts of ``batch`` that no earlier batch has stored."""
+    """Store the receipts of ``batch`` that no earlier batch has stored."""
+    if is_written(batch.sparkSession, table_dir, batch_id):
+        return
     rows = (batch.dropDuplicates(["receipt_id"])
-                 .withColumn(_DAY, F.to_date("issued_at")))
-    days = [r[0] for r in rows.select(_DAY).distinct().collect()]  # at most the calendar
+                 .withColumn(_MONTH, F.date_format("issued_at", "yyyy-MM")))
+    months = [r[0] for r in rows.select(_MONTH).distinct().collect()]  # at most the calendar
     known = _stored(batch.sparkSession, table_dir).where(
-        (F.col(_DAY).isin([d for d in days if d]) | F.col(_DAY).isNull())
+        (F.col(_MONTH).isin([m for m in months if m]) | F.col(_MONTH).isNull())
         & (F.col(BATCH) < batch_id))
-    (rows.join(known.select("receipt_id"), "receipt_id", "left_anti")
-         .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-         .write.mode("append").partitionBy(_DAY, BATCH).parquet(table_dir))
+    new = rows.join(known.select("receipt_id"), "receipt_id", "left_anti")
+    # Brings each month together, splits large ones and merges small ones.
+    write_batch(new.hint("rebalance", _MONTH), table_dir, batch_id, _MONTH)
 
 
 def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str,
@@ -63,7 +65,7 @@ def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoin
 
 def start_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Append each receipt once to a Parquet table partitioned by issue day."""
+    """Append each receipt once to a Parquet table partitioned by batch and issue month."""
     _prepare(stream.sparkSession, table_dir)
     return _start(stream, lambda batch, number: _add_new(batch, number, table_dir),
                   checkpoint_dir, available_now)
@@ -83,12 +85,13 @@ def start_shop_totals(stream: DataFrame, table_dir: str, checkpoint_dir: str,
 
     def write(batch: DataFrame, number: int) -> None:
         _add_new(batch, number, receipts)
+        if is_written(batch.sparkSession, totals, number):
+            return
         added = (_stored(batch.sparkSession, receipts).where(F.col(BATCH) == number)
                  .dropDuplicates(["receipt_id"]))
-        (added.groupBy("shop_id", F.col(_DAY).alias("day"), BATCH)
-              .agg(F.count(F.lit(1)).alias("receipts"),
-                   F.sum("price").cast("bigint").alias("total_price"))
-              .write.mode("append").parquet(totals))
+        write_batch(added.groupBy("shop_id", F.to_date("issued_at").alias("day"))
+                         .agg(F.count(F.lit(1)).alias("receipts"),
+                              F.sum("price").cast("bigint").alias("total_price")), totals, number)
 
     return _start(stream, write, checkpoint_dir, available_now)
 

@@ -88,6 +88,19 @@ def test_late_and_future_receipts_are_kept(spark):
     assert sum(r["total_price"] for r in totals) == 22
 
 
+def test_a_replayed_batch_adds_nothing(spark, tmp_path):
+    """Any reader of the folder sees each receipt once, in few files."""
+    table, schema = f"{tmp_path}/receipts", SCHEMAS["receipts"]
+    first = spark.createDataFrame([_receipt(i, "s1", 1, i, i) for i in range(200)], schema)
+    second = spark.createDataFrame([_receipt(i, "s1", 1, i, i) for i in range(190, 210)], schema)
+    sr._prepare(spark, table)
+    for number, batch in ((0, first), (1, second), (1, second)):
+        sr._add_new(batch, number, table)
+    stored = spark.read.schema(schema).parquet(table)
+    assert sorted(r["receipt_id"] for r in stored.collect()) == list(range(210))
+    assert len(stored.where("receipt_id is not null").inputFiles()) <= 12
+
+
 def _booking(rid, shop, booked_h, loaded_h, status="booked"):
     return (rid, shop, "n", 2, T0.date(), status, None,
             T0 + dt.timedelta(hours=booked_h), T0 + dt.timedelta(hours=loaded_h))
