@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.labels import trend
 from tessera.functions.text import code_points
 from tessera.session import new_run_dir
-from tessera.sources.tables import load_distinct
+from tessera.sources.tables import load, load_distinct
 from tessera.sources.versions import write_version
 
 
@@ -135,3 +135,32 @@ SELECT item_id, year, price_tax_ex,
        min(price_tax_ex) OVER (PARTITION BY item_id ORDER BY year) AS running_min
 FROM (SELECT DISTINCT * FROM price_history)
 """
+
+
+def price_index_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """The general price level per year, chained over the items priced in both of two years.
+
+    The change of a year is the geometric mean of its items' price changes. A year
+    without such items starts a new chain at 100.
+    """
+    prices = load(spark, root, "price_history").where("price_tax_ex > 0") \
+        .groupBy("item_id", "year").agg(F.min("price_tax_ex").alias("price"))
+    by_year = Window.partitionBy("item_id").orderBy("year")
+    before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("price").over(by_year))
+    years = (prices.withColumn("growth", F.log(F.col("price") / before)).groupBy("year")
+                   .agg(F.count("growth").alias("items"), F.avg("growth").alias("growth")))
+    # From here on there is one row per calendar year.
+    order = Window.partitionBy(F.lit(0)).orderBy("year")
+    chains = years.withColumn("chain", F.sum((F.col("items") == 0).cast("int")).over(order))
+    grown = F.sum(F.coalesce("growth", F.lit(0.0))).over(Window.partitionBy("chain").orderBy("year"))
+    return chains.select("year", "items", F.exp("growth").alias("change"), (100 * F.exp(grown)).alias("price_index"))
+
+
+PRICE_INDEX_BY_YEAR_SQL = """
+WITH p AS (SELECT DISTINCT item_id, year, price_tax_ex AS price FROM price_history WHERE price_tax_ex > 0),
+y AS (SELECT p.year, count(b.price) AS items, avg(ln(p.price / b.price)) AS growth
+      FROM p LEFT JOIN p b ON b.item_id = p.item_id AND b.year = p.year - 1 GROUP BY 1),
+c AS (SELECT *, sum(CASE WHEN items = 0 THEN 1 ELSE 0 END) OVER (ORDER BY year) AS chain FROM y)
+SELECT year, items, exp(growth) AS change,
+       100 * exp(sum(coalesce(growth, 0)) OVER (PARTITION BY chain ORDER BY year)) AS price_index FROM c
+"""

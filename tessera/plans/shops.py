@@ -15,8 +15,9 @@ from tessera.operators.ranking import value_ranks
 from tessera.operators.rows import latest_version
 from tessera.operators.sequences import cycle_value
 from tessera.session import new_run_dir
+from tessera.sources.buckets import merge_batch, read_buckets
 from tessera.sources.tables import SCHEMAS, load
-from tessera.sources.versions import read_latest, write_version
+from tessera.sources.versions import write_version
 
 # Labels for a booking name used at two, or at three or more, shops.
 TWO_SHOPS, MANY_SHOPS = "2つを兼務", "3つ以上を兼務"
@@ -295,29 +296,25 @@ WHERE s IN ('seated', 'no_show') GROUP BY 1, 2
 """
 
 
-def upsert_reservations(spark: SparkSession, batch: DataFrame, table_dir: str
-                        ) -> str:
+def upsert_reservations(batch: DataFrame, table_dir: str) -> None:
     """Merge a batch of the reservation feed into the current-state table.
 
-    The stored table and the batch are unioned and reduced to the newest
-    version per reserve_id, so an older version never replaces a newer one,
-    batches may come in any order, and re-applying a batch changes nothing.
-    The result is written as the table's next version; its path is returned.
+    Stored and new rows are reduced to the newest version per reserve_id, so an
+    older version never replaces a newer one, batches may come in any order, and
+    re-applying a batch changes nothing. Only the buckets of the batch's
+    reservations are read and rewritten.
     """
-    cols = SCHEMAS["reservations"].fieldNames()
-    incoming = batch.select(*cols).withColumn("status",
-                                              normalized_status("status"))
-    stored = read_latest(spark, table_dir, SCHEMAS["reservations"])
-    merged = incoming if stored is None else stored.unionByName(incoming)
-    return write_version(current_reservations(merged), table_dir)
+    incoming = batch.select(*SCHEMAS["reservations"].fieldNames()) \
+                    .withColumn("status", normalized_status("status"))
+    merge_batch(incoming, table_dir, "reserve_id", current_reservations)
 
 
 def reservations_upsert(spark: SparkSession, root: str,
                         table_dir: str | None = None) -> DataFrame:
     """Apply the whole reservation feed to a current-state table."""
     table_dir = table_dir or f"{new_run_dir(spark, 'reservations_upsert')}/current"
-    path = upsert_reservations(spark, load(spark, root, "reservations"), table_dir)
-    return spark.read.schema(SCHEMAS["reservations"]).parquet(path)
+    upsert_reservations(load(spark, root, "reservations"), table_dir)
+    return read_buckets(spark, table_dir, SCHEMAS["reservations"])
 
 
 RESERVATIONS_UPSERT_SQL = _CURRENT + """

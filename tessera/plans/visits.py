@@ -271,3 +271,29 @@ SELECT s.shop_id, d.record_date, v.shop_id IS NOT NULL AS reported, v.customers
 FROM shops s CROSS JOIN days d
 LEFT JOIN v ON v.shop_id = s.shop_id AND v.record_date = d.record_date
 """
+
+
+def visit_counts_merged(spark: SparkSession, root: str) -> DataFrame:
+    """Daily and paper visitor counts as one series, with the days on which they contradict.
+
+    Both tables are reduced together in one aggregation, so a day is never lost
+    or doubled. Paper counts are copied by hand and only fill gaps.
+    """
+    count = lambda name, column: load(spark, root, name).select(
+        "shop_id", "record_date", *[(F.col("customers") if c == column else F.lit(None).cast("int")).alias(c)
+                                    for c in ("daily_count", "sheet_count")])
+    both = count("daily_visits", "daily_count").unionByName(count("visit_sheets", "sheet_count"))
+    daily, sheet = F.col("daily_count"), F.col("sheet_count")
+    return (both.groupBy("shop_id", "record_date")
+                .agg(F.max("daily_count").alias("daily_count"), F.max("sheet_count").alias("sheet_count"))
+                .select("shop_id", "record_date", F.coalesce(daily, sheet).alias("customers"), "daily_count",
+                        "sheet_count", F.coalesce(daily != sheet, F.lit(False)).alias("conflict")))
+
+
+VISIT_COUNTS_MERGED_SQL = """
+WITH d AS (SELECT DISTINCT shop_id, record_date, customers FROM daily_visits),
+s AS (SELECT DISTINCT shop_id, record_date, customers FROM visit_sheets)
+SELECT shop_id, record_date, coalesce(d.customers, s.customers) AS customers, d.customers AS daily_count,
+       s.customers AS sheet_count, coalesce(d.customers <> s.customers, false) AS conflict
+FROM d FULL JOIN s USING (shop_id, record_date)
+"""

@@ -52,9 +52,18 @@ def read_latest(spark: SparkSession, table_dir: str,
     return reader.parquet(path)
 
 
-def write_version(df: DataFrame, table_dir: str, sort_within: list[str] | None = None
-                  ) -> str:
-    """Write ``df`` as the next version of ``table_dir``; return its path."""
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``."""
+    fs, root = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+
+
+def write_version(df: DataFrame, table_dir: str, sort_within: list[str] | None = None,
+                  by: str | None = None) -> str:
+    """Write ``df`` as the next version of ``table_dir``; return its path.
+
+    With ``by``, each value of that column gets a folder of its own.
+    """
     spark = df.sparkSession
     fs, root = _fs(spark, table_dir)
     existing = []
@@ -65,5 +74,5 @@ def write_version(df: DataFrame, table_dir: str, sort_within: list[str] | None =
                 existing.append(int(name[len(_PREFIX):]))
     path = version_path(table_dir, max(existing, default=0) + 1)
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    out.write.mode("errorifexists").parquet(path)
+    out.write.mode("errorifexists").partitionBy(*([by] if by else [])).parquet(path)
     return path

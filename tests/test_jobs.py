@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tessera.plans import loading, moves, receipts, residents, shops
 from tessera.session import new_run_dir
 from tessera.sources.tables import SCHEMAS, load
-from tessera.sources.versions import committed_versions, read_latest, write_version
+from tessera.sources.buckets import read_buckets
+from tessera.sources.versions import (committed_versions, read_latest, subfolders, version_path,
+                                      write_version)
 from tests.conftest import data_dir
 
 SMALL = "sf0.01"
@@ -148,12 +150,17 @@ def test_upsert_any_batches_any_order_same_table(spark):
     table_dir = f"{new_run_dir(spark, 'upsert-law')}/current"
     parts = feed.randomSplit([1.0, 1.0, 1.0], seed=11)
     for part in (parts[2], parts[0], parts[1]):
-        shops.upsert_reservations(spark, part, table_dir)
-    path = shops.upsert_reservations(spark, parts[0], table_dir)  # applied twice
-    batched = spark.read.parquet(path)
+        shops.upsert_reservations(part, table_dir)
+    shops.upsert_reservations(parts[0], table_dir)  # applied twice
+    batched = read_buckets(spark, table_dir, SCHEMAS["reservations"])
     assert batched.count() == whole.count()
     assert batched.exceptAll(whole).count() == 0
     assert len(committed_versions(spark, table_dir)) == 4
+    # One reservation rewrites the one bucket that holds it.
+    shops.upsert_reservations(feed.where(F.col("reserve_id") == feed.first()["reserve_id"]), table_dir)
+    latest = version_path(table_dir, 5)
+    assert len(subfolders(spark, latest)) == 1
+    assert read_buckets(spark, table_dir, SCHEMAS["reservations"]).exceptAll(whole).count() == 0
 
 
 def test_load_typed_tables_counts_and_rerun(spark):
