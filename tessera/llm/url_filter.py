@@ -67,6 +67,9 @@ def resolved(target: Column, url: Column) -> Column:
                             .when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
                             .otherwise(F.concat(done, F.array(part))))
     rest = F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    # A target without path and query stays on the page, whose query it keeps.
+    own = F.regexp_extract(url, r"(?s)://[^?#]*(\?[^#]*)", 1)
+    rest = F.when((path == "") & ~rest.startswith("?"), F.concat(own, rest)).otherwise(rest)
     return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
              .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
              .when(target.startswith("//"), F.concat(F.lit("http:"), target))
