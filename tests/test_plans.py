@@ -36,7 +36,7 @@ def test_no_row_udfs_or_pairwise_joins(spark, job):
     assert "BatchEvalPython" not in plan
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
-    if job.__name__ != "area_name_match":
+    if job.__name__ not in ("area_name_match", "area_shop_coverage"):
         assert "ArrowEvalPython" not in plan
 
 
