@@ -41,13 +41,14 @@ def _lstm(x, wx, wh, b):
 def _lstm_back(x, wx, wh, kept, grad):
     dwx, dwh, db = np.zeros_like(wx), np.zeros_like(wh), np.zeros(wh.shape[1])
     dh = dc = np.zeros_like(grad[0])
+    one_hot = np.eye(SYMBOLS)
     for t in range(len(x) - 1, -1, -1):
         h, c, i, f, o, new, out, _ = kept[t]
         dh = dh + grad[t]
         dc = dc + dh * o * (1 - out * out)
         dz = np.concatenate([dc * new * i * (1 - i), dc * c * f * (1 - f),
                              dh * out * o * (1 - o), dc * i * (1 - new * new)], 1)
-        np.add.at(dwx, x[t], dz)
+        dwx += one_hot[x[t]].T @ dz
         dwh += h.T @ dz
         db += dz.sum(0)
         dh, dc = dz @ wh.T, dc * f

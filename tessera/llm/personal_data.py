@@ -1,17 +1,18 @@
 """Personal data in whole texts: fixed patterns, and a tagger that adds to them.
 
 The patterns find e-mail addresses, IP addresses, card numbers and phone
-numbers. A character tagger learns from their spans on a sample and finds
-further ones written in ways the patterns do not allow. All four kinds hold a
-digit or an ``@``, so the tagger reads every stretch of text near one, in
+numbers. A character tagger learns from their spans on a sample, both as they
+stand and respelled with other marks and spaces, and finds further ones written
+in ways the patterns do not allow. All four kinds hold a digit or an ``@``, so the tagger reads every stretch of text near one, in
 overlapping windows; each character takes its tag from the window in which it
 lies most central.
 """
 
 from __future__ import annotations
 
+import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -86,26 +87,63 @@ def _windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     return starts, symbols[starts[:, None] + np.arange(_WINDOW) + _WINDOW]
 
 
-def _tag_row(text: str, starts: np.ndarray) -> np.ndarray:
+def _respell(kind: str, part: str, rng: random.Random) -> str:
+    """The same address or number in a way that people write but no pattern allows."""
+    if kind == "email":
+        return part.replace("@", rng.choice([" @ ", "@ ", " @", "[@]", "(@)"]))
+    if kind == "ip":
+        return part.replace(".", rng.choice([" . ", "[.]", "(.)", ". "]))
+    digits = re.sub("[^0-9]", "", part)
+    if kind == "card":
+        return rng.choice([".", "/", "  ", "_", " - "]).join(re.findall("[0-9]{1,4}", digits))
+    mark = rng.choice(["/", " / ", " ", "-", "."])
+    groups = mark.join([digits[:-10] or "1", digits[-10:-7], digits[-7:-4], digits[-4:]])
+    return rng.choice(["+", "00", "00", "+ "]) + groups
+
+
+def respelled(text: str, spans: list[tuple[str, int, int]], rng: random.Random
+              ) -> tuple[str, list[tuple[str, int, int]]]:
+    """``text`` with every span written in another way, and where the spans are then."""
+    parts, moved, done, length = [], [], 0, 0
+    for kind, start, end in spans:
+        if start < done:
+            continue
+        new = _respell(kind, text[start:end], rng)
+        length += start - done
+        moved.append((kind, length, length + len(new)))
+        parts += [text[done:start], new]
+        length, done = length + len(new), end
+    return "".join([*parts, text[done:]]), moved
+
+
+def _tag_row(text: str, spans: list[tuple[str, int, int]], starts: np.ndarray) -> np.ndarray:
     tags = np.zeros(len(text) + 3 * _WINDOW, np.int8)
-    for kind, start, end in pattern_spans(text):
+    for kind, start, end in spans:
         tags[start + _WINDOW:end + _WINDOW] = KINDS.index(kind) + 1
     return tags[starts[:, None] + np.arange(_WINDOW) + _WINDOW]
 
 
 def learn_tagger(documents: DataFrame, sample_rows: int = 1500) -> CharTagger | None:
-    """Train on the pattern spans of at most ``sample_rows`` texts.
+    """Train on the pattern spans of at most ``sample_rows`` texts, also respelled.
 
     Texts are drawn by hash among those with a digit or ``@``; each gives at most
-    ``_TEXT_WINDOWS`` windows, evenly spread over its length. Without any span
-    there is nothing to learn and the result is None.
+    ``_TEXT_WINDOWS`` windows, evenly spread over its length, and as many again
+    with its spans written in other ways. Without any span there is nothing to
+    learn and the result is None.
     """
     signed = documents.select("text").where(F.col("text").rlike("[0-9@]"))
-    pairs = []
-    for row in drawn(signed, "text", sample_rows).toLocalIterator():
-        starts, windows = _windows(row["text"])
-        some = np.unique(np.linspace(0, len(starts) - 1, min(len(starts), _TEXT_WINDOWS)).astype(int))
-        pairs.append((windows[some], _tag_row(row["text"], starts[some])))
+    return train_tagger(row["text"] for row in drawn(signed, "text", sample_rows).toLocalIterator())
+
+
+def train_tagger(texts: Iterable[str]) -> CharTagger | None:
+    """The tagger that ``learn_tagger`` gets from these texts."""
+    pairs, rng = [], random.Random(11)
+    for text in texts:
+        spans = pattern_spans(text)
+        for written, places in [(text, spans), respelled(text, spans, rng)][:2 if spans else 1]:
+            starts, windows = _windows(written)
+            some = np.unique(np.linspace(0, len(starts) - 1, min(len(starts), _TEXT_WINDOWS)).astype(int))
+            pairs.append((windows[some], _tag_row(written, places, starts[some])))
     if not any(tags.any() for _, tags in pairs):
         return None
     return CharTagger(np.concatenate([w for w, _ in pairs]),
@@ -116,12 +154,15 @@ def _plausible(kind: str, part: str) -> bool:
     """Whether a tagged part can be what it is taken for."""
     digits = re.sub("[^0-9]", "", part)
     if kind == "email":
-        return "@" in part.strip("@")
+        return re.search(r"[^\W_].*@.*[^\W_]\.[^\W_]", part) is not None
+    if re.search(r"[^\W\d_]", part):
+        return False
     if kind == "card":
         return 12 <= len(digits) <= 19 and _luhn(digits)
-    if kind == "phone":
-        return 9 <= len(digits) <= 15
-    return len(re.findall("[0-9]+", part)) == 4
+    if kind == "phone":  # without a sign of a country it may be any number
+        return 9 <= len(digits) <= 15 and part.startswith(("+", "00"))
+    numbers = re.findall("[0-9]+", part)
+    return len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers)
 
 
 def _tagged_spans(text: str, starts: np.ndarray, tags: np.ndarray) -> list[tuple[str, int, int]]:

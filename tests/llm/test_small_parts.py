@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from tessera.llm.licenses import TemplateAutomaton
 from tessera.llm.packing import fill_closest
-from tessera.llm.personal_data import KINDS, pattern_spans
+from tessera.llm.personal_data import KINDS, all_spans, pattern_spans, train_tagger
 from tessera.llm.small_world import SmallWorld
 from tessera.llm.suffix_array import suffix_array
 from tessera.llm.textblocks import text_blocks
@@ -73,6 +73,39 @@ def test_patterns_match_plain_expressions():
         assert pattern_spans(text) == want
 
 
+def _card(rng: random.Random) -> str:
+    """16 made-up digits with a right check digit."""
+    first = [rng.randrange(10) for _ in range(15)]
+    total = sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(first))
+    return "".join(map(str, first)) + str(-total % 10)
+
+
+def test_tagger_finds_what_the_patterns_miss():
+    """Addresses and numbers in spellings no pattern allows, in texts not trained on."""
+    rng = random.Random(8)
+    words = ["the", "house", "Was", "old,", "and", "quiet.", "über", "call"]
+    n = lambda size: "".join(str(rng.randrange(10)) for _ in range(size))
+    prose = lambda: " ".join(rng.choices(words, k=rng.randint(3, 12)))
+    plain = {"email": lambda: f"ann.{rng.choice(['lee', 'fox'])}{n(2)}@mail{n(1)}.example.com",
+             "ip": lambda: ".".join(str(rng.randrange(256)) for _ in range(4)),
+             "card": lambda: _card(rng), "phone": lambda: f"+1 (555) {n(3)}-{n(4)}"}
+    tagger = train_tagger([f"{prose()} {plain[kind]()} {prose()}" for kind in KINDS for _ in range(150)])
+    changed = {"email": lambda s: s.replace("@", " @ "), "ip": lambda s: s.replace(".", "[.]"),
+               "card": lambda s: "/".join([s[:4], s[4:8], s[8:12], s[12:]]),
+               "phone": lambda s: f"001/555/{s[9:12]}/{s[13:]}"}
+    for kind in KINDS:
+        found = 0
+        for _ in range(50):
+            before, part = prose() + " ", changed[kind](plain[kind]())
+            text = f"{before}{part} {prose()}"
+            assert not pattern_spans(text)
+            found += (kind, len(before), len(before) + len(part), False) in all_spans([text], tagger)[0]
+        assert found >= 40, (kind, found)
+    harmless = ["on 2024-01-31 at 10:15:00 we paid 1,250.00", "version 3.12.4 of 17 May", "key 9f86d081884c7d659a2feaa0c55ad015",
+                "rooms 12, 14 and 16", "page 100 of 2500", "@home and 5 @ 3 each"]
+    assert all(not spans for spans in all_spans(harmless, tagger))
+
+
 def test_automaton_finds_longest_passages():
     rng = random.Random(7)
     for _ in range(200):
