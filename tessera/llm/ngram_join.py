@@ -4,10 +4,9 @@ All shingles have one global order, rare ones first. Documents with equal
 shingle sets form one class. Two classes can only be similar enough if they
 share a shingle among the first few of both (their prefixes), and only if
 enough of both sets comes after the first one they share, so prefixes alone find
-the candidate pairs. For the candidates the sets are cut into fragments by the
-shingles' hashes, not by the global order, which makes fragments of equal size:
-each fragment counts the overlap of its part of both sets on its own, and the
-partial overlaps are summed per pair.
+the candidate pairs. The global order is cut at pivots into fragments that hold
+equally many shingles of all documents: each fragment counts the overlap of its
+part of both sets on its own, and the partial overlaps are summed per pair.
 
 A large group of near copies is not expanded into all pairs: each class is
 compared with a few leaders among those it shares prefix shingles with, and
@@ -35,7 +34,8 @@ IS_WORD = np.ones(256, bool)
 IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 
 # The global order ranks shingles by how many documents have them, counted in
-# this many slots by hash. Fixed at any input size: 4 MB, sent to every task.
+# this many slots by hash; ranks are those of the slots. Fixed at any input size:
+# 4 MB, sent to every task.
 ORDER_SLOTS = 1 << 20
 _CHUNKS = 32
 _FRAGMENTS = 2
@@ -80,6 +80,15 @@ def _add_counts(chunk: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"chunk": chunk["chunk"][:1], "counts": [total.tobytes()]})
 
 
+def _global_order(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rank of each slot, rare ones first, and the ranks at which fragments begin."""
+    slots = np.argsort(counts, kind="stable")
+    ranks = np.empty(len(counts), np.int32)
+    ranks[slots] = np.arange(len(counts), dtype=np.int32)
+    held = np.cumsum(counts[slots])
+    return ranks, np.searchsorted(held, held[-1] * np.arange(1, _FRAGMENTS) / _FRAGMENTS)
+
+
 def _prefixes(width: int, percent: int, order):
     """(gram, class, n, rest) for the first shingles of each distinct set of a task.
 
@@ -87,7 +96,7 @@ def _prefixes(width: int, percent: int, order):
     copies before the shuffle.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, seen = order.value, set()
+        ranks, seen = order.value[0], set()
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column(0)):
                 grams, classes, sizes = [np.empty(0, np.uint64)], [], []
@@ -96,7 +105,7 @@ def _prefixes(width: int, percent: int, order):
                     if not len(s) or (c := _class_of(s)) in seen:
                         continue
                     seen.add(c)
-                    rank = counts[(s % np.uint64(ORDER_SLOTS)).astype(np.int64)]
+                    rank = ranks[(s % np.uint64(ORDER_SLOTS)).astype(np.int64)]
                     keep = len(s) - (percent * len(s) + 99) // 100 + 1
                     grams.append(s[np.argsort(rank, kind="stable")[:keep]])
                     rest.append(len(s) - np.arange(keep))
@@ -112,15 +121,18 @@ def _prefixes(width: int, percent: int, order):
     return run
 
 
-def _segments(width: int):
-    """Each set cut into fragments by hash, a column for each."""
+def _segments(width: int, order):
+    """Each set cut at the pivots of the global order, a column for each fragment."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks, pivots = order.value
+        fragment = np.searchsorted(pivots, ranks, side="right").astype(np.int8)
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column(1)):
                 sets = list(shingle_sets(data, offsets, IS_WORD, width))
                 columns = [batch.column(0)[first:end]]
+                cuts = [fragment[(s % np.uint64(ORDER_SLOTS)).astype(np.int64)] for s in sets]
                 for f in range(_FRAGMENTS):
-                    parts = [s[s % np.uint64(_FRAGMENTS) == f].view(np.int64) for s in sets]
+                    parts = [s[cut == f].view(np.int64) for s, cut in zip(sets, cuts)]
                     bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
                     columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
                                                             pa.array(np.concatenate(parts))))
@@ -168,12 +180,12 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     found = saved(texts.mapInArrow(
         _signatures(width), "doc_id long, text_key long, class long, n_shingles long, "
                             "chunk int, counts binary"), "signatures")
-    order = np.zeros(ORDER_SLOTS, np.int64)
+    counts = np.zeros(ORDER_SLOTS, np.int64)
     for row in (found.where("chunk is not null").select("chunk", "counts").groupBy("chunk")
                      .applyInPandas(_add_counts, "chunk int, counts binary").toLocalIterator()):
         step = ORDER_SLOTS // _CHUNKS
-        order[row["chunk"] * step:(row["chunk"] + 1) * step] = np.frombuffer(row["counts"], np.int64)
-    order = spark.sparkContext.broadcast(np.minimum(order, 2**31 - 1).astype(np.int32))
+        counts[row["chunk"] * step:(row["chunk"] + 1) * step] = np.frombuffer(row["counts"], np.int64)
+    order = spark.sparkContext.broadcast(_global_order(counts))
 
     signatures = found.where("chunk is null").drop("chunk", "counts")
     classes = saved(signatures.where("class is not null").groupBy("class")
@@ -196,7 +208,7 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     segments = saved(
         texts.join(wanted, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
              .dropDuplicates(["class"]).select("class", "text")
-             .mapInArrow(_segments(width), ", ".join(
+             .mapInArrow(_segments(width, order), ", ".join(
                  ["class long", *[f"{c} array<long>" for c in _FRAGMENT_COLUMNS]])),
         "segments")
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from tessera.llm.licenses import TemplateAutomaton
+from tessera.llm.ngram_join import _FRAGMENTS, _global_order
 from tessera.llm.packing import fill_closest
 from tessera.llm.personal_data import KINDS, all_spans, pattern_spans, train_tagger
 from tessera.llm.small_world import SmallWorld
@@ -37,6 +38,17 @@ def test_text_blocks_cover_every_row():
         assert seen == [t or "" for t in texts]
 
 
+def test_fragments_are_equal_ranges_of_the_global_order():
+    counts = np.random.default_rng(5).zipf(1.5, 4000).clip(max=50)
+    ranks, pivots = _global_order(counts)
+    assert sorted(ranks.tolist()) == list(range(4000))
+    assert (np.diff(counts[np.argsort(ranks)]) >= 0).all()
+    fragment = np.searchsorted(pivots, ranks, side="right")
+    held = np.bincount(fragment, weights=counts, minlength=_FRAGMENTS)
+    assert len(held) == _FRAGMENTS and np.ptp(held) <= 2 * counts.max()
+    assert _global_order(np.zeros(8, np.int64))[0].tolist() == list(range(8))
+
+
 def test_fill_closest_leaves_the_least_padding():
     rng = random.Random(4)
     for _ in range(300):
