@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +12,20 @@ from tessera.sources.tables import load
 
 # Customers known by one bit of a shop's pattern each, instead of by pairs of shops.
 WIDEST = 8
+# Pairs of shops that one task counts: a few hundred MB of its memory.
+PAIRS_PER_TASK = 1_000_000
+
+_SHOP = ["shop_id", "customers", "pattern"]
+_OTHER = ["companion_id", "others", "other_pattern"]
+
+
+def _renamed(df: DataFrame, names: list[str], new: list[str]) -> DataFrame:
+    renamed = dict(zip(names, new))
+    return df.select(*[F.col(c).alias(renamed.get(c, c)) for c in df.columns])
 
 
-def companions(visits: DataFrame, places: int = 5, widest: int = WIDEST) -> DataFrame:
+def companions(visits: DataFrame, places: int = 5, widest: int = WIDEST,
+               pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """The ``places`` shops that share most customers with each shop, as a part of both's customers.
 
     ``visits`` holds distinct ``cust_id`` and ``shop_id``. Pairs of shops are
@@ -21,20 +34,26 @@ def companions(visits: DataFrame, places: int = 5, widest: int = WIDEST) -> Data
     many of them as their patterns share bits. Of shops that share no other
     customer, only the smallest of each pattern can come first, so only those are
     compared; every customer counts in the result.
+
+    There are many more pairs than visits, so their number, not the session's
+    setting, decides how many tasks share them. Each pair carries the sizes and
+    patterns of its shops, which saves joining them to it later.
     """
     shop, other = F.col("shop_id"), F.col("companion_id")
-    wide = [r["cust_id"] for r in visits.groupBy("cust_id").count()
-            .orderBy(F.desc("count"), "cust_id").limit(widest).collect()]
+    bought = visits.groupBy("cust_id").count()
+    wide = [r["cust_id"] for r in bought.orderBy(F.desc("count"), "cust_id").limit(widest).collect()]
     bits = F.lit(0)
     for i, customer in enumerate(wide):
         bits = F.when(F.col("cust_id") == customer, 1 << i).otherwise(bits)
     shops = materialize(visits.groupBy("shop_id").agg(F.count("*").alias("customers"), F.sum(bits).alias("pattern")))
-    narrow = visits.where(~F.col("cust_id").isin(wide)) if wide else visits
-    pairs = (narrow.join(narrow.withColumnRenamed("shop_id", "companion_id"), "cust_id").where(shop < other)
-             .groupBy("shop_id", "companion_id").agg(F.count("*").alias("shared")))
-    pairs = pairs.select(F.explode(F.array(
-        F.struct("shop_id", "companion_id", "shared"),
-        F.struct(other.alias("shop_id"), shop.alias("companion_id"), "shared"))).alias("pair")).select("pair.*")
+    is_narrow = ~F.col("cust_id").isin(wide) if wide else F.lit(True)
+    work = bought.where(is_narrow).agg(F.sum(F.expr("count * (count + 1) div 2"))).first()[0] or 0
+    tasks = max(visits.sparkSession.sparkContext.defaultParallelism, math.ceil(work / pairs_per_task))
+
+    # Hashing the shops, not sorting the visits, keeps a shop that most customers know cheap.
+    narrow = visits.where(is_narrow).join(shops.hint("shuffle_hash"), "shop_id").repartition(tasks, "cust_id")
+    pairs = (narrow.join(_renamed(narrow, _SHOP, _OTHER), "cust_id").where(shop < other)
+             .select(*_SHOP, *_OTHER, F.lit(1).alias("shared")))
 
     # Patterns meet when they have two bits in common; there are at most 2 ** widest of them.
     two = F.explode(F.array(*[F.when(F.col("pattern").bitwiseAND(both) == both, both)
@@ -43,19 +62,21 @@ def companions(visits: DataFrame, places: int = 5, widest: int = WIDEST) -> Data
     first = (shops.where(F.bit_count("pattern") >= 2).withColumn("place", F.row_number().over(smallest))
              .where(F.col("place") <= places + 1))
     met = (shops.select("pattern").distinct().select("pattern", two.alias("both")).where("both is not null")
-           .join(first.select(shop.alias("companion_id"), two.alias("both")).where("both is not null"), "both")
-           .select("pattern", "companion_id").distinct())
-    by_pattern = shops.join(met, "pattern").where(shop != other).select(
-        "shop_id", "companion_id", F.lit(0).cast("long").alias("shared"))
-
-    sizes = shops.select(shop.alias("companion_id"), F.col("customers").alias("others"),
-                         F.col("pattern").alias("other_pattern"))
-    common = F.col("shared") + F.bit_count(F.col("pattern").bitwiseAND(F.col("other_pattern")))
+           .join(_renamed(first.select(*_SHOP, two.alias("both")), _SHOP, _OTHER).where("both is not null"), "both")
+           .select("pattern", *_OTHER).distinct())
+    by_pattern = shops.join(met, "pattern").select(*_SHOP, *_OTHER, F.lit(0).alias("shared"))
+    turned = _renamed(by_pattern.where(shop > other), _SHOP + _OTHER, _OTHER + _SHOP)
+
+    common = F.sum("shared") + F.bit_count(F.col("pattern").bitwiseAND(F.col("other_pattern")))
+    counted = (pairs.unionByName(by_pattern.where(shop < other)).unionByName(turned)
+               .repartition(tasks, "shop_id", "companion_id")
+               .groupBy(*_SHOP, *_OTHER).agg(common.alias("common_customers")).where("common_customers >= 2")
+               .withColumn("overlap", F.expr("common_customers / (customers + others - common_customers)")))
+    both_ways = counted.select(F.explode(F.array(
+        F.struct("shop_id", "companion_id"), F.struct(other.alias("shop_id"), shop.alias("companion_id")))).alias("pair"),
+        "common_customers", "overlap").select("pair.*", "common_customers", "overlap")
     ranked = Window.partitionBy("shop_id").orderBy(F.desc("overlap"), "companion_id")
-    return (pairs.unionByName(by_pattern).groupBy("shop_id", "companion_id").agg(F.sum("shared").alias("shared"))
-            .join(shops, "shop_id").join(sizes, "companion_id")
-            .withColumn("common_customers", common).where("common_customers >= 2")
-            .withColumn("overlap", F.expr("common_customers / (customers + others - common_customers)"))
+    return (both_ways.repartition(tasks, "shop_id")
             .withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= places)
             .select("shop_id", "place", "companion_id", "common_customers", "overlap"))
 

@@ -64,6 +64,17 @@ def test_companions_count_customers_who_buy_everywhere(spark, widest):
     assert {tuple(r) for r in companions.companions(visits, widest=widest).collect()} == want
 
 
+def test_tasks_that_compare_shops_grow_with_their_pairs(spark):
+    """50 customers with 20 shops each make 9500 pairs, however few rows they have."""
+    visits = spark.createDataFrame([(c, f"s{c % 5 * 20 + i}") for c in range(50) for i in range(20)],
+                                   "cust_id long, shop_id string")
+    few = companions.companions(visits, widest=0)
+    many = companions.companions(visits, widest=0, pairs_per_task=500)
+    assert many.rdd.getNumPartitions() == 21  # 50 * 20 * 21 / 2 rows and pairs by 500
+    assert few.rdd.getNumPartitions() < 21
+    assert sorted(many.collect()) == sorted(few.collect()) and many.count() == 500
+
+
 def _errors(rows, counts):
     """Sum of the forecasts' errors and of those of each shop's earlier mean."""
     own = plain = 0
